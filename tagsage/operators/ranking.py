@@ -23,7 +23,9 @@ from tagsage.sources.snapshots import work_root
 
 TOP_N = 100
 
-RANK_ORDER = [F.col("tag"), F.col("score").desc(), F.col("user_id").desc()]
+def rank_order():
+    """Tag, then score descending, then user id descending."""
+    return [F.col("tag"), F.col("score").desc(), F.col("user_id").desc()]
 
 
 def tag_percentiles(scores: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -37,10 +39,11 @@ def tag_percentiles(scores: DataFrame, partitions: int | None = None) -> DataFra
     spark = scores.sparkSession
     work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = rank_order()
     numbered = (
         scores.select("tag", "user_id", "score")
-        .repartitionByRange(n, *RANK_ORDER)
-        .sortWithinPartitions(*RANK_ORDER)
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .select(
             "tag", "user_id", "score",
             F.spark_partition_id().alias("_part"),
