@@ -124,13 +124,18 @@ def join_post_votes(posts: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
-def post_reputation(voted: DataFrame, weights: Weights = Weights()) -> DataFrame:
-    """``post_id, post_type, owner_id, tags, score``."""
+def post_score(weights: Weights = Weights()):
+    """The score of a post row with ``post_type, up, down, accepted``."""
     up, down, acc = F.col("up"), F.col("down"), F.col("accepted")
     question = up * weights.question_up - down * weights.down
     answer = up * weights.answer_up - down * weights.down + acc * weights.accepted
     score = F.when(F.col("post_type") == "1", question).when(F.col("post_type") == "2", answer)
-    return voted.select("post_id", "post_type", "owner_id", "tags", score.cast("bigint").alias("score"))
+    return score.cast("bigint")
+
+
+def post_reputation(voted: DataFrame, weights: Weights = Weights()) -> DataFrame:
+    """``post_id, post_type, owner_id, tags, score``."""
+    return voted.select("post_id", "post_type", "owner_id", "tags", post_score(weights).alias("score"))
 
 
 def explode_tags(scored: DataFrame) -> DataFrame:
@@ -162,3 +167,29 @@ def scored_posts(posts: DataFrame, votes: DataFrame, accept_votes: str = "as_dow
 def scores_from_rows(posts: DataFrame, votes: DataFrame, accept_votes: str = "as_downvote") -> DataFrame:
     """Parsed posts and votes to ``tag_user_scores`` rows."""
     return tag_user_scores(explode_tags(scored_posts(posts, votes, accept_votes)))
+
+
+def tagged_post_skeleton(posts: DataFrame) -> DataFrame:
+    """``post_id, parent_id, post_type, owner_id, tag``: every tag occurrence of
+    every attributable question and tag-inheriting answer, before votes.
+
+    Incremental jobs keep this and join it with changing tallies; ``parent_id``
+    (null on questions) tells which answers a newly arrived question affects.
+    """
+    questions = tagged_questions(posts)
+    inherited = inherit_question_tags(parented_answers(posts), questions)
+    a = inherited.select("post_id", "parent_id", F.lit("2").alias("post_type"), "owner_id", "tags")
+    q = questions.select(
+        "post_id", F.lit(None).cast("bigint").alias("parent_id"), F.lit("1").alias("post_type"), "owner_id", "tags"
+    )
+    both = attributable_posts(a.unionByName(q))
+    return both.select(
+        "post_id", "parent_id", "post_type", "owner_id", F.explode(split_tags("tags")).alias("tag")
+    )
+
+
+def scores_from_skeleton(skeleton: DataFrame, tallies: DataFrame, weights: Weights = Weights()) -> DataFrame:
+    """``tag, user_id, score`` from a post skeleton and current tallies."""
+    voted = skeleton.join(tallies, "post_id")
+    per_post = voted.select("tag", F.col("owner_id").alias("user_id"), post_score(weights).alias("score"))
+    return tag_user_scores(per_post)

@@ -62,6 +62,14 @@ def commit(spark: SparkSession, version: str, note: str = "") -> None:
     out.close()
 
 
+def list_dirs(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly under ``root`` (none if it is missing)."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version folder under ``root``, if any."""
     fs, p = _fs(spark, root)

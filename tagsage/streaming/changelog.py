@@ -1,0 +1,92 @@
+"""Append-only change logs for streaming sinks.
+
+A streaming job writes, per micro-batch, only the rows that changed, tagged
+with the batch id, into a Parquet folder partitioned by batch. The current
+table is, per key, the rows of the latest batch that wrote that key. So:
+
+* each batch writes only what it changed, never the whole table;
+* a batch replayed after a stop writes the same rows again, and the view
+  drops the copies, so nothing is applied twice;
+* for a key with many rows (such as every user of a tag), the latest batch's
+  rows replace the earlier ones as a group.
+
+The latest batch per key comes from an aggregation joined back on
+``(key, batch)``, not from a window over the key, so a hot key never lands in
+one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tagsage.sources import snapshots
+
+BATCH = "_batch"
+
+
+class ChangeLog:
+    def __init__(self, root: str, keys: list[str], schema: T.StructType | str):
+        self.root = root
+        self.keys = keys
+        self.schema = schema
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint")).write.mode("append").partitionBy(
+            BATCH
+        ).parquet(self.root)
+
+    def log(self, spark: SparkSession) -> DataFrame:
+        if snapshots.exists(spark, self.root):
+            return spark.read.parquet(self.root)
+        empty = spark.createDataFrame([], self.schema)
+        return empty.withColumn(BATCH, F.lit(None).cast("bigint"))
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The table as of the end of batch ``before - 1`` (all batches if None)."""
+        log = self.log(spark)
+        if before is not None:
+            log = log.where(F.col(BATCH) < before)
+        latest = log.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
+        return log.join(latest, self.keys + [BATCH]).dropDuplicates().drop(BATCH)
+
+
+class BatchFiles:
+    """Rows appended per micro-batch where repeated rows are meaningful.
+
+    Each batch writes a new attempt folder ``<root>/b=<batch>/v...`` and
+    commits it; readers take the newest committed attempt of every batch. A
+    batch replayed after a stop therefore replaces its earlier attempt
+    instead of adding a second copy of its rows.
+    """
+
+    def __init__(self, root: str, schema: T.StructType | str):
+        self.root = root
+        self.schema = schema
+
+    def _batch_root(self, batch_id: int) -> str:
+        return f"{self.root}/b={int(batch_id):012d}"
+
+    def write(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+        folder = snapshots.new_version(self._batch_root(batch_id))
+        rows.write.parquet(folder)
+        snapshots.commit(spark, folder)
+
+    def folders(self, spark: SparkSession, before: int | None = None) -> list[str]:
+        out = []
+        for name in snapshots.list_dirs(spark, self.root):
+            if not name.startswith("b="):
+                continue
+            if before is not None and int(name[2:]) >= before:
+                continue
+            latest = snapshots.latest_version(spark, f"{self.root}/{name}")
+            if latest is not None:
+                out.append(latest)
+        return out
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        folders = self.folders(spark, before)
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*folders)
