@@ -17,10 +17,22 @@ def profile_column(name: str) -> str:
     return KEY if name == "Id" else snake_case(name)
 
 
+# The order of profile columns. Rows of a spec table carry no order, so the
+# columns follow this list; attributes outside it come after, by name.
+PROFILE_ORDER = [
+    "Id", "DisplayName", "Views", "DownVotes", "LastAccessDate", "Reputation", "UpVotes",
+    "CreationDate", "AboutMe", "ProfileImageUrl", "WebsiteUrl", "Location", "Age", "AccountId",
+]
+
+
+def _position(name: str) -> tuple[int, str]:
+    return (PROFILE_ORDER.index(name), "") if name in PROFILE_ORDER else (len(PROFILE_ORDER), name)
+
+
 def profile_columns(fields: list[SpecField]) -> list[str]:
-    """Profile column names: the key first, then the spec order."""
-    cols = [profile_column(f.name) for f in fields if f.name != "Id"]
-    return [KEY] + cols
+    """Profile column names: the key first, then the fixed attribute order."""
+    names = sorted((f.name for f in fields if f.name != "Id"), key=_position)
+    return [KEY] + [profile_column(n) for n in names]
 
 
 def profiles_from_parsed(parsed: DataFrame, fields: list[SpecField]) -> DataFrame:

@@ -32,6 +32,11 @@ from tagsage.sources.spec import load_schema_spec, spec_fields
 from tagsage.sources.xmlrows import parse_row_lines, row_lines
 
 
+# Version of the build's output layout; a stored build of another version is
+# rebuilt rather than read.
+LAYOUT_VERSION = 2
+
+
 @dataclass(frozen=True)
 class IndexBuild:
     """Locations of one committed build."""
@@ -150,7 +155,7 @@ def stored_index(
     set, so searches on unchanged inputs read the stored index.
     """
     paths = [spec_path, users_path, posts_path, votes_path]
-    key = hashlib.sha1("\n".join(paths + [accept_votes]).encode()).hexdigest()[:16]
+    key = hashlib.sha1("\n".join(paths + [accept_votes, str(LAYOUT_VERSION)]).encode()).hexdigest()[:16]
     root = f"{snapshots.work_root(spark)}/index/{key}"
     fingerprint = snapshots.input_fingerprint(spark, paths)
     latest = snapshots.latest_version(spark, root)
