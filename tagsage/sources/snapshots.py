@@ -22,17 +22,20 @@ COMMITTED = "_COMMITTED"
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output and lineage cuts.
 
-    It is a ``tagsage`` folder inside the cluster's ``spark.checkpoint.dir``.
-    Only a local session without one gets a fresh temporary folder. The
-    session's checkpoint folder is set from the same setting when unset.
+    It is a ``tagsage`` folder inside the cluster's ``spark.checkpoint.dir``,
+    or inside the folder set with ``SparkContext.setCheckpointDir``. Only a
+    local session with neither gets a fresh temporary folder, which also
+    becomes its checkpoint folder.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not d:
+        d = sc.getCheckpointDir()
     if not d:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-        d = tempfile.mkdtemp(prefix="tagsage-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tagsage-"))
+        d = sc.getCheckpointDir()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return f"{d.rstrip('/')}/tagsage"

@@ -62,6 +62,17 @@ def is_row_line(line: Column, match: str = "prefix") -> Column:
     raise ValueError(f"unknown match {match!r}")
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the input has fewer partitions than the
+    cluster runs in parallel (a gzip file is read by one task), so the XML
+    parse that follows uses every core. Large splittable inputs already have
+    enough partitions and are left as they are, with no shuffle."""
+    parallelism = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        return lines.repartition(parallelism)
+    return lines
+
+
 def row_lines(lines: DataFrame, match: str = "prefix") -> DataFrame:
     """Keep row lines, leading white space stripped: ``DataFrame[line]``.
 
@@ -69,7 +80,7 @@ def row_lines(lines: DataFrame, match: str = "prefix") -> DataFrame:
     ``lines`` (such as a dump name) are carried along.
     """
     extra = [c for c in lines.columns if c != "value"]
-    stripped = lines.select(*extra, leading_ws_stripped("value").alias("line"))
+    stripped = spread(lines).select(*extra, leading_ws_stripped("value").alias("line"))
     return stripped.where(is_row_line(F.col("line"), match))
 
 
@@ -89,9 +100,13 @@ def parse_row_lines(rows: DataFrame, fields: list[str]) -> DataFrame:
     parsed = F.from_xml(F.col("line"), _schema(fields), _XML_OPTIONS)
     one = rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in extra], parsed.alias("_x")))))
     line = F.col("line")
+    # Good lines pay for one structural match; the finer reasons are only
+    # worked out for lines that fail.
+    shape = F.when(
+        ~line.rlike(r"/>[ \t\r\n]*$|</row[ \t\r\n]*>[ \t\r\n]*$"), F.lit("cut off: no element end")
+    ).otherwise(F.lit("not exactly one row element"))
     reason = (
-        F.when(~line.rlike(r"/>[ \t\r\n]*$|</row[ \t\r\n]*>[ \t\r\n]*$"), F.lit("cut off: no element end"))
-        .when(~line.rlike(_ONE_ROW_ELEMENT), F.lit("not exactly one row element"))
+        F.when(~line.rlike(_ONE_ROW_ELEMENT), shape)
         .when(F.col(f"_x.{CORRUPT}").isNotNull() & line.rlike(_BAD_REFERENCE), F.lit("bare & or unknown entity"))
         .when(F.col(f"_x.{CORRUPT}").isNotNull(), F.lit("not well-formed XML"))
     )
