@@ -1,19 +1,18 @@
 """The index build: raw dumps in, ranks table, profiles and exports out.
 
-Each dump is parsed once. The parsed rows are persisted because two outputs
-read them (the quarantine and the typed rows). Everything after that is
-joins and aggregations over narrow typed columns. The build writes one
-snapshot folder:
+The dumps are first converted to typed tables (``tagsage.plans.ingest``), each
+parsed once with its malformed lines quarantined. The ranking then reads only
+the narrow typed columns. A build writes one snapshot folder:
 
 * ``ranks/``          - Parquet ``tag, user_id, score, rank, user_count, percentile``,
-  range-partitioned and sorted by tag so that lookups by tag prune files;
-* ``profiles/``       - Parquet profiles, one per user id;
+  range-partitioned and sorted by tag, so lookups by tag prune files;
 * ``profiles_json/``, ``leaderboards_json/``, ``user_tags_json/`` - text files of
   JSON lines, one serving cell per line;
-* ``quarantine/``     - malformed row lines with dump and reason.
 
-The snapshot counts once its commit marker exists; searches read it instead
-of rebuilding.
+and refers to its typed tables (``profiles``, ``posts``, ``votes``,
+``quarantine``), which a direct build writes inside its own folder. The
+snapshot counts once its commit marker exists; searches read it instead of
+rebuilding.
 """
 
 from __future__ import annotations
@@ -21,36 +20,31 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tagsage.operators import parsing, profiles, ranking, reputation
+from tagsage.operators import profiles, ranking, reputation
+from tagsage.plans.ingest import IngestedTables, stored_tables, write_tables
 from tagsage.sources import snapshots
 from tagsage.sources.lines import read_lines
-from tagsage.sources.spec import load_schema_spec, spec_fields
-from tagsage.sources.xmlrows import parse_row_lines, row_lines
-
+from tagsage.sources.spec import SpecField, load_schema_spec, spec_fields
 
 # Version of the build's output layout; a stored build of another version is
 # rebuilt rather than read.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
+_TABLES = "tables="
 
 
 @dataclass(frozen=True)
 class IndexBuild:
-    """Locations of one committed build."""
+    """Locations of one build: its own folder and its typed tables."""
 
     root: str
+    tables: IngestedTables
 
     @property
     def ranks(self) -> str:
         return f"{self.root}/ranks"
 
-    @property
-    def profiles(self) -> str:
-        return f"{self.root}/profiles"
-
     @property
     def profiles_json(self) -> str:
         return f"{self.root}/profiles_json"
@@ -65,25 +59,40 @@ class IndexBuild:
 
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+        return self.tables.path("quarantine")
 
     def read_ranks(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.ranks)
 
     def read_profiles(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.profiles)
+        return self.tables.profiles(spark)
 
+    @staticmethod
+    def committed(spark: SparkSession, root: str) -> "IndexBuild":
+        first = snapshots.read_note(spark, root).split("\n", 1)[0]
+        return IndexBuild(root, IngestedTables(first[len(_TABLES):]))
 
-def classified(lines: DataFrame, fields: list[str]) -> DataFrame:
-    """Row lines parsed once and persisted: ``attrs``, ``reason`` and the line
-    only where it is malformed (bodies are not kept twice)."""
-    p = parse_row_lines(row_lines(lines), fields)
-    slim = p.select("attrs", "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
-    return slim.persist(StorageLevel.MEMORY_AND_DISK)
 
+def index_from_tables(spark: SparkSession, root: str, tables: IngestedTables, fields: list[SpecField],
+                      accept_votes: str = "as_downvote", top_n: int = ranking.TOP_N,
+                      note: str = "") -> IndexBuild:
+    """Rank from typed tables and write the ranks and the three JSON exports
+    into ``root``; commit it with a note naming the tables."""
+    build = IndexBuild(root, tables)
+    stored_profiles = tables.profiles(spark)
+    profiles.export_profiles_json(stored_profiles, fields).select("value").write.text(build.profiles_json)
 
-def _quarantine(dump: str, c: DataFrame) -> DataFrame:
-    return c.where(F.col("reason").isNotNull()).select(F.lit(dump).alias("dump"), "line", "reason")
+    scores = reputation.scores_from_rows(tables.posts(spark), tables.votes(spark), accept_votes)
+    ranks = ranking.tag_percentiles(scores)
+    ranks.sortWithinPartitions("tag", "rank").write.parquet(build.ranks)
+
+    stored = build.read_ranks(spark)
+    boards = ranking.tag_leaderboards(stored, top_n)
+    ranking.export_tag_leaderboards_json(boards).select("value").write.text(build.leaderboards_json)
+    user_tags = ranking.export_user_tags_json(ranking.user_tag_index(stored))
+    user_tags.select("value").write.text(build.user_tags_json)
+    snapshots.commit(spark, root, f"{_TABLES}{tables.root}\n{note}")
+    return build
 
 
 def build_expertise_index(
@@ -96,7 +105,6 @@ def build_expertise_index(
     accept_votes: str = "as_downvote",
     top_n: int = ranking.TOP_N,
     line_format: str | None = None,
-    note: str = "",
 ) -> IndexBuild:
     """Build the index into a new committed snapshot under ``out_root``.
 
@@ -105,38 +113,10 @@ def build_expertise_index(
     Malformed row lines are quarantined, never fatal.
     """
     fields = spec_fields(load_schema_spec(read_lines(spark, spec_path, line_format)))
-    build = IndexBuild(snapshots.new_version(out_root))
-
-    users = classified(read_lines(spark, users_path, line_format), [f.name for f in fields])
-    posts = classified(read_lines(spark, posts_path, line_format), parsing.POST_ATTRIBUTES)
-    votes = classified(read_lines(spark, votes_path, line_format), parsing.VOTE_ATTRIBUTES)
-    try:
-        quarantine = _quarantine("users", users).unionByName(_quarantine("posts", posts)).unionByName(
-            _quarantine("votes", votes)
-        )
-        quarantine.write.parquet(build.quarantine)
-
-        prof = profiles.profiles_from_parsed(users, fields)
-        prof.write.parquet(build.profiles)
-        stored_profiles = build.read_profiles(spark)
-        profiles.export_profiles_json(stored_profiles, fields).select("value").write.text(build.profiles_json)
-
-        scores = reputation.scores_from_rows(
-            parsing.posts_from_parsed(posts), parsing.votes_from_parsed(votes), accept_votes
-        )
-        ranks = ranking.tag_percentiles(scores)
-        ranks.sortWithinPartitions("tag", "rank").write.parquet(build.ranks)
-    finally:
-        for c in (users, posts, votes):
-            c.unpersist()
-
-    stored = build.read_ranks(spark)
-    boards = ranking.tag_leaderboards(stored, top_n)
-    ranking.export_tag_leaderboards_json(boards).select("value").write.text(build.leaderboards_json)
-    user_tags = ranking.export_user_tags_json(ranking.user_tag_index(stored))
-    user_tags.select("value").write.text(build.user_tags_json)
-    snapshots.commit(spark, build.root, note)
-    return build
+    root = snapshots.new_version(out_root)
+    dumps = {"users": users_path, "posts": posts_path, "votes": votes_path}
+    tables = write_tables(spark, f"{root}/tables", dumps, fields, line_format)
+    return index_from_tables(spark, root, tables, fields, accept_votes, top_n)
 
 
 def stored_index(
@@ -151,17 +131,20 @@ def stored_index(
     """The committed build for these inputs, building it only when none
     matches the inputs' current files (length and modification time).
 
-    Builds live in the session's shared work folder, one folder per input
-    set, so searches on unchanged inputs read the stored index.
+    Builds live in the session's shared work folder, one folder per input set
+    and scoring mode; they share one stored ingest of the dumps.
     """
     paths = [spec_path, users_path, posts_path, votes_path]
     key = hashlib.sha1("\n".join(paths + [accept_votes, str(LAYOUT_VERSION)]).encode()).hexdigest()[:16]
     root = f"{snapshots.work_root(spark)}/index/{key}"
     fingerprint = snapshots.input_fingerprint(spark, paths)
     latest = snapshots.latest_version(spark, root)
-    if latest is not None and snapshots.read_note(spark, latest) == fingerprint:
-        return IndexBuild(latest)
-    return build_expertise_index(
-        spark, root, spec_path, users_path, posts_path, votes_path,
-        accept_votes=accept_votes, line_format=line_format, note=fingerprint,
+    if latest is not None:
+        note = snapshots.read_note(spark, latest).split("\n", 1)
+        if len(note) == 2 and note[1] == fingerprint:
+            return IndexBuild.committed(spark, latest)
+    tables = stored_tables(spark, *paths, line_format=line_format)
+    fields = spec_fields(load_schema_spec(read_lines(spark, spec_path, line_format)))
+    return index_from_tables(
+        spark, snapshots.new_version(root), tables, fields, accept_votes, note=fingerprint
     )

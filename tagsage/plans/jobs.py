@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tagsage.operators import parsing, profiles, ranking, reports, reputation, search, serving
 from tagsage.plans import datasets, ingest, serving as serving_jobs
 from tagsage.plans.index import IndexBuild, stored_index
+from tagsage.plans.ingest import IngestedTables, stored_tables
 from tagsage.sources import snapshots
 from tagsage.sources.cells import parse_cell_lines
 from tagsage.sources.lines import DUMP_TABLES, DUMPS, read_dump, read_table, table_path
@@ -57,14 +58,25 @@ class Inputs:
     def fields(self):
         return spec_fields(self.spec())
 
+    def tables(self) -> IngestedTables:
+        """The typed tables of this folder's dumps, ingested once and stored."""
+        return stored_tables(
+            self.spark,
+            self.path("user_spec"),
+            self.path(DUMP_TABLES["users"]),
+            self.path(DUMP_TABLES["posts"]),
+            self.path(DUMP_TABLES["votes"]),
+            line_format="parquet",
+        )
+
     def posts(self) -> DataFrame:
-        return parsing.post_rows(self.lines("posts"))
+        return self.tables().posts(self.spark)
 
     def votes(self) -> DataFrame:
-        return parsing.vote_rows(self.lines("votes"))
+        return self.tables().votes(self.spark)
 
     def profiles(self) -> DataFrame:
-        return profiles.project_user_profiles(self.lines("users"), self.fields())
+        return self.tables().profiles(self.spark)
 
     def tallies(self, accept_votes: str = "as_downvote") -> DataFrame:
         return reputation.tallies_from_votes(self.votes(), accept_votes)
@@ -147,13 +159,8 @@ def filter_row_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row lines of all dumps that are not one well-formed row element, with a
-    reason; they are written to a quarantine folder and read back."""
-    i = Inputs(spark, data_dir)
-    bad = _union([parsing.quarantine(i.lines(d), d) for d in DUMPS])
-    folder = snapshots.new_version(_out(spark, "quarantine"))
-    bad.write.parquet(folder)
-    snapshots.commit(spark, folder)
-    return spark.read.parquet(folder)
+    reason, as written to the quarantine of the stored typed tables."""
+    return Inputs(spark, data_dir).tables().quarantine(spark)
 
 
 def parse_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +189,7 @@ def load_schema_spec_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed profiles, one per user id, from the stored typed tables."""
     return Inputs(spark, data_dir).profiles()
 
 
