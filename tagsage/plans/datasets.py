@@ -20,21 +20,41 @@ def repartition_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: in
     return folder, spark.read.text(folder).count()
 
 
+def occurrence_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """``value`` and ``occurrence``: the file name and row number of each line.
+
+    Parquet scans number rows within each file, so an occurrence names a line
+    copy independently of how the input is split into tasks. Text scans have
+    no row number, so text lines come without the column.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(path).select(
+            "value", F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias("occurrence")
+        )
+    return spark.read.text(path).select("value")
+
+
 def sample_lines(lines: DataFrame, n: int = 100_000, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, count)`` line occurrences drawn without replacement.
 
-    Every occurrence gets a seeded random key and the ``n`` smallest keys are
+    Every occurrence gets a pseudo-random key and the ``n`` smallest keys are
     kept; Spark plans this as a per-task top-n followed by one merge of at most
-    ``n`` rows per task, so the input is never gathered. The same seed and
-    input give the same lines.
+    ``n`` rows per task, so the input is never gathered. With an
+    ``occurrence`` column (see ``occurrence_lines``) the key is a seeded hash
+    of it, so the same seed and input give the same lines however the input is
+    split; otherwise it is a seeded ``rand``, repeatable for the same split.
     """
-    keyed = lines.select("value", F.rand(seed).alias("_k"))
-    return keyed.orderBy("_k").limit(n).select("value")
+    if "occurrence" in lines.columns:
+        key = F.struct(F.xxhash64(F.lit(seed), "occurrence"), F.col("occurrence"))
+    else:
+        key = F.rand(seed)
+    return lines.select("value", key.alias("_k")).orderBy("_k").limit(n).select("value")
 
 
 def sample_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: int = 100_000,
                 seed: int = 0) -> tuple[str, int]:
-    """Write a sample as text to a new folder; returns it and the total line count."""
+    """Write a sample as text to a new folder; returns it and the total line
+    count. ``lines`` has ``value`` and, best, ``occurrence``."""
     folder = snapshots.new_version(out_root)
     sample_lines(lines, n, seed).write.text(folder)
     snapshots.commit(spark, folder)

@@ -498,5 +498,6 @@ def repartition_dump(spark: SparkSession, data_dir: str, n: int = 1000) -> DataF
 
 
 def sample_dump_lines(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 0) -> DataFrame:
-    folder, _ = datasets.sample_dump(spark, Inputs(spark, data_dir).lines("votes"), _out(spark, "samples"), n, seed)
+    lines = datasets.occurrence_lines(spark, table_path(data_dir, DUMP_TABLES["votes"]))
+    folder, _ = datasets.sample_dump(spark, lines, _out(spark, "samples"), n, seed)
     return spark.read.text(folder)

@@ -246,3 +246,19 @@ def test_vote_indicators_modes(spark):
     bonus = sorted(tuple(r) for r in reputation.vote_indicators(votes, "as_bonus").collect())
     assert down == [(7, 0, 1, 0), (7, 0, 1, 0), (7, 1, 0, 0)]
     assert bonus == [(7, 0, 0, 1), (7, 0, 1, 0), (7, 1, 0, 0)]
+
+
+def test_sample_is_exact_repeatable_and_without_replacement(spark, data_root):
+    from tagsage.plans import datasets
+
+    path = f"{data_root}/sf0.001/vote_dump.parquet"
+    lines = datasets.occurrence_lines(spark, path)
+    all_lines = sorted(r[0] for r in lines.collect())
+    first = sorted(r[0] for r in datasets.sample_lines(lines, 50, seed=7).collect())
+    again = sorted(r[0] for r in datasets.sample_lines(lines.repartition(5), 50, seed=7).collect())
+    other = sorted(r[0] for r in datasets.sample_lines(lines, 50, seed=8).collect())
+    assert len(first) == 50 and first == again and first != other
+    from collections import Counter
+
+    assert not Counter(first) - Counter(all_lines)
+    assert sorted(r[0] for r in datasets.sample_lines(lines, 10**6).collect()) == all_lines
