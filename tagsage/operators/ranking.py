@@ -22,6 +22,8 @@ from tagsage.functions.columns import floor_div, percentile_of_rank
 from tagsage.sources.snapshots import work_root
 
 TOP_N = 100
+# Largest offsets table (one row per tag and partition) that is broadcast.
+MAX_BROADCAST_OFFSETS = 2_000_000
 
 def rank_order():
     """Tag, then score descending, then user id descending."""
@@ -60,7 +62,11 @@ def tag_percentiles(scores: DataFrame, partitions: int | None = None) -> DataFra
         "tag", "_part", "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
         F.sum("_n").over(by_tag).alias("user_count"),
-    )
+    ).checkpoint(eager=True)
+    # The offsets table is small by construction, but its size is checked
+    # before it is broadcast; beyond the limit it is joined by shuffle.
+    if offsets.count() <= MAX_BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
     rank = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
     return (
         numbered.join(offsets, ["tag", "_part"])
