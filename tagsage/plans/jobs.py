@@ -15,6 +15,8 @@ rebuilding it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,8 +128,6 @@ class Inputs:
 
 
 def _key(text: str) -> str:
-    import hashlib
-
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -501,3 +501,34 @@ def sample_dump_lines(spark: SparkSession, data_dir: str, n: int = 100_000, seed
     lines = datasets.occurrence_lines(spark, table_path(data_dir, DUMP_TABLES["votes"]))
     folder, _ = datasets.sample_dump(spark, lines, _out(spark, "samples"), n, seed)
     return spark.read.text(folder)
+
+
+# Further reports.
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed row lines per dump and reason, to watch dump quality."""
+    return reports.quarantine_summary(Inputs(spark, data_dir).tables().quarantine(spark))
+
+
+def vocabulary_tag_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best experts for every tag the search page offers, each searched as
+    a one-tag request: ``tag, position, user_id, match_score, display_name``.
+    Offered tags that find nobody give no rows."""
+    i = Inputs(spark, data_dir)
+    vocabulary = i.table("tag_vocabulary").select("tag")
+    requests = vocabulary.select(
+        F.xxhash64("tag").alias("query_id"), F.array("tag").alias("tags"), "tag"
+    )
+    build = i.index()
+    found = search.search(requests.select("query_id", "tags"), build.read_ranks(spark),
+                          build.read_profiles(spark), K, TOP_N)
+    return found.join(requests.select("query_id", "tag"), "query_id").select(
+        "tag", "position", "user_id", "match_score", "display_name"
+    )
+
+
+def accept_mode_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each user's rank in a tag moves when accept votes count as a bonus
+    on the answer instead of as a down-vote."""
+    i = Inputs(spark, data_dir)
+    return reports.rank_changes(i.index("as_downvote").read_ranks(spark), i.index("as_bonus").read_ranks(spark))

@@ -41,14 +41,15 @@ def work_root(spark: SparkSession) -> str:
     return f"{d.rstrip('/')}/tagsage"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop FileSystem of ``path`` and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
@@ -59,7 +60,7 @@ def new_version(root: str) -> str:
 
 def commit(spark: SparkSession, version: str, note: str = "") -> None:
     """Mark a version folder complete."""
-    fs, p = _fs(spark, f"{version}/{COMMITTED}")
+    fs, p = filesystem(spark, f"{version}/{COMMITTED}")
     out = fs.create(p, True)
     out.write(bytearray(note.encode("utf-8")))
     out.close()
@@ -67,7 +68,7 @@ def commit(spark: SparkSession, version: str, note: str = "") -> None:
 
 def list_dirs(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders directly under ``root`` (none if it is missing)."""
-    fs, p = _fs(spark, root)
+    fs, p = filesystem(spark, root)
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
@@ -75,7 +76,7 @@ def list_dirs(spark: SparkSession, root: str) -> list[str]:
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version folder under ``root``, if any."""
-    fs, p = _fs(spark, root)
+    fs, p = filesystem(spark, root)
     if not fs.exists(p):
         return None
     names = sorted(
@@ -90,7 +91,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 
 def read_note(spark: SparkSession, version: str) -> str:
-    fs, p = _fs(spark, f"{version}/{COMMITTED}")
+    fs, p = filesystem(spark, f"{version}/{COMMITTED}")
     jvm = spark.sparkContext._jvm
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
     try:
@@ -110,7 +111,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     stored build still matches its inputs."""
     parts = []
     for path in paths:
-        fs, p = _fs(spark, path)
+        fs, p = filesystem(spark, path)
         if not fs.exists(p):
             parts.append(f"{path}:missing")
             continue

@@ -42,7 +42,7 @@ def stream_source(spark: SparkSession, path: str, schema: str = "value string",
                   files_per_batch: int = 1) -> DataFrame:
     """A file stream over ``path``; a single file is read through a glob that
     matches only it, since the file source wants folders."""
-    fs, p = snapshots._fs(spark, path)
+    fs, p = snapshots.filesystem(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)

@@ -262,3 +262,14 @@ def test_sample_is_exact_repeatable_and_without_replacement(spark, data_root):
 
     assert not Counter(first) - Counter(all_lines)
     assert sorted(r[0] for r in datasets.sample_lines(lines, 10**6).collect()) == all_lines
+
+
+def test_added_reports(spark, golden):
+    summary = _rows(jobs.quarantine_summary(spark, golden), "dump", "line_count")
+    assert summary == []
+    leaders = _rows(jobs.vocabulary_tag_leaders(spark, golden), "tag", "position", "user_id")
+    assert leaders == [("c#", 1, 9), ("c#", 2, 2), ("c#", 3, 1),
+                       ("python", 1, 10), ("python", 2, 9), ("python", 3, 2), ("python", 4, 1)]
+    changes = {(r["tag"], r["user_id"]): r["rank_change"] for r in jobs.accept_mode_rank_changes(spark, golden).collect()}
+    # With the bonus, user 2 overtakes 10 and 9 in python and 9 in c#.
+    assert changes[("python", 2)] == 2 and changes[("c#", 2)] == 1 and changes[("python", 10)] == -1
