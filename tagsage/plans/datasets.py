@@ -38,17 +38,38 @@ def sample_lines(lines: DataFrame, n: int = 100_000, seed: int = 0) -> DataFrame
     """Exactly ``min(n, count)`` line occurrences drawn without replacement.
 
     Every occurrence gets a pseudo-random key and the ``n`` smallest keys are
-    kept; Spark plans this as a per-task top-n followed by one merge of at most
-    ``n`` rows per task, so the input is never gathered. With an
-    ``occurrence`` column (see ``occurrence_lines``) the key is a seeded hash
-    of it, so the same seed and input give the same lines however the input is
-    split; otherwise it is a seeded ``rand``, repeatable for the same split.
+    kept. The cut-off key is found first from the keys alone (a per-task
+    top-n and one merge of small keys, so line text is never gathered), and
+    the lines are then filtered by it. With an ``occurrence`` column (see
+    ``occurrence_lines``) the key is a seeded hash of it, so the same seed and
+    input give the same lines however the input is split, and the first pass
+    reads no line text; otherwise it is a seeded ``rand``, repeatable for the
+    same split.
     """
-    if "occurrence" in lines.columns:
-        key = F.struct(F.xxhash64(F.lit(seed), "occurrence"), F.col("occurrence"))
+    by_occurrence = "occurrence" in lines.columns
+    if by_occurrence:
+        # The occurrence breaks ties between equal hashes, so keys are unique.
+        key = F.struct(F.xxhash64(F.lit(seed), "occurrence").alias("h"), F.col("occurrence").alias("o"))
     else:
         key = F.rand(seed)
-    return lines.select("value", key.alias("_k")).orderBy("_k").limit(n).select("value")
+    keyed = lines.select("value", key.alias("_k"))
+    cut = keyed.select("_k").orderBy("_k").limit(n).agg(F.max("_k").alias("_cut")).first()["_cut"]
+    if cut is None:
+        return keyed.select("value").limit(0)
+    if by_occurrence:
+        o = cut["o"]
+        bound = F.struct(
+            F.lit(cut["h"]).cast("bigint").alias("h"),
+            F.struct(*[F.lit(o[f]).cast(t).alias(f) for f, t in _occurrence_fields(lines)]).alias("o"),
+        )
+    else:
+        bound = F.lit(cut)
+    return keyed.where(F.col("_k") <= bound).select("value")
+
+
+def _occurrence_fields(lines: DataFrame) -> list[tuple[str, str]]:
+    fields = lines.schema["occurrence"].dataType.fields
+    return [(f.name, f.dataType.simpleString()) for f in fields]
 
 
 def sample_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: int = 100_000,

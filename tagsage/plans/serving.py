@@ -81,8 +81,7 @@ def replace_keyed_table(spark: SparkSession, name: str, location_root: str, cell
     location = snapshots.new_version(location_root)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     (
-        batch.repartition(buckets, "row_key")
-        .write.partitionBy("family")
+        batch.write.partitionBy("family")
         .bucketBy(buckets, "row_key")
         .sortBy("row_key")
         .option("path", location)
