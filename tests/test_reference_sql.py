@@ -29,6 +29,8 @@ def duck(folder: str, sql: str):
 
 
 def norm(value):
+    if hasattr(value, "asDict"):
+        value = value.asDict(recursive=True)
     if isinstance(value, float):
         return round(value, 9) if math.isfinite(value) else value
     if isinstance(value, dict):
