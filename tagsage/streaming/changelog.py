@@ -85,6 +85,13 @@ class BatchFiles:
                 out.append(latest)
         return out
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch's newest committed attempt."""
+        latest = snapshots.latest_version(spark, self._batch_root(batch_id))
+        if latest is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(latest)
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         folders = self.folders(spark, before)
         if not folders:

@@ -32,7 +32,7 @@ TALLY_SCHEMA = "post_id bigint, up bigint, down bigint, accepted bigint"
 RANK_SCHEMA = "tag string, user_id bigint, score bigint, rank bigint, user_count bigint, percentile double"
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, load_id bigint"
 POST_SCHEMA = "post_id bigint, post_type string, parent_id bigint, owner_id bigint, tags string"
-VOTE_SCHEMA = "post_id bigint, vote_type string"
+SKELETON_SCHEMA = "post_id bigint, parent_id bigint, post_type string, owner_id bigint, tag string"
 QUARANTINE_SCHEMA = "dump string, line string, reason string"
 ADDRESS = ["row_key", "family", "qualifier"]
 CELL_SCHEMA_COLUMNS = ["row_key", "family", "qualifier", "value", "load_id"]
@@ -208,6 +208,7 @@ def stream_index_from_dumps(spark: SparkSession, posts_path: str, votes_path: st
     its post, and each counts once both are in. Returns the current ranks."""
     folders = StreamFolders(root)
     post_files = BatchFiles(folders.log("posts"), POST_SCHEMA)
+    skeleton_files = BatchFiles(folders.log("skeleton"), SKELETON_SCHEMA)
     tallies = ChangeLog(folders.log("tallies"), ["post_id"], TALLY_SCHEMA)
     ranks = ChangeLog(folders.log("ranks"), ["tag"], RANK_SCHEMA)
 
@@ -220,20 +221,20 @@ def stream_index_from_dumps(spark: SparkSession, posts_path: str, votes_path: st
             new_posts = parsing.posts_from_parsed(p).select(
                 "post_id", "post_type", "parent_id", "owner_id", "tags"
             )
+            old_posts = post_files.read(spark, before=batch_id)
             post_files.write(spark, new_posts, batch_id)
             inc = reputation.tallies_from_votes(parsing.votes_from_parsed(v), accept_votes)
             _merge_tallies(spark, tallies, inc, batch_id)
 
-            skeleton = reputation.tagged_post_skeleton(post_files.read(spark, before=batch_id + 1))
-            skeleton = skeleton.persist(StorageLevel.MEMORY_AND_DISK)
-            changed = new_posts.select("post_id").unionByName(inc.select("post_id")).distinct()
-            by_post = skeleton.join(changed, "post_id", "left_semi").select("tag")
-            by_parent = skeleton.join(changed.withColumnRenamed("post_id", "parent_id"), "parent_id", "left_semi")
-            touched = by_post.unionByName(by_parent.select("tag")).distinct()
-            try:
-                _rerank(spark, skeleton, tallies.current(spark, before=batch_id + 1), touched, ranks, batch_id)
-            finally:
-                skeleton.unpersist()
+            # Only the skeleton rows these posts complete are new; they are
+            # appended, and the tags they carry are re-ranked together with
+            # the tags of every post whose tally changed.
+            skeleton_files.write(spark, reputation.skeleton_increment(new_posts, old_posts), batch_id)
+            skeleton = skeleton_files.read(spark, before=batch_id + 1)
+            new_rows = skeleton_files.read_batch(spark, batch_id)
+            voted = skeleton.join(inc.select("post_id"), "post_id", "left_semi")
+            touched = new_rows.select("tag").unionByName(voted.select("tag")).distinct()
+            _rerank(spark, skeleton, tallies.current(spark, before=batch_id + 1), touched, ranks, batch_id)
         finally:
             p.unpersist()
             v.unpersist()
