@@ -288,12 +288,7 @@ def tag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_expertise_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole index (ranks, profiles, JSON exports, quarantine) into a
     new snapshot and return its ranks."""
-    i = Inputs(spark, data_dir)
-    build = stored_index(
-        spark, i.path("user_spec"), i.path("user_dump"), i.path("post_dump"), i.path("vote_dump"),
-        line_format="parquet",
-    )
-    return build.read_ranks(spark)
+    return Inputs(spark, data_dir).index().read_ranks(spark)
 
 
 def build_expertise_index_accept_bonus(spark: SparkSession, data_dir: str) -> DataFrame:

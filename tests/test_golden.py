@@ -4,6 +4,7 @@ by hand: the index, the searches and the dirty-input rules."""
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from conftest import write_inputs
@@ -273,3 +274,30 @@ def test_added_reports(spark, golden):
     changes = {(r["tag"], r["user_id"]): r["rank_change"] for r in jobs.accept_mode_rank_changes(spark, golden).collect()}
     # With the bonus, user 2 overtakes 10 and 9 in python and 9 in c#.
     assert changes[("python", 2)] == 2 and changes[("c#", 2)] == 1 and changes[("python", 10)] == -1
+
+
+def test_build_from_text_gzip_and_parts_agrees(spark, golden, tmp_path):
+    import gzip
+
+    def write_text(lines, path, parts=1, compress=False):
+        os.makedirs(path, exist_ok=True)
+        for i in range(parts):
+            chunk = lines[i::parts]
+            name = f"{path}/part-{i}.xml" + (".gz" if compress else "")
+            data = ("\n".join(chunk) + "\n").encode("utf-8")
+            with open(name, "wb") as f:
+                f.write(gzip.compress(data) if compress else data)
+        return path
+
+    from conftest import USER_SPEC
+
+    base = str(tmp_path)
+    spec = write_text(USER_SPEC, f"{base}/spec")
+    want = _rows(jobs.tag_percentiles(spark, golden), "tag", "user_id", "score", "rank", "percentile")
+    for label, parts, compress in [("plain", 1, False), ("gzip", 1, True), ("parts", 3, False)]:
+        users = write_text(USERS, f"{base}/{label}/users", parts, compress)
+        posts = write_text(POSTS, f"{base}/{label}/posts", parts, compress)
+        votes = write_text(VOTES, f"{base}/{label}/votes", parts, compress)
+        build = build_expertise_index(spark, f"{base}/{label}/out", spec, users, posts, votes, line_format="text")
+        got = _rows(build.read_ranks(spark), "tag", "user_id", "score", "rank", "percentile")
+        assert got == want, label
