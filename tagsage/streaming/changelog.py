@@ -13,6 +13,11 @@ table is, per key, the rows of the latest batch that wrote that key. So:
 The latest batch per key comes from an aggregation joined back on
 ``(key, batch)``, not from a window over the key, so a hot key never lands in
 one task.
+
+Every ``compact_every`` batches the current table is written as a committed
+base snapshot that records the last batch it covers. Readers then take that
+base plus only the newer log partitions (partition pruning skips the rest), so
+reading the table costs its size plus the recent changes, not all history.
 """
 
 from __future__ import annotations
@@ -27,29 +32,62 @@ BATCH = "_batch"
 
 
 class ChangeLog:
-    def __init__(self, root: str, keys: list[str], schema: T.StructType | str):
+    def __init__(self, root: str, keys: list[str], schema: T.StructType | str, compact_every: int = 20):
         self.root = root
         self.keys = keys
         self.schema = schema
+        self.compact_every = compact_every
+
+    @property
+    def _log_root(self) -> str:
+        return f"{self.root}/log"
+
+    @property
+    def _base_root(self) -> str:
+        return f"{self.root}/base"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Record a batch's changed rows; compact after every ``compact_every`` batches."""
+        spark = rows.sparkSession
         rows.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint")).write.mode("append").partitionBy(
             BATCH
-        ).parquet(self.root)
-
-    def log(self, spark: SparkSession) -> DataFrame:
-        if snapshots.exists(spark, self.root):
-            return spark.read.parquet(self.root)
+        ).parquet(self._log_root)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(spark, batch_id)
+
+    def _base(self, spark: SparkSession, before: int | None) -> tuple[DataFrame | None, int]:
+        """The newest base covering only batches before ``before``, and the
+        last batch it covers (-1 without one)."""
+        for name in reversed(snapshots.list_dirs(spark, self._base_root)):
+            folder = f"{self._base_root}/{name}"
+            if not snapshots.exists(spark, f"{folder}/{snapshots.COMMITTED}"):
+                continue
+            upto = int(snapshots.read_note(spark, folder))
+            if before is None or upto < before:
+                return spark.read.parquet(folder).withColumn(BATCH, F.lit(upto).cast("bigint")), upto
+        return None, -1
+
+    def log(self, spark: SparkSession, after: int = -1, before: int | None = None) -> DataFrame:
+        if snapshots.exists(spark, self._log_root):
+            log = spark.read.parquet(self._log_root).where(F.col(BATCH) > after)
+            return log if before is None else log.where(F.col(BATCH) < before)
         empty = spark.createDataFrame([], self.schema)
         return empty.withColumn(BATCH, F.lit(None).cast("bigint"))
 
     def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table as of the end of batch ``before - 1`` (all batches if None)."""
-        log = self.log(spark)
-        if before is not None:
-            log = log.where(F.col(BATCH) < before)
-        latest = log.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
-        return log.join(latest, self.keys + [BATCH]).dropDuplicates().drop(BATCH)
+        base, upto = self._base(spark, before)
+        rows = self.log(spark, upto, before)
+        if base is not None:
+            rows = base.unionByName(rows.select(*base.columns))
+        latest = rows.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
+        return rows.join(latest, self.keys + [BATCH]).dropDuplicates().drop(BATCH)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the table as of the end of batch ``upto`` as a new base."""
+        folder = snapshots.new_version(self._base_root)
+        self.current(spark, before=upto + 1).write.parquet(folder)
+        snapshots.commit(spark, folder, str(upto))
 
 
 class BatchFiles:

@@ -131,3 +131,17 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     files.write(spark, spark.createDataFrame([(5,), (5,)], "x bigint"), 0)
     files.write(spark, spark.createDataFrame([(6,)], "x bigint"), 1)
     assert sorted(r[0] for r in files.read(spark).collect()) == [5, 5, 6]
+
+
+def test_compaction_keeps_the_table(spark, scratch):
+    log = ChangeLog(f"{scratch}/log", ["k"], "k bigint, v bigint", compact_every=3)
+    expected = {}
+    for b in range(8):
+        rows = [(k, b * 10 + k) for k in range(b % 4, 6, 2)]
+        for k, v in rows:
+            expected[k] = v
+        log.append(spark.createDataFrame(rows, "k bigint, v bigint"), b)
+        assert dict(tuple(r) for r in log.current(spark).collect()) == expected
+    # A read as of an earlier batch still sees the table of that moment.
+    early = dict(tuple(r) for r in log.current(spark, before=2).collect())
+    assert early == {0: 0, 2: 2, 4: 4, 1: 11, 3: 13, 5: 15}
