@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tagsage.operators import profiles, ranking, reputation
+from tagsage.plans.concurrent import run_all
 from tagsage.plans.ingest import IngestedTables, stored_tables, write_tables
 from tagsage.sources import snapshots
 from tagsage.sources.lines import read_lines
@@ -79,18 +80,24 @@ def index_from_tables(spark: SparkSession, root: str, tables: IngestedTables, fi
     """Rank from typed tables and write the ranks and the three JSON exports
     into ``root``; commit it with a note naming the tables."""
     build = IndexBuild(root, tables)
-    stored_profiles = tables.profiles(spark)
-    profiles.export_profiles_json(stored_profiles, fields).select("value").write.text(build.profiles_json)
-
-    scores = reputation.scores_from_rows(tables.posts(spark), tables.votes(spark), accept_votes)
-    ranks = ranking.tag_percentiles(scores)
-    ranks.sortWithinPartitions("tag", "rank").write.parquet(build.ranks)
-
-    stored = build.read_ranks(spark)
-    boards = ranking.tag_leaderboards(stored, top_n)
-    ranking.export_tag_leaderboards_json(boards).select("value").write.text(build.leaderboards_json)
-    user_tags = ranking.export_user_tags_json(ranking.user_tag_index(stored))
-    user_tags.select("value").write.text(build.user_tags_json)
+
+    def export_profiles() -> None:
+        profile_cells = profiles.export_profiles_json(tables.profiles(spark), fields)
+        profile_cells.select("value").write.text(build.profiles_json)
+
+    def rank_and_export() -> None:
+        scores = reputation.scores_from_rows(tables.posts(spark), tables.votes(spark), accept_votes)
+        ranking.tag_percentiles(scores).sortWithinPartitions("tag", "rank").write.parquet(build.ranks)
+        stored = build.read_ranks(spark)
+        boards = ranking.export_tag_leaderboards_json(ranking.tag_leaderboards(stored, top_n))
+        user_tags = ranking.export_user_tags_json(ranking.user_tag_index(stored))
+        run_all(
+            lambda: boards.select("value").write.text(build.leaderboards_json),
+            lambda: user_tags.select("value").write.text(build.user_tags_json),
+        )
+
+    # Profiles and the ranking are independent; both exports read the ranks.
+    run_all(export_profiles, rank_and_export)
     snapshots.commit(spark, root, f"{_TABLES}{tables.root}\n{note}")
     return build
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tagsage.functions.columns import leading_ws_stripped
 from tagsage.operators import parsing, profiles
+from tagsage.plans.concurrent import run_all
 from tagsage.sources import snapshots
 from tagsage.sources.lines import DUMPS, read_lines
 from tagsage.sources.spec import SpecField, load_schema_spec, spec_fields
@@ -79,7 +80,8 @@ def write_tables(spark: SparkSession, root: str, paths: dict[str, str], fields:
         "posts": parsing.posts_from_parsed,
         "votes": parsing.votes_from_parsed,
     }
-    for dump in DUMPS:
+
+    def convert(dump: str) -> None:
         lines = read_lines(spark, paths[dump], line_format)
         parsed = parse_row_lines(row_lines(lines), attrs[dump]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -88,6 +90,9 @@ def write_tables(spark: SparkSession, root: str, paths: dict[str, str], fields:
             bad.write.parquet(f"{root}/quarantine/dump={dump}")
         finally:
             parsed.unpersist()
+
+    # The three dumps are independent, so their jobs run side by side.
+    run_all(*[lambda d=d: convert(d) for d in DUMPS])
     snapshots.commit(spark, root, note)
     return IngestedTables(root)
 
