@@ -1,5 +1,5 @@
-"""Reference SQL for the jobs, for DuckDB over the input tables registered as
-views under their table names (``user_dump``, ``post_dump``, ...).
+"""Expected results of the jobs as SQL, for DuckDB over the input tables
+registered as views under their table names (``user_dump``, ``post_dump``, ...).
 
 Each ``sql/<job>.sql`` file states what the job of that name returns in plain
 SQL, written independently of the Spark plans, so tests can compare the two.
@@ -12,11 +12,11 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     with open(os.path.join(SQL_DIR, f"{job}.sql"), encoding="utf-8") as f:
         return f.read()
 
 
 def all_queries() -> dict[str, str]:
     names = sorted(n[:-4] for n in os.listdir(SQL_DIR) if n.endswith(".sql"))
-    return {n: reference_sql(n) for n in names}
+    return {n: expected_sql(n) for n in names}

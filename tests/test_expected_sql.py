@@ -1,4 +1,5 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against the SQL statement of its expected result, run by DuckDB
+over the same tables."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ import duckdb
 import pytest
 
 from tagsage.plans import jobs
-from tagsage.plans.reference_sql import all_queries
+from tagsage.plans.expected_sql import all_queries
 from tagsage.streaming import jobs as stream_jobs
 
 TABLES = ["user_dump", "post_dump", "vote_dump", "user_spec", "search_requests", "tag_vocabulary", "cell_loads"]
@@ -46,7 +47,7 @@ def canon(rows):
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(all_queries()))
-def test_job_matches_reference_sql(spark, data_root, folder_name, name):
+def test_job_matches_expected_sql(spark, data_root, folder_name, name):
     folder = os.path.join(data_root, folder_name)
     cols, want = duck(folder, all_queries()[name])
     got_df = job(name)(spark, folder)

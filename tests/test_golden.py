@@ -15,6 +15,7 @@ from tagsage.plans import jobs
 from tagsage.plans.index import build_expertise_index
 from tagsage.sources.lines import table_path
 
+# The dump lines below (users, posts, votes) are made up for this test.
 USERS = [
     '<?xml version="1.0" encoding="utf-8"?>',
     "<users>",
