@@ -31,7 +31,7 @@ from tagsage.sources.spec import SpecField, load_schema_spec, spec_fields
 
 # Version of the build's output layout; a stored build of another version is
 # rebuilt rather than read.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 _TABLES = "tables="
 
 

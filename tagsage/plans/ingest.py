@@ -27,7 +27,7 @@ from tagsage.sources.xmlrows import is_row_line, parse_row_lines, row_lines
 
 # Version of the typed tables' layout; stored tables of another version are
 # rebuilt rather than read.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 OUTPUT = {"users": "profiles", "posts": "posts", "votes": "votes"}
 
@@ -75,8 +75,12 @@ def write_tables(spark: SparkSession, root: str, paths: dict[str, str], fields:
         "posts": parsing.POST_ATTRIBUTES,
         "votes": parsing.VOTE_ATTRIBUTES,
     }
+    # Profiles are range-partitioned and sorted by id, so lookups by id skip
+    # files and row groups whose id range cannot match.
     typed = {
-        "users": lambda p: profiles.profiles_from_parsed(p, fields),
+        "users": lambda p: profiles.profiles_from_parsed(p, fields)
+        .repartitionByRange(profiles.KEY)
+        .sortWithinPartitions(profiles.KEY),
         "posts": parsing.posts_from_parsed,
         "votes": parsing.votes_from_parsed,
     }
