@@ -142,7 +142,9 @@ def stored_index(
     and scoring mode; they share one stored ingest of the dumps.
     """
     paths = [spec_path, users_path, posts_path, votes_path]
-    key = hashlib.sha1("\n".join(paths + [accept_votes, str(LAYOUT_VERSION)]).encode()).hexdigest()[:16]
+    key = hashlib.sha1(
+        "\n".join(paths + [accept_votes, str(LAYOUT_VERSION), snapshots.code_version()]).encode()
+    ).hexdigest()[:16]
     root = f"{snapshots.work_root(spark)}/index/{key}"
     fingerprint = snapshots.input_fingerprint(spark, paths)
     latest = snapshots.latest_version(spark, root)

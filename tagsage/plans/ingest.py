@@ -87,7 +87,11 @@ def write_tables(spark: SparkSession, root: str, paths: dict[str, str], fields:
 
     def convert(dump: str) -> None:
         lines = read_lines(spark, paths[dump], line_format)
-        parsed = parse_row_lines(row_lines(lines), attrs[dump]).persist(StorageLevel.MEMORY_AND_DISK)
+        # The parse feeds two outputs, so it is persisted; the line text is
+        # kept only where the quarantine needs it.
+        parsed = parse_row_lines(row_lines(lines), attrs[dump]).select(
+            "attrs", "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             typed[dump](parsed).write.parquet(f"{root}/{OUTPUT[dump]}")
             bad = parsed.where(F.col("reason").isNotNull()).select(F.lit(dump).alias("dump"), "line", "reason")
@@ -128,7 +132,7 @@ def stored_tables(spark: SparkSession, spec_path: str, users_path: str, posts_pa
     """The committed typed tables for these dumps, ingesting them only when
     none match the inputs' current files (length and modification time)."""
     paths = [spec_path, users_path, posts_path, votes_path]
-    key = hashlib.sha1("\n".join(paths + [str(LAYOUT_VERSION)]).encode()).hexdigest()[:16]
+    key = hashlib.sha1("\n".join(paths + [str(LAYOUT_VERSION), snapshots.code_version()]).encode()).hexdigest()[:16]
     root = f"{snapshots.work_root(spark)}/tables/{key}"
     fingerprint = snapshots.input_fingerprint(spark, paths)
     latest = snapshots.latest_version(spark, root)

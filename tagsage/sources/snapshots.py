@@ -10,6 +10,9 @@ of the session, so the same code works on HDFS, object stores and local disk.
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import os
 import tempfile
 import time
 import uuid
@@ -120,3 +123,17 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
             st = files.next()
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return "\n".join(sorted(parts))
+
+
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """A digest of this package's code and SQL, so stored outputs made by
+    another version of the library are rebuilt rather than reused."""
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as f:
+                    digest.update(name.encode() + b"\0" + f.read())
+    return digest.hexdigest()[:16]
