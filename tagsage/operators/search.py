@@ -104,6 +104,17 @@ def single_request(spark, tags: list[str], query_id: int = 0) -> DataFrame:
     return spark.createDataFrame([(query_id, list(tags))], "query_id bigint, tags array<string>")
 
 
+def search_one(spark, tags: list[str], ranks: DataFrame, profiles: DataFrame,
+               k: int = K, top_n: int = TOP_N, query_id: int = 0) -> DataFrame:
+    """Answer one ordered tag list; the same rows as ``search`` on a one-row
+    request table. The tags are known up front, so the ranks are filtered by
+    them before the plan runs: with ranks stored sorted by tag, Parquet skips
+    every row group of other tags."""
+    wanted = sorted({t for t in tags if t is not None})
+    narrowed = ranks.where(F.col("tag").isin(wanted)) if wanted else ranks.where(F.lit(False))
+    return search(single_request(spark, tags, query_id), narrowed, profiles, k, top_n)
+
+
 def search_response_json(results: DataFrame, requests: DataFrame, fields: list[SpecField]) -> DataFrame:
     """``query_id, json``: ``{"users": [...]}`` per request, profiles under their
     spec names plus ``match_score``, best first; ``[]`` when nothing was found."""

@@ -417,8 +417,7 @@ def search_experts(spark: SparkSession, data_dir: str, tags: list[str] | None =
         first = i.requests().orderBy("query_id").select("tags").first()
         tags = list(first["tags"] or []) if first else []
     build = i.index()
-    request = search.single_request(spark, tags)
-    return search.search(request, build.read_ranks(spark), build.read_profiles(spark), K, TOP_N)
+    return search.search_one(spark, tags, build.read_ranks(spark), build.read_profiles(spark), K, TOP_N)
 
 
 def search_response_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,9 +123,12 @@ def test_inherited_answers(spark, golden):
 def _search(spark, folder, tags, k=5, top_n=100):
     i = jobs.Inputs(spark, folder)
     build = i.index()
-    out = search.search(search.single_request(spark, tags), build.read_ranks(spark),
-                        build.read_profiles(spark), k, top_n)
-    return [(r["user_id"], r["match_score"]) for r in out.orderBy("position").collect()]
+    out = search.search_one(spark, tags, build.read_ranks(spark), build.read_profiles(spark), k, top_n)
+    same = search.search(search.single_request(spark, tags), build.read_ranks(spark),
+                         build.read_profiles(spark), k, top_n)
+    rows = [(r["user_id"], r["match_score"]) for r in out.orderBy("position").collect()]
+    assert rows == [(r["user_id"], r["match_score"]) for r in same.orderBy("position").collect()]
+    return rows
 
 
 @pytest.mark.parametrize(

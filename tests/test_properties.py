@@ -98,3 +98,11 @@ def test_reading_lines_prunes_columns(spark, data_root):
     plan = _plan(jobs.count_dump_lines(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<value:string>" in plan or "ReadSchema: struct<>" in plan
     assert "PushedFilters" in _plan(jobs.parse_user_rows(spark, f"{data_root}/sf0.001"))
+
+
+def test_single_search_prunes_ranks_by_tag(spark, data_root):
+    from tagsage.operators import search
+
+    build = jobs.Inputs(spark, f"{data_root}/sf0.001").index()
+    plan = _plan(search.search_one(spark, ["pax", "kazel"], build.read_ranks(spark), build.read_profiles(spark)))
+    assert "In(tag, [kazel,pax])" in plan
