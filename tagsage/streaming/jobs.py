@@ -3,8 +3,8 @@
 Each function takes ``(spark, data_dir)`` like ``tagsage.plans.jobs``, reads
 its stream input from the folder, processes everything available, and
 returns the table it keeps current. Checkpoints and outputs live under the
-session's shared work folder, one folder per input set, so running a job
-again resumes from its checkpoint instead of starting over.
+session's shared work folder, one folder per input set and library version,
+so running a job again resumes from its checkpoint instead of starting over.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from tagsage.streaming import incremental
 
 
 def _root(spark: SparkSession, job: str, data_dir: str) -> str:
-    key = hashlib.sha1(data_dir.encode()).hexdigest()[:16]
+    """One folder per job, input folder and library version: a restart of the
+    same version resumes from its checkpoint, while another version of the
+    library starts its own stream instead of reading a layout it did not write."""
+    key = hashlib.sha1(f"{data_dir}\n{snapshots.code_version()}".encode()).hexdigest()[:16]
     return f"{snapshots.work_root(spark)}/streams/{job}/{key}"
 
 
