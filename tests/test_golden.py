@@ -305,3 +305,19 @@ def test_build_from_text_gzip_and_parts_agrees(spark, golden, tmp_path):
         build = build_expertise_index(spark, f"{base}/{label}/out", spec, users, posts, votes, line_format="text")
         got = _rows(build.read_ranks(spark), "tag", "user_id", "score", "rank", "percentile")
         assert got == want, label
+
+
+def test_empty_dumps_build_an_empty_index(spark, tmp_path):
+    folder = write_inputs(
+        spark, str(tmp_path / "empty"),
+        users=['<?xml version="1.0" encoding="utf-8"?>', "<users>", "</users>"],
+        posts=["<posts>", '  <row Id="1" PostTypeId="1" OwnerUserId="1" Tags="&lt;a&gt;" />', "</posts>"],
+        votes=["<votes>", "</votes>"],
+        requests=[(1, ["a"]), (2, None)],
+        vocabulary=["a"],
+    )
+    assert jobs.tag_percentiles(spark, folder).count() == 0
+    assert jobs.search_experts_batch(spark, folder).count() == 0
+    assert jobs.tag_leaderboards(spark, folder).count() == 0
+    assert _rows(jobs.unanswered_requests(spark, folder), "query_id", "reason") == [(1, "no_match"), (2, "empty")]
+    assert jobs.search_experts(spark, folder).count() == 0
