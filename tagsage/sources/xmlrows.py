@@ -46,6 +46,7 @@ _ONE_ROW_ELEMENT = (
 # a="b" inside a value is never taken for an attribute.
 ATTRIBUTE_NAME = r"([^ \t\r\n=/>\"'<&]+)[ \t\r\n]*=[ \t\r\n]*(?:\"[^\"]*\"|'[^']*')"
 _BAD_REFERENCE = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
+_RAW_LT_IN_VALUE = r"=[ \t\r\n]*(?:\"[^\"]*<|'[^']*<)"
 
 
 def is_row_line(line: Column, match: str = "prefix") -> Column:
@@ -105,10 +106,14 @@ def parse_row_lines(rows: DataFrame, fields: list[str]) -> DataFrame:
     shape = F.when(
         ~line.rlike(r"/>[ \t\r\n]*$|</row[ \t\r\n]*>[ \t\r\n]*$"), F.lit("cut off: no element end")
     ).otherwise(F.lit("not exactly one row element"))
+    names = F.regexp_extract_all(line, F.lit(ATTRIBUTE_NAME), 1)
+    rejected = F.col(f"_x.{CORRUPT}").isNotNull()
     reason = (
         F.when(~line.rlike(_ONE_ROW_ELEMENT), shape)
-        .when(F.col(f"_x.{CORRUPT}").isNotNull() & line.rlike(_BAD_REFERENCE), F.lit("bare & or unknown entity"))
-        .when(F.col(f"_x.{CORRUPT}").isNotNull(), F.lit("not well-formed XML"))
+        .when(rejected & line.rlike(_BAD_REFERENCE), F.lit("bare & or unknown entity"))
+        .when(rejected & (F.size(F.array_distinct(names)) < F.size(names)), F.lit("repeated attribute"))
+        .when(rejected & line.rlike(_RAW_LT_IN_VALUE), F.lit("raw < in a value"))
+        .when(rejected, F.lit("not well-formed XML"))
     )
     return one.select(*extra, F.col("_x").dropFields(CORRUPT).alias("attrs"), reason.alias("reason"))
 
