@@ -164,27 +164,36 @@ def quarantine_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen user attributes of every well-formed user row, as decoded text."""
     return parsing.user_rows(Inputs(spark, data_dir).lines("users"))
 
 
 def parse_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed posts of every type from the stored typed tables: the fields the index
+    reads."""
     return Inputs(spark, data_dir).posts()
 
 
 def parse_vote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed votes of every type from the stored typed tables."""
     return Inputs(spark, data_dir).votes()
 
 
 def post_attribute_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attribute of each well-formed post row as a name-to-text map, for exploring
+    dumps without a declared schema."""
     return parsing.post_attribute_maps(Inputs(spark, data_dir).lines("posts"))
 
 
 def profile_dump_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attribute names each dump carries on every row and which on only some, to
+    write or check a schema spec."""
     i = Inputs(spark, data_dir)
     return _union([parsing.dump_attribute_profile(i.lines(d), d) for d in DUMPS])
 
 
 def load_schema_spec_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user schema spec as name, type code and default."""
     return Inputs(spark, data_dir).spec()
 
 
@@ -205,26 +214,33 @@ def ingest_dumps_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # Votes and posts.
 
 def filter_scoring_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The votes that feed reputation: accept, up and down votes."""
     return reputation.filter_scoring_votes(Inputs(spark, data_dir).votes())
 
 
 def vote_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scoring vote as 0/1 up, down and accepted counters (accept votes count as
+    down-votes)."""
     return reputation.vote_indicators(reputation.filter_scoring_votes(Inputs(spark, data_dir).votes()))
 
 
 def tally_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's scoring votes summed into up, down and accepted counts."""
     return Inputs(spark, data_dir).tallies()
 
 
 def filter_qa_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions and answers among the parsed posts; other post kinds drop out."""
     return reputation.filter_qa_posts(Inputs(spark, data_dir).posts())
 
 
 def tagged_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions that carry a Tags attribute; their tags are lent to their answers."""
     return reputation.tagged_questions(Inputs(spark, data_dir).posts())
 
 
 def parented_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers that name a parent question."""
     return reputation.parented_answers(Inputs(spark, data_dir).posts())
 
 
@@ -234,24 +250,30 @@ def _inherited(i: Inputs) -> DataFrame:
 
 
 def inherit_question_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers with their question's tags; answers to missing or untagged questions drop
+    out."""
     return _inherited(Inputs(spark, data_dir))
 
 
 def union_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged questions and tag-inheriting answers as one post set, duplicates kept."""
     i = Inputs(spark, data_dir)
     return reputation.union_posts(_inherited(i), reputation.tagged_questions(i.posts()))
 
 
 def attributable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with both tags and an owner, so their score can be credited to someone."""
     return reputation.attributable_posts(union_posts(spark, data_dir))
 
 
 def join_post_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributable posts with their vote tallies; posts without a scoring vote vanish."""
     i = Inputs(spark, data_dir)
     return reputation.join_post_votes(attributable_posts(spark, data_dir), i.tallies())
 
 
 def post_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each voted, attributable post with its score."""
     return Inputs(spark, data_dir).scored()
 
 
@@ -261,11 +283,14 @@ def preview_answers(spark: SparkSession, data_dir: str, n: int = 100) -> DataFra
 
 
 def dropped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers that inherit no tags and so earn nothing, with the reason, to audit the
+    dumps."""
     posts = Inputs(spark, data_dir).posts()
     return reports.dropped_answers(reputation.parented_answers(posts), posts)
 
 
 def unmatched_vote_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote tallies whose post is not in the post dump: votes that can never score."""
     i = Inputs(spark, data_dir)
     return reports.unmatched_vote_posts(i.tallies(), i.posts())
 
@@ -273,10 +298,12 @@ def unmatched_vote_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Tags and the ranking.
 
 def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per tag occurrence of each scored post, carrying the whole post score."""
     return Inputs(spark, data_dir).exploded()
 
 
 def tag_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's raw reputation in each tag: the summed post scores."""
     return Inputs(spark, data_dir).scores()
 
 
@@ -297,47 +324,61 @@ def build_expertise_index_accept_bonus(spark: SparkSession, data_dir: str) -> Da
 
 
 def top_users_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tag's ranking cut to its first 100 users."""
     return ranking.top_users_per_tag(Inputs(spark, data_dir).ranks(), TOP_N)
 
 
 def tag_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One leaderboard per tag: the full user count and the top 100 (percentile, user)
+    pairs."""
     return ranking.tag_leaderboards(Inputs(spark, data_dir).ranks(), TOP_N)
 
 
 def user_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking inverted: every tag of each user with its percentile."""
     return ranking.user_tag_index(Inputs(spark, data_dir).ranks())
 
 
 def user_raw_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag of each user with the raw summed score."""
     return ranking.user_raw_scores(Inputs(spark, data_dir).scores())
 
 
 def positive_total_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User scores of the tags whose total score is above zero."""
     return ranking.positive_total_tags(Inputs(spark, data_dir).scores())
 
 
 def tag_score_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's share of a tag's positive total, in whole basis points, rounded down."""
     return ranking.tag_score_shares(ranking.positive_total_tags(Inputs(spark, data_dir).scores()))
 
 
 def approx_tag_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of user scores per tag from a quantile sketch,
+    to size hot tags."""
     return reports.approx_tag_score_quantiles(Inputs(spark, data_dir).scores())
 
 
 def approx_users_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per tag from a HyperLogLog sketch, within a few per cent."""
     return reports.approx_users_per_tag(Inputs(spark, data_dir).exploded())
 
 
 def approx_tag_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored tag occurrences per tag, to find heavy tags before ranking."""
     return reports.approx_tag_post_counts(Inputs(spark, data_dir).exploded())
 
 
 def tag_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tag the search page offers, how many ranked users and leaders it has."""
     i = Inputs(spark, data_dir)
     return reports.tag_vocabulary_coverage(i.table("tag_vocabulary"), i.ranks(), TOP_N)
 
 
 def user_expertise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per ranked user with a profile: name, number of tags, best tag and total
+    score."""
     i = Inputs(spark, data_dir)
     return reports.user_expertise_summary(i.ranks(), i.stored_profiles())
 
@@ -350,46 +391,57 @@ def _read_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_profiles_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored build's profile cells: one JSON line per user with its serving
+    address."""
     return _read_cells(spark, Inputs(spark, data_dir).index().profiles_json)
 
 
 def export_tag_leaderboards_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored build's leaderboard cells: one JSON line per tag."""
     return _read_cells(spark, Inputs(spark, data_dir).index().leaderboards_json)
 
 
 def export_user_tags_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored build's user-tag cells: one JSON line per user."""
     return _read_cells(spark, Inputs(spark, data_dir).index().user_tags_json)
 
 
 # Search.
 
 def match_tag_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every search request, the leaders (top 100) of each requested tag."""
     i = Inputs(spark, data_dir)
     return search.match_tag_leaders(i.positions(), i.ranks(), TOP_N)
 
 
 def distinct_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates of every request: users who lead any requested tag."""
     return Inputs(spark, data_dir).candidates()
 
 
 def candidate_tag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's percentile in every requested tag, from the uncut ranking."""
     i = Inputs(spark, data_dir)
     return search.candidate_tag_scores(i.candidates(), i.positions(), i.ranks())
 
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's percentiles summed in request order."""
     return search.score_candidates(candidate_tag_scores(spark, data_dir))
 
 
 def round_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's total rounded to four places: the match score used for ordering."""
     return search.round_match_scores(score_candidates(spark, data_dir))
 
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best five candidates of every request, ties broken on the user id as text."""
     return search.top_candidates(round_match_scores(spark, data_dir), K)
 
 
 def attach_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winners of every request with their profiles; winners without one drop out."""
     i = Inputs(spark, data_dir)
     return search.attach_profiles(top_candidates(spark, data_dir), i.stored_profiles())
 
@@ -421,22 +473,28 @@ def search_experts(spark: SparkSession, data_dir: str, tags: list[str] | None =
 
 
 def search_response_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON response per search request with the found profiles and match scores."""
     i = Inputs(spark, data_dir)
     return search.search_response_json(attach_profiles(spark, data_dir), i.requests(), i.fields())
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search requests that get no result, with the reason, to see which skills lack
+    experts."""
     i = Inputs(spark, data_dir)
     return search.unanswered_requests(i.requests(), attach_profiles(spark, data_dir), i.candidates())
 
 
 def suggest_tags(spark: SparkSession, data_dir: str, text: str = SUGGEST_TEXT,
                  selected: list[str] | None = None) -> DataFrame:
+    """Vocabulary tags that contain the typed text, ignoring case, minus those already
+    chosen."""
     return search.suggest_tags(Inputs(spark, data_dir).table("tag_vocabulary"), text, selected)
 
 
 def filter_profiles_any_contains(spark: SparkSession, data_dir: str,
                                  needles: dict[str, str] | None = None) -> DataFrame:
+    """Profiles where any named column contains its search text, ignoring case."""
     return profiles.filter_any_contains(Inputs(spark, data_dir).profiles(), needles or PROFILE_FILTER)
 
 
@@ -450,6 +508,7 @@ def lookup_profiles_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # The serving table.
 
 def parse_cell_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address and value of every good JSON cell line of the cell batches."""
     return parse_cell_lines(Inputs(spark, data_dir).cell_loads())
 
 
@@ -459,6 +518,8 @@ def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_keyed_table(spark: SparkSession, data_dir: str, load_id: int = 1, buckets: int = 3) -> DataFrame:
+    """Recreate the serving table from one cell batch, bucketed by row key and grouped
+    by family."""
     cells = parse_cell_lines(Inputs(spark, data_dir).cell_loads())
     return serving_jobs.replace_keyed_table(
         spark, "serving_cells", _out(spark, "keyed_tables/serving_cells"), cells, load_id, buckets
@@ -466,6 +527,8 @@ def replace_keyed_table(spark: SparkSession, data_dir: str, load_id: int = 1, bu
 
 
 def decode_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored leaderboard and user-tag pair lists read back as (tag, user, percentile)
+    rows."""
     return serving.decode_score_pairs(Inputs(spark, data_dir).serving_table())
 
 
@@ -487,11 +550,13 @@ def publish_index_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dataset utilities.
 
 def repartition_dump(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The post dump rewritten as plain-text parts in a new folder, read back."""
     folder, _ = datasets.repartition_dump(spark, Inputs(spark, data_dir).lines("posts"), _out(spark, "parts"), n)
     return spark.read.text(folder)
 
 
 def sample_dump_lines(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 0) -> DataFrame:
+    """A repeatable sample of vote-dump lines written to a new folder, read back."""
     lines = datasets.occurrence_lines(spark, table_path(data_dir, DUMP_TABLES["votes"]))
     folder, _ = datasets.sample_dump(spark, lines, _out(spark, "samples"), n, seed)
     return spark.read.text(folder)
