@@ -122,8 +122,8 @@ class Inputs:
         return self.table("cell_loads").select("load_id", "value")
 
     def serving_table(self) -> DataFrame:
-        root = f"{snapshots.work_root(self.spark)}/serving/{_key(self.data_dir)}"
-        version = serving_jobs.load_cell_batches(self.spark, root, self.cell_loads(), on_top=False)
+        """Every cell batch applied in load order, stored once per input set."""
+        version = serving_jobs.stored_serving_table(self.spark, self.path("cell_loads"))
         return self.spark.read.parquet(f"{version}/cells")
 
 

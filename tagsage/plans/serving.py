@@ -8,6 +8,7 @@ committed version next to it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from tagsage.sources.cells import bad_cell_lines, parse_cell_lines
 
 
 def write_serving_snapshot(spark: SparkSession, root: str, cells: DataFrame,
-                           base: str | None = None, quarantine: DataFrame | None = None) -> str:
+                           base: str | None = None, quarantine: DataFrame | None = None,
+                           note: str = "") -> str:
     """Apply ``cells`` on top of the snapshot at ``base`` (or an empty table) and
     commit the result as a new version under ``root``; returns its folder."""
     table = spark.read.parquet(f"{base}/cells") if base else None
@@ -29,7 +31,7 @@ def write_serving_snapshot(spark: SparkSession, root: str, cells: DataFrame,
     result.repartitionByRange("row_key").sortWithinPartitions(*serving.ADDRESS).write.parquet(f"{version}/cells")
     if quarantine is not None:
         quarantine.write.parquet(f"{version}/quarantine")
-    snapshots.commit(spark, version)
+    snapshots.commit(spark, version, note)
     return version
 
 
@@ -42,6 +44,20 @@ def load_cell_batches(spark: SparkSession, root: str, loads: DataFrame, on_top:
     return write_serving_snapshot(spark, root, parse_cell_lines(loads), base, bad_cell_lines(loads))
 
 
+def stored_serving_table(spark: SparkSession, loads_path: str) -> str:
+    """The committed serving snapshot of the cell batches at ``loads_path``
+    (a table of ``load_id, value``), loaded only when none matches the input's
+    current files; returns the snapshot folder."""
+    key = hashlib.sha1(f"{loads_path}\n{snapshots.code_version()}".encode()).hexdigest()[:16]
+    root = f"{snapshots.work_root(spark)}/serving/{key}"
+    fingerprint = snapshots.input_fingerprint(spark, [loads_path])
+    latest = snapshots.latest_version(spark, root)
+    if latest is not None and snapshots.read_note(spark, latest) == fingerprint:
+        return latest
+    loads = spark.read.parquet(loads_path).select("load_id", "value")
+    return write_serving_snapshot(spark, root, parse_cell_lines(loads), None, bad_cell_lines(loads), fingerprint)
+
+
 def build_cells(spark: SparkSession, build: IndexBuild, load_id) -> DataFrame:
     """The exported cells of an index build as one batch ``load_id``."""
     lines = (
