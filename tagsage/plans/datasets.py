@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from tagsage.sources import snapshots
 
 
-def repartition_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: int = 1000) -> tuple[str, int]:
+def repartition_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: int = 1000,
+                     count_lines: bool = True) -> tuple[str, int | None]:
     """Rewrite a dump as ``n`` plain-text parts in a new folder so later jobs
     can split it (a gzip file is one task); line order is lost.
 
-    Returns the folder and the number of lines written.
+    Returns the folder and, with ``count_lines``, the number of lines written,
+    counted from the parts in parallel.
     """
     folder = snapshots.new_version(out_root)
     lines.select("value").repartition(n).write.text(folder)
     snapshots.commit(spark, folder)
-    return folder, spark.read.text(folder).count()
+    return folder, (spark.read.text(folder).count() if count_lines else None)
 
 
 def occurrence_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -550,8 +550,10 @@ def publish_index_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dataset utilities.
 
 def repartition_dump(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """The post dump rewritten as plain-text parts in a new folder, read back."""
-    folder, _ = datasets.repartition_dump(spark, Inputs(spark, data_dir).lines("posts"), _out(spark, "parts"), n)
+    """The post dump rewritten as plain-text parts in a new folder, read back;
+    the returned rows are the line report."""
+    lines = Inputs(spark, data_dir).lines("posts")
+    folder, _ = datasets.repartition_dump(spark, lines, _out(spark, "parts"), n, count_lines=False)
     return spark.read.text(folder)
 
 
