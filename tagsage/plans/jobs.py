@@ -164,8 +164,11 @@ def quarantine_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fourteen user attributes of every well-formed user row, as decoded text."""
-    return parsing.user_rows(Inputs(spark, data_dir).lines("users"))
+    """The fourteen user attributes of every well-formed user row, as decoded
+    text. Malformed lines are in the quarantine of the stored typed tables."""
+    i = Inputs(spark, data_dir)
+    i.tables()
+    return parsing.user_rows(i.lines("users"))
 
 
 def parse_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,8 +511,11 @@ def lookup_profiles_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # The serving table.
 
 def parse_cell_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address and value of every good JSON cell line of the cell batches."""
-    return parse_cell_lines(Inputs(spark, data_dir).cell_loads())
+    """The address and value of every good JSON cell line of the cell batches.
+    Bad lines are in the quarantine of the stored serving snapshot."""
+    i = Inputs(spark, data_dir)
+    serving_jobs.stored_serving_table(spark, i.path("cell_loads"))
+    return parse_cell_lines(i.cell_loads())
 
 
 def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
