@@ -36,6 +36,7 @@ def _job_functions() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tagsage", description="Expert search over Q&A dumps with Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the runnable jobs")

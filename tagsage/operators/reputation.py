@@ -28,6 +28,8 @@ ACCEPT_VOTES = ("as_downvote", "as_bonus")
 
 @dataclass(frozen=True)
 class Weights:
+    """Points per up-vote (questions, answers), per down-vote and per acceptance."""
+
     question_up: int = 5
     answer_up: int = 10
     down: int = 2
@@ -67,6 +69,7 @@ def tally_votes(indicators: DataFrame) -> DataFrame:
 
 
 def tallies_from_votes(votes: DataFrame, accept_votes: str = "as_downvote") -> DataFrame:
+    """Parsed votes to per-post tallies: filter, indicators, sums."""
     return tally_votes(vote_indicators(filter_scoring_votes(votes), accept_votes))
 
 

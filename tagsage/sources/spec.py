@@ -31,6 +31,8 @@ def load_schema_spec(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SpecField:
+    """One spec line: attribute name, type code and default when absent."""
+
     name: str
     type_code: str
     default_value: str

@@ -32,6 +32,8 @@ BATCH = "_batch"
 
 
 class ChangeLog:
+    """Changed rows per batch under ``root``, keyed by ``keys``; see the module notes."""
+
     def __init__(self, root: str, keys: list[str], schema: T.StructType | str, compact_every: int = 20):
         self.root = root
         self.keys = keys

@@ -27,11 +27,13 @@ def _root(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def stream_vote_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-post vote tallies kept current while vote-dump lines stream in."""
     i = Inputs(spark, data_dir)
     return incremental.stream_vote_tallies(spark, i.path("vote_dump"), _root(spark, "vote_tallies", data_dir))
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed profiles upserted by user id while user-dump lines stream in."""
     i = Inputs(spark, data_dir)
     return incremental.stream_user_profiles(
         spark, i.path("user_dump"), i.fields(), _root(spark, "user_profiles", data_dir)
@@ -39,11 +41,13 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cell_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table kept current while cell batches stream in."""
     i = Inputs(spark, data_dir)
     return incremental.stream_cell_loads(spark, i.path("cell_loads"), _root(spark, "cell_loads", data_dir))
 
 
 def stream_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranks kept current while votes stream in against the stored posts."""
     i = Inputs(spark, data_dir)
     return incremental.stream_index_refresh(
         spark, i.posts(), i.path("vote_dump"), _root(spark, "index_refresh", data_dir)
@@ -51,6 +55,7 @@ def stream_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_index_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranks built incrementally while post and vote lines both stream in."""
     i = Inputs(spark, data_dir)
     return incremental.stream_index_from_dumps(
         spark, i.path("post_dump"), i.path("vote_dump"), _root(spark, "index_from_dumps", data_dir)
@@ -58,6 +63,7 @@ def stream_index_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search requests answered as they stream in, against the stored index."""
     i = Inputs(spark, data_dir)
     build = i.index()
     return incremental.stream_search_requests(
