@@ -115,6 +115,23 @@ def search_one(spark, tags: list[str], ranks: DataFrame, profiles: DataFrame,
     return search(single_request(spark, tags, query_id), narrowed, profiles, k, top_n)
 
 
+# Most distinct tags a request table may name for the ranks scan to be pruned
+# by a literal list; beyond it the whole ranking is joined.
+MAX_PRUNING_TAGS = 10_000
+
+
+def ranks_for_requests(requests: DataFrame, ranks: DataFrame, max_tags: int = MAX_PRUNING_TAGS) -> DataFrame:
+    """The ranks narrowed to the tags the requests name, when they name at
+    most ``max_tags`` distinct tags; with ranks stored sorted by tag, Parquet
+    then reads only those tags' row groups. The tag list is counted before it
+    is collected."""
+    named = requests.select(F.explode("tags").alias("tag")).where(F.col("tag").isNotNull()).distinct()
+    tags = [r["tag"] for r in named.limit(max_tags + 1).collect()]
+    if len(tags) > max_tags:
+        return ranks
+    return ranks.where(F.col("tag").isin(sorted(tags))) if tags else ranks.where(F.lit(False))
+
+
 def search_response_json(results: DataFrame, requests: DataFrame, fields: list[SpecField]) -> DataFrame:
     """``query_id, json``: ``{"users": [...]}`` per request, profiles under their
     spec names plus ``match_score``, best first; ``[]`` when nothing was found."""

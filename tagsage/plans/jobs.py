@@ -455,7 +455,8 @@ def search_experts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     build = i.index()
     requests = i.requests()
-    results = search.search(requests, build.read_ranks(spark), build.read_profiles(spark), K, TOP_N)
+    ranks = search.ranks_for_requests(requests, build.read_ranks(spark))
+    results = search.search(requests, ranks, build.read_profiles(spark), K, TOP_N)
     folder = snapshots.new_version(_out(spark, "search_results"))
     results.repartition("query_id").sortWithinPartitions("query_id", "position").write.parquet(f"{folder}/results")
     stored = spark.read.parquet(f"{folder}/results")

@@ -260,8 +260,12 @@ def stream_search_requests(spark: SparkSession, requests_path: str, ranks: DataF
     results = BatchFiles(folders.log("results"), probe.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        found = search.search(batch.select("query_id", "tags"), ranks, profile_table, k, top_n)
-        results.write(spark, found, batch_id)
+        requests = batch.select("query_id", "tags").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            narrowed = search.ranks_for_requests(requests, ranks)
+            results.write(spark, search.search(requests, narrowed, profile_table, k, top_n), batch_id)
+        finally:
+            requests.unpersist()
 
     schema = "query_id bigint, tags array<string>, requested_at timestamp"
     run(stream_source(spark, requests_path, schema, files_per_batch=files_per_batch), handle, folders.checkpoint)

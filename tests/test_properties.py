@@ -106,3 +106,17 @@ def test_single_search_prunes_ranks_by_tag(spark, data_root):
     build = jobs.Inputs(spark, f"{data_root}/sf0.001").index()
     plan = _plan(search.search_one(spark, ["pax", "kazel"], build.read_ranks(spark), build.read_profiles(spark)))
     assert "In(tag, [kazel,pax])" in plan
+
+
+def test_ranks_for_requests_prunes_or_falls_back(spark):
+    from tagsage.operators import search
+
+    ranks = spark.createDataFrame(
+        [("a", 1, 5, 1, 1, 100.0), ("b", 2, 5, 1, 1, 100.0), ("c", 3, 5, 1, 1, 100.0)],
+        "tag string, user_id bigint, score bigint, rank bigint, user_count bigint, percentile double",
+    )
+    requests = spark.createDataFrame([(1, ["a", None]), (2, ["b", "a"]), (3, None)], "query_id bigint, tags array<string>")
+    assert sorted(r["tag"] for r in search.ranks_for_requests(requests, ranks).collect()) == ["a", "b"]
+    assert search.ranks_for_requests(requests, ranks, max_tags=1).count() == 3
+    empty = spark.createDataFrame([(1, [])], "query_id bigint, tags array<string>")
+    assert search.ranks_for_requests(empty, ranks).count() == 0
