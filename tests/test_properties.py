@@ -120,3 +120,37 @@ def test_ranks_for_requests_prunes_or_falls_back(spark):
     assert search.ranks_for_requests(requests, ranks, max_tags=1).count() == 3
     empty = spark.createDataFrame([(1, [])], "query_id bigint, tags array<string>")
     assert search.ranks_for_requests(empty, ranks).count() == 0
+
+
+def test_user_tag_index_inverts_the_ranking(spark, data_root):
+    folder = f"{data_root}/odd"
+    ranks = {(r["tag"], r["user_id"]): r["percentile"] for r in jobs.tag_percentiles(spark, folder).collect()}
+    inverted = {}
+    for r in jobs.user_tag_index(spark, folder).collect():
+        pairs = [(t["percentile"], t["tag"]) for t in r["tags"]]
+        assert pairs == sorted(pairs, reverse=True)
+        for pct, tag in pairs:
+            inverted[(tag, r["user_id"])] = pct
+    assert inverted == ranks
+
+
+def test_applying_cell_batches_twice_changes_nothing(spark, data_root):
+    from tagsage.operators import serving
+    from tagsage.sources.cells import parse_cell_lines
+
+    loads = spark.read.parquet(f"{data_root}/odd/cell_loads.parquet").select("load_id", "value")
+    cells = parse_cell_lines(loads)
+    once = serving.upsert_cells(cells)
+    twice = serving.upsert_cells(cells, once)
+    shuffled = serving.upsert_cells(cells.repartition(7), None)
+    rows = sorted(tuple(r) for r in once.collect())
+    assert rows == sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in shuffled.collect())
+
+
+def test_ranks_do_not_depend_on_partitioning(spark, data_root):
+    scores = jobs.tag_user_scores(spark, f"{data_root}/odd")
+    results = [
+        sorted(tuple(r) for r in ranking.tag_percentiles(scores.repartition(p), partitions=p).collect())
+        for p in (1, 3, 11)
+    ]
+    assert results[0] == results[1] == results[2]
