@@ -46,3 +46,17 @@ def test_upsert_job_reads_the_stored_snapshot(spark, data_root):
     a = sorted(tuple(r) for r in jobs.upsert_cells(spark, folder).collect())
     b = sorted(tuple(r) for r in jobs.upsert_cells(spark, folder).collect())
     assert a == b and a
+
+
+def test_loading_batches_in_two_steps_equals_loading_all(spark, data_root, scratch):
+    from tagsage.plans.serving import load_cell_batches
+
+    loads = spark.read.parquet(os.path.join(data_root, "odd", "cell_loads.parquet")).select("load_id", "value")
+    root = os.path.join(scratch, "serving")
+    load_cell_batches(spark, root, loads.where("load_id <= 4"))
+    second = load_cell_batches(spark, root, loads.where("load_id > 4"))
+    stepwise = sorted(tuple(r) for r in spark.read.parquet(f"{second}/cells").collect())
+    at_once = load_cell_batches(spark, os.path.join(scratch, "all"), loads)
+    assert stepwise == sorted(tuple(r) for r in spark.read.parquet(f"{at_once}/cells").collect())
+    # The first snapshot is untouched: each load writes a new version.
+    assert len(snapshots.list_dirs(spark, root)) == 2
