@@ -64,12 +64,17 @@ def is_row_line(line: Column, match: str = "prefix") -> Column:
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the input has fewer partitions than the
-    cluster runs in parallel (a gzip file is read by one task), so the XML
-    parse that follows uses every core. Large splittable inputs already have
-    enough partitions and are left as they are, with no shuffle."""
+    """Spread lines over all cores before the XML parse when the input has at
+    most a quarter as many partitions as the cluster runs tasks at once.
+
+    Splittable text and Parquet are cut into splits of at most
+    ``spark.sql.files.maxPartitionBytes``, so a large input has far more
+    partitions than cores and is never shuffled here. Inputs that are read
+    one task per file (gzip) or are tiny fall under the bound; for them a
+    round-robin shuffle is what lets every core take part in the parse.
+    """
     parallelism = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < parallelism:
+    if lines.rdd.getNumPartitions() * 4 <= parallelism:
         return lines.repartition(parallelism)
     return lines
 

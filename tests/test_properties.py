@@ -154,3 +154,17 @@ def test_ranks_do_not_depend_on_partitioning(spark, data_root):
         for p in (1, 3, 11)
     ]
     assert results[0] == results[1] == results[2]
+
+
+def test_spread_only_where_it_pays(spark, data_root):
+    from tagsage.sources.xmlrows import spread
+
+    parallelism = spark.sparkContext.defaultParallelism
+    small = spark.read.parquet(f"{data_root}/sf0.001/post_dump.parquet").select("value").coalesce(1)
+    assert spread(small).rdd.getNumPartitions() == parallelism
+    wide = small.repartition(parallelism)
+    assert spread(wide).rdd.getNumPartitions() == parallelism
+    # A little under-split input is not shuffled.
+    half = small.repartition(max(1, parallelism // 2))
+    if parallelism // 2 * 4 > parallelism:
+        assert spread(half).rdd.getNumPartitions() == parallelism // 2
