@@ -168,3 +168,12 @@ def test_spread_only_where_it_pays(spark, data_root):
     half = small.repartition(max(1, parallelism // 2))
     if parallelism // 2 * 4 > parallelism:
         assert spread(half).rdd.getNumPartitions() == parallelism // 2
+
+
+def test_ranking_without_broadcast_gives_the_same_ranks(spark, data_root, monkeypatch):
+    scores = jobs.tag_user_scores(spark, f"{data_root}/odd")
+    broadcast = sorted(tuple(r) for r in ranking.tag_percentiles(scores).collect())
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_OFFSETS", 0)
+    shuffled = ranking.tag_percentiles(scores)
+    assert "BroadcastExchange" not in _plan(shuffled)
+    assert sorted(tuple(r) for r in shuffled.collect()) == broadcast
