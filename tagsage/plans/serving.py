@@ -11,13 +11,14 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsage.operators import serving
 from tagsage.plans.index import IndexBuild
 from tagsage.sources import snapshots
-from tagsage.sources.cells import bad_cell_lines, parse_cell_lines
+from tagsage.sources.cells import classify_cell_lines, parse_cell_lines
 
 
 def write_serving_snapshot(spark: SparkSession, root: str, cells: DataFrame,
@@ -35,13 +36,28 @@ def write_serving_snapshot(spark: SparkSession, root: str, cells: DataFrame,
     return version
 
 
+def _load(spark: SparkSession, root: str, loads: DataFrame, extra: DataFrame | None = None,
+          base: str | None = None, note: str = "") -> str:
+    """Classify ``load_id, value`` lines once (the parse feeds both the cells
+    and the quarantine, so it is persisted) and write a snapshot; ``extra``
+    holds cells that need no parsing check."""
+    classified = classify_cell_lines(loads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = classified.where(F.col("reason").isNull()).drop("reason")
+        bad = classified.where(F.col("reason").isNotNull()).select("load_id", "value", "reason")
+        cells = good if extra is None else good.unionByName(extra)
+        return write_serving_snapshot(spark, root, cells, base, bad, note)
+    finally:
+        classified.unpersist()
+
+
 def load_cell_batches(spark: SparkSession, root: str, loads: DataFrame, on_top: bool = True) -> str:
     """Parse ``load_id, value`` cell lines and apply them, by ascending load,
     on top of the newest committed snapshot under ``root`` (if ``on_top``).
     Bad lines go to the snapshot's quarantine. Loading the same batches again
     gives the same table."""
     base = snapshots.latest_version(spark, root) if on_top else None
-    return write_serving_snapshot(spark, root, parse_cell_lines(loads), base, bad_cell_lines(loads))
+    return _load(spark, root, loads, base=base)
 
 
 def stored_serving_table(spark: SparkSession, loads_path: str) -> str:
@@ -55,7 +71,7 @@ def stored_serving_table(spark: SparkSession, loads_path: str) -> str:
     if latest is not None and snapshots.read_note(spark, latest) == fingerprint:
         return latest
     loads = spark.read.parquet(loads_path).select("load_id", "value")
-    return write_serving_snapshot(spark, root, parse_cell_lines(loads), None, bad_cell_lines(loads), fingerprint)
+    return _load(spark, root, loads, note=fingerprint)
 
 
 def build_cells(spark: SparkSession, build: IndexBuild, load_id) -> DataFrame:
@@ -76,8 +92,7 @@ def publish_index(spark: SparkSession, root: str, build: IndexBuild, earlier_loa
     """
     top = earlier_loads.agg(F.max("load_id").alias("m"))
     next_id = top.select(F.coalesce(F.col("m"), F.lit(0)) + 1).first()[0]
-    cells = parse_cell_lines(earlier_loads).unionByName(build_cells(spark, build, next_id))
-    return write_serving_snapshot(spark, root, cells, None, bad_cell_lines(earlier_loads))
+    return _load(spark, root, earlier_loads, extra=build_cells(spark, build, next_id))
 
 
 _TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
