@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A cut may fall inside a character; what is left of such a character goes too.
     """
     cut = passages.remove_repeats(docs).filter(F.size("spans") > 0).select(
-        F.col("doc_id").alias("of"), F.regexp_replace(F.decode(F.col("kept"), F.lit("UTF-8")), "�", "").alias("rest")
+        F.col("doc_id").alias("of"), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("rest")
     ).dropDuplicates(["of"])
     joined = docs.join(cut, F.col("doc_id") == F.col("of"), "left")
     text = F.when(F.col("of").isNull(), F.col("text")).otherwise(F.col("rest"))

@@ -121,28 +121,30 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     """
     nodes = quotas.agg(
         F.transform(F.array_sort(F.collect_list(F.struct("number", "blocks"))), lambda x: x["blocks"]).alias("blocks")
-    ).withColumn("shard", F.lit(0).cast("long"))
-    for level in range(levels):
-        total = F.aggregate("blocks", F.lit(0).cast("long"), lambda a, x: a + x)
-
-        def draw(state: Column, item: Column) -> Column:
-            chance = uniform(F.lit(seed), state["level"], state["shard"], item["i"])
-            taken = hypergeometric(state["total"], item["n"], state["drawn"], chance)
-            return F.transform(F.array(taken), lambda t: F.struct(
-                (state["total"] - item["n"]).alias("total"), (state["drawn"] - t).alias("drawn"),
-                state["shard"].alias("shard"), state["level"].alias("level"), F.concat(state["left"], F.array(t)).alias("left"),
-            ))[0]
-
-        start = F.struct(
-            total.alias("total"), F.floor(total / 2).cast("long").alias("drawn"), F.col("shard"),
-            F.lit(level).alias("level"), F.array().cast("array<long>").alias("left"),
-        )
-        items = F.transform("blocks", lambda n, i: F.struct(n.alias("n"), i.alias("i")))
-        halves = nodes.select("shard", "blocks", F.aggregate(items, start, draw)["left"].alias("left"))
-        nodes = halves.select(F.explode(F.array(
-            F.struct((F.col("shard") * 2).alias("shard"), F.col("left").alias("blocks")),
-            F.struct((F.col("shard") * 2 + 1).alias("shard"), F.zip_with("blocks", "left", lambda a, b: a - b).alias("blocks")),
-        )).alias("node")).select("node.*")
+    ).select("blocks", F.lit(0).cast("long").alias("shard"), F.lit(0).alias("level"))
+
+    def draw(state: Column, item: Column) -> Column:
+        chance = uniform(F.lit(seed), state["level"], state["shard"], item["i"])
+        taken = hypergeometric(state["total"], item["n"], state["drawn"], chance)
+        return F.transform(F.array(taken), lambda t: F.struct(
+            (state["total"] - item["n"]).alias("total"), (state["drawn"] - t).alias("drawn"),
+            state["shard"].alias("shard"), state["level"].alias("level"), F.concat(state["left"], F.array(t)).alias("left"),
+        ))[0]
+
+    total = F.aggregate("blocks", F.lit(0).cast("long"), lambda a, x: a + x)
+    start = F.struct(
+        total.alias("total"), F.floor(total / 2).cast("long").alias("drawn"), F.col("shard"), F.col("level"),
+        F.array().cast("array<long>").alias("left"),
+    )
+    items = F.transform("blocks", lambda n, i: F.struct(n.alias("n"), i.alias("i")))
+    left = F.aggregate(items, start, draw)["left"].alias("left")
+    halves = F.explode(F.array(
+        F.struct((F.col("shard") * 2).alias("shard"), F.col("left").alias("blocks")),
+        F.struct((F.col("shard") * 2 + 1).alias("shard"), F.zip_with("blocks", "left", lambda a, b: a - b).alias("blocks")),
+    )).alias("half")
+    for _ in range(levels):
+        nodes = nodes.select("shard", "blocks", "level", left).select((F.col("level") + 1).alias("level"), halves)
+        nodes = nodes.select("level", "half.*").checkpoint()
     split = nodes.select("shard", F.posexplode("blocks").alias("number", "blocks"))
     in_order = F.transform(F.array_sort(F.collect_list(F.struct("shard", "blocks"))), lambda x: x["blocks"])
     return split.groupBy("number").agg(in_order.alias("blocks")).select("number", F.transform(
