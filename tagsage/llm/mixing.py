@@ -236,7 +236,9 @@ def mixed_documents(mixed: DataFrame, columns: list[str], text_column: str = "te
     """The mix itself: one row per time a document is taken, with its text cut to
     the words taken, ordered at random within each shard. ``columns`` are kept."""
     drawn = mixed.select("*", F.explode("draws").alias("draw"))
-    start = F.concat(F.lit(r"^[\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]*){"), F.col("draw.words"), F.lit("}"))
-    text = F.when(F.col("draw.words") < F.col("size"), F.regexp_substr(F.col(text_column), start)).otherwise(F.col(text_column))
+    # every word with the white space behind it
+    words = F.split(F.regexp_replace(text_column, r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    first = F.array_join(F.slice(words, F.lit(1), F.col("draw.words").cast("int")), "")
+    text = F.when(F.col("draw.words") < F.col("size"), first).otherwise(F.col(text_column))
     kept = [text.alias(c) if c == text_column else F.col(f"`{c}`") for c in columns]
     return drawn.repartition(F.col("draw.shard"), F.floor(F.col("draw.place") * 1000)).sortWithinPartitions("draw.shard", "draw.place").select(*kept)
