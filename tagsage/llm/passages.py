@@ -123,7 +123,7 @@ def compare_strings(docs: DataFrame, blocks: DataFrame, length: int) -> DataFram
 
     strings = docs.join(wanted, F.col("id") == F.col("of")).select("id", "text", "start", "starts").mapInArrow(
         hashed, "string long, id long, start long"
-    ).checkpoint()
+    )
     often = strings.groupBy("string").count().filter("count > 1").select(F.col("string").alias("of"))
     return strings.join(often, F.col("string") == F.col("of")).select("id", "start", F.lit(1).cast("long").alias("starts"))
 
@@ -141,8 +141,9 @@ def remove_repeats(
     count as two texts. A row with a null id stays whole and is not compared.
     Ids are integers.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    runs = repeated_starts(rows.filter("id is not null"), length, spread)
+    everything = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    rows = everything.filter("id is not null")
+    runs = repeated_starts(rows, length, spread)
     found = runs.groupBy("id").agg(F.collect_list("start").alias("start"), F.collect_list("starts").alias("starts")).withColumnRenamed("id", "of")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +162,11 @@ def remove_repeats(
                     names=["doc_id", "n_bytes", "spans", "kept"],
                 )
 
-    return rows.join(found, F.col("id") == F.col("of"), "left").select("id", "text", "start", "starts").mapInArrow(
+    # the texts are dealt out by id once, for this join and for the comparison of strings
+    joined = rows.join(found, F.col("id") == F.col("of"), "left").select("id", "text", "start", "starts")
+    nothing = F.lit(None).cast("array<long>")
+    unnamed = everything.filter("id is null").select("id", "text", nothing.alias("start"), nothing.alias("starts"))
+    return joined.union(unnamed).mapInArrow(
         remove, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     )
 
