@@ -13,7 +13,8 @@ equal strings pick the same place and meet.
    its strings share, its ``context`` everything that they cover.
 2. Blocks of equal context hold equal strings: all of them are repeated. A core
    that occurs in one context only rules its strings out.
-3. What is left, blocks around the ends of passages, is compared string by string.
+3. What is left, blocks around the ends of passages, is cut into smaller blocks
+   and named again, down to single strings.
 
 Hashes of 64 bits stand for strings in the sort.
 """
@@ -21,12 +22,14 @@ Hashes of 64 bits stand for strings in the sort.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagsage.llm.storage import store
 from tagsage.llm.textbatch import PAD, Texts, hash_spans, mix, pieces
 
 GRAM = 16
@@ -53,83 +56,90 @@ def pick_grams(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, (lowest[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def cut_blocks(texts: Texts, length: int, spread: int) -> tuple[np.ndarray, ...]:
+def cut_blocks(texts: Texts, starts: np.ndarray, gram: np.ndarray, length: int, spread: int) -> tuple[np.ndarray, ...]:
     """Blocks of neighbouring starts whose gram is the same and whose distance to
     it falls in one band of ``spread`` bytes: text, first start, starts, core, context."""
-    starts, gram = pick_grams(texts, length)
     if not len(starts):
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     band = (gram - starts) // spread
-    first = np.flatnonzero(np.concatenate([[True], (gram[1:] != gram[:-1]) | (band[1:] != band[:-1])]))
+    new = (gram[1:] != gram[:-1]) | (band[1:] != band[:-1]) | (starts[1:] != starts[:-1] + 1)
+    first = np.flatnonzero(np.concatenate([[True], new]))
     last = starts[np.append(first[1:], len(starts)) - 1]
     start, gram, band = starts[first], gram[first], band[first]
     nearest = gram - band * spread
     core = hash_spans(texts.data, nearest, nearest - spread + 1 + length)
-    context = hash_spans(texts.data, start, last + length)
+    context = hash_spans(texts.data, start, last + length) if spread > 1 else core
     text = np.searchsorted(texts.bounds, start, "right") - 1
     return text, start - texts.bounds[text], last - start + 1, core.view(np.int64), context.view(np.int64)
 
 
-def repeated_starts(docs: DataFrame, length: int, spread: int) -> DataFrame:
-    """Runs of starts of repeated strings: (``id``, ``start``, ``starts``)."""
+def within_runs(texts: Texts, heads: pa.Array, counts: pa.Array) -> np.ndarray:
+    """Which bytes of the texts are starts in the given runs, one list of runs per text."""
+    text = np.repeat(np.arange(len(texts)), heads.value_lengths().to_numpy())
+    head = texts.bounds[text] + heads.flatten().to_numpy()
+    change = np.zeros(len(texts.data) + 1, np.int64)
+    np.add.at(change, head, 1)
+    np.add.at(change, head + counts.flatten().to_numpy(), -1)
+    return np.cumsum(change) > 0
+
+
+def sample_blocks(docs: DataFrame, length: int, spread: int, runs: DataFrame | None) -> DataFrame:
+    """The blocks of all strings, or only of those that start in ``runs``."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in pieces(batch.column(1)):
-                text, start, starts, core, context = cut_blocks(texts, length, spread)
+                starts, gram = pick_grams(texts, length)
+                if batch.num_columns > 2:
+                    inside = within_runs(texts, *(batch.column(i).slice(texts.first, len(texts)) for i in (2, 3)))[starts]
+                    starts, gram = starts[inside], gram[inside]
+                text, start, count, core, context = cut_blocks(texts, starts, gram, length, spread)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(core), pa.array(context), batch.column(0).take(pa.array(text + texts.first)), pa.array(start), pa.array(starts)],
+                    [pa.array(core), pa.array(context), batch.column(0).take(pa.array(text + texts.first)), pa.array(start), pa.array(count)],
                     names=["core", "context", "id", "start", "starts"],
                 )
 
-    blocks = docs.mapInArrow(sample, "core long, context long, id long, start long, starts long")
-    often = blocks.groupBy("core").count().filter("count > 1").select(F.col("core").alias("of"))
-    met = blocks.join(often, F.col("core") == F.col("of")).drop("of").checkpoint()
-    named = met.groupBy("core", "context").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("first"))
-    variants = named.groupBy("core").agg(F.count("*").alias("variants")).withColumnRenamed("core", "of")
-    named = named.join(variants, F.col("core") == F.col("of")).filter("copies > 1 or variants > 1")
-    named = named.select(F.col("core").alias("c"), F.col("context").alias("x"), "copies", "variants", "first")
-    # of equal contexts, one is enough to compare with others
-    is_first = (F.col("first.id") == F.col("id")) & (F.col("first.start") == F.col("start"))
-    judged = met.join(named, (F.col("core") == F.col("c")) & (F.col("context") == F.col("x"))).select(
-        "id", "start", "starts", (F.col("copies") > 1).alias("repeated"), ((F.col("variants") > 1) & is_first).alias("open")
-    ).checkpoint()
-    return judged.filter("repeated").select("id", "start", "starts").union(compare_strings(docs, judged.filter("open"), length))
-
-
-def compare_strings(docs: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
-    """The starts in ``blocks`` whose strings occur in them twice or more."""
-    wanted = blocks.groupBy("id").agg(F.collect_list("start").alias("start"), F.collect_list("starts").alias("starts")).withColumnRenamed("id", "of")
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in pieces(batch.column(1)):
-                rows = slice(texts.first, texts.first + len(texts))
-                heads, counts = (batch.column(i)[rows] for i in (2, 3))
-                text = np.repeat(np.arange(len(texts)), heads.value_lengths().to_numpy())
-                head, count = heads.flatten().to_numpy(), counts.flatten().to_numpy()
-                inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                text, start = np.repeat(text, count), np.repeat(head, count) + inside
-                at = texts.bounds[text] + start
-                for cut in range(0, len(at), 100_000):
-                    part = slice(cut, cut + 100_000)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(hash_spans(texts.data, at[part], at[part] + length).view(np.int64)),
-                            batch.column(0).take(pa.array(text[part] + texts.first)), pa.array(start[part]),
-                        ],
-                        names=["string", "id", "start"],
-                    )
-
-    strings = docs.join(wanted, F.col("id") == F.col("of")).select("id", "text", "start", "starts").mapInArrow(
-        hashed, "string long, id long, start long"
-    )
-    often = strings.groupBy("string").count().filter("count > 1").select(F.col("string").alias("of"))
-    return strings.join(often, F.col("string") == F.col("of")).select("id", "start", F.lit(1).cast("long").alias("starts"))
+    if runs is not None:
+        docs = docs.join(runs_by_text(runs), F.col("id") == F.col("of")).select("id", "text", "start", "starts")
+    return docs.mapInArrow(sample, "core long, context long, id long, start long, starts long")
+
+
+def runs_by_text(runs: DataFrame) -> DataFrame:
+    pairs = F.collect_list(F.struct("start", "starts"))
+    return runs.groupBy(F.col("id").alias("of")).agg(pairs.alias("runs")).select("of", "runs.start", "runs.starts")
+
+
+def repeated_starts(docs: DataFrame, length: int, spreads: tuple[int, ...]) -> DataFrame:
+    """Runs of starts of repeated strings: (``id``, ``start``, ``starts``).
+
+    Each of ``spreads`` looks at what the one before it left open; the last is 1,
+    where core and context are the string itself.
+    """
+    found, runs = [], None
+    for spread in spreads:
+        blocks = sample_blocks(docs, length, spread, runs)
+        often = blocks.groupBy("core").count().filter("count > 1").select(F.col("core").alias("of"))
+        met = blocks.join(often, F.col("core") == F.col("of")).drop("of")
+        if spread == 1:
+            found.append(met.select("id", "start", "starts"))
+            break
+        met = store(met)
+        named = met.groupBy("core", "context").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("first"))
+        variants = named.groupBy("core").agg(F.count("*").alias("variants")).withColumnRenamed("core", "of")
+        named = named.join(variants, F.col("core") == F.col("of")).filter("copies > 1 or variants > 1")
+        named = named.select(F.col("core").alias("c"), F.col("context").alias("x"), "copies", "variants", "first")
+        # of equal contexts, one is enough to compare with others
+        is_first = (F.col("first.id") == F.col("id")) & (F.col("first.start") == F.col("start"))
+        judged = store(met.join(named, (F.col("core") == F.col("c")) & (F.col("context") == F.col("x"))).select(
+            "id", "start", "starts", (F.col("copies") > 1).alias("repeated"), ((F.col("variants") > 1) & is_first).alias("open")
+        ))
+        found.append(judged.filter("repeated").select("id", "start", "starts"))
+        runs = judged.filter("open")
+    return reduce(DataFrame.union, found)
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 200, spread: int = 62, id_column: str = "doc_id", text_column: str = "text",
+    docs: DataFrame, length: int = 200, spreads: tuple[int, ...] = (62, 8, 1), id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, the removed ``spans``
     (``start`` and ``end`` in bytes, apart from each other) and ``kept``, the
@@ -143,8 +153,8 @@ def remove_repeats(
     """
     everything = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = everything.filter("id is not null")
-    runs = repeated_starts(rows, length, spread)
-    found = runs.groupBy("id").agg(F.collect_list("start").alias("start"), F.collect_list("starts").alias("starts")).withColumnRenamed("id", "of")
+    runs = repeated_starts(rows, length, spreads)
+    found = runs_by_text(runs)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
