@@ -92,7 +92,7 @@ def token_ids(ids: Column) -> Column:
     """The packed binary ids as an array of integers."""
     digits = F.hex(ids)
     return F.transform(
-        F.sequence(F.lit(0), F.octet_length(ids) / 4 - 1),
+        F.sequence(F.lit(0), (F.octet_length(ids) / 4 - 1).cast("int")),
         lambda i: F.conv(
             F.concat(*(F.substring(digits, (i * 8 + 7 - 2 * b).cast("int"), F.lit(2)) for b in range(4))), 16, 10
         ).cast("long"),
