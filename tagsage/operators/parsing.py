@@ -8,12 +8,14 @@ the XML parser and never trimmed; an absent attribute is null and an empty one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsage.functions.columns import snake_case
 from tagsage.sources.xmlrows import (
     ATTRIBUTE_NAME,
+    ATTRIBUTE_VALUE,
+    XML_OPTIONS,
     malformed,
     parse_row_lines,
     row_lines,
@@ -28,10 +30,6 @@ USER_ATTRIBUTES = [
 POST_ATTRIBUTES = ["Id", "PostTypeId", "ParentId", "OwnerUserId", "Tags", "CreationDate"]
 VOTE_ATTRIBUTES = ["Id", "PostId", "VoteTypeId", "UserId", "BountyAmount", "CreationDate"]
 
-# Upper bound on distinct attribute names of one dump, which are collected to
-# build a parse schema; real dumps have a few dozen.
-MAX_ATTRIBUTE_NAMES = 10_000
-
 
 def parsed_rows(lines: DataFrame, fields: list[str], match: str = "prefix") -> DataFrame:
     """Row lines of a dump with ``attrs`` and ``reason``, parsed once."""
@@ -89,37 +87,21 @@ def votes_from_parsed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def attribute_names(lines: DataFrame, match: str = "prefix") -> list[str]:
-    """Distinct attribute names written on the row lines of a dump.
-
-    The set is small (a dump's schema), so it is collected; it is computed by
-    a distributed distinct over the names of every line.
-    """
-    names = (
-        row_lines(lines, match)
-        .select(F.explode(F.regexp_extract_all("line", F.lit(ATTRIBUTE_NAME), 1)).alias("name"))
-        .distinct()
-        .limit(MAX_ATTRIBUTE_NAMES + 1)
-        .collect()
-    )
-    if len(names) > MAX_ATTRIBUTE_NAMES:
-        raise ValueError(f"more than {MAX_ATTRIBUTE_NAMES} distinct attribute names")
-    return sorted(r["name"] for r in names)
-
-
 def post_attribute_maps(lines: DataFrame) -> DataFrame:
     """``post_id, attributes``: every attribute of a well-formed post row as a
-    name-to-text map, with no declared schema. Values stay text (``'007'``)."""
-    names = attribute_names(lines)
-    if "Id" not in names:
-        names.append("Id")
-    p = well_formed(parsed_rows(lines, names))
-    pairs = F.map_from_arrays(
-        F.array(*[F.lit(n) for n in names]), F.array(*[F.col(f"attrs.`{n}`") for n in names])
-    )
+    name-to-text map, with no declared schema. Names that differ in case are
+    different; values are decoded and stay text (``'007'``)."""
+    p = well_formed(parsed_rows(lines, ["Id"]))
+
+    def decoded(quoted: Column) -> Column:
+        element = F.concat(F.lit("<row v="), quoted, F.lit("/>"))
+        return F.from_xml(element, "v string", XML_OPTIONS)["v"]
+
+    names = F.regexp_extract_all("line", F.lit(ATTRIBUTE_NAME), 1)
+    quoted = F.regexp_extract_all("line", F.lit(ATTRIBUTE_VALUE), 1)
     return p.select(
         F.col("attrs.Id").cast("bigint").alias("post_id"),
-        F.map_filter(pairs, lambda k, v: v.isNotNull()).alias("attributes"),
+        F.map_from_arrays(names, F.transform(quoted, decoded)).alias("attributes"),
     )
 
 

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagsage.sources import snapshots
 
 
-def repartition_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: int = 1000,
-                     count_lines: bool = True) -> tuple[str, int | None]:
+def repartition_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: int = 1000) -> tuple[str, int]:
     """Rewrite a dump as ``n`` plain-text parts in a new folder so later jobs
     can split it (a gzip file is one task); line order is lost.
 
-    Returns the folder and, with ``count_lines``, the number of lines written,
-    counted from the parts in parallel.
+    Returns the folder and the number of lines, counted while they are written;
+    the folder's commit marker holds it too.
     """
     folder = snapshots.new_version(out_root)
-    lines.select("value").repartition(n).write.text(folder)
-    snapshots.commit(spark, folder)
-    return folder, (spark.read.text(folder).count() if count_lines else None)
+    counted = Observation()
+    observed = lines.select("value").observe(counted, F.count(F.lit(1)).alias("lines"))
+    observed.repartition(n).write.text(folder, lineSep="\n")
+    count = counted.get["lines"]
+    snapshots.commit(spark, folder, f"{count} lines")
+    return folder, count
 
 
 def occurrence_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """``value`` and ``occurrence``: the file name and row number of each line.
+    """``value`` and ``occurrence``: the file path and row number of each line.
 
     Parquet scans number rows within each file, so an occurrence names a line
     copy independently of how the input is split into tasks. Text scans have
@@ -31,7 +33,7 @@ def occurrence_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     """
     if fmt == "parquet":
         return spark.read.parquet(path).select(
-            "value", F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias("occurrence")
+            "value", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("occurrence")
         )
     return spark.read.text(path).select("value")
 
@@ -79,6 +81,7 @@ def sample_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: int = 1
     """Write a sample as text to a new folder; returns it and the total line
     count. ``lines`` has ``value`` and, best, ``occurrence``."""
     folder = snapshots.new_version(out_root)
-    sample_lines(lines, n, seed).write.text(folder)
-    snapshots.commit(spark, folder)
-    return folder, lines.count()
+    sample_lines(lines, n, seed).write.text(folder, lineSep="\n")
+    total = lines.count()
+    snapshots.commit(spark, folder, f"sample of {total} lines")
+    return folder, total

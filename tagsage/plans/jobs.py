@@ -499,7 +499,7 @@ def suggest_tags(spark: SparkSession, data_dir: str, text: str = SUGGEST_TEXT,
 def filter_profiles_any_contains(spark: SparkSession, data_dir: str,
                                  needles: dict[str, str] | None = None) -> DataFrame:
     """Profiles where any named column contains its search text, ignoring case."""
-    return profiles.filter_any_contains(Inputs(spark, data_dir).profiles(), needles or PROFILE_FILTER)
+    return profiles.filter_any_contains(Inputs(spark, data_dir).profiles(), PROFILE_FILTER if needles is None else needles)
 
 
 def lookup_profiles_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -560,15 +560,15 @@ def repartition_dump(spark: SparkSession, data_dir: str, n: int = 1000) -> DataF
     """The post dump rewritten as plain-text parts in a new folder, read back;
     the returned rows are the line report."""
     lines = Inputs(spark, data_dir).lines("posts")
-    folder, _ = datasets.repartition_dump(spark, lines, _out(spark, "parts"), n, count_lines=False)
-    return spark.read.text(folder)
+    folder, _ = datasets.repartition_dump(spark, lines, _out(spark, "parts"), n)
+    return spark.read.text(folder, lineSep="\n")
 
 
 def sample_dump_lines(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 0) -> DataFrame:
     """A repeatable sample of vote-dump lines written to a new folder, read back."""
     lines = datasets.occurrence_lines(spark, table_path(data_dir, DUMP_TABLES["votes"]))
     folder, _ = datasets.sample_dump(spark, lines, _out(spark, "samples"), n, seed)
-    return spark.read.text(folder)
+    return spark.read.text(folder, lineSep="\n")
 
 
 # Further reports.

@@ -2,8 +2,8 @@
 
 Code ``I`` is an integer attribute (bigint), anything else a string. The spec
 decides which user attributes a profile keeps, their types and their defaults
-when absent. It is a handful of lines, so it is brought to the driver once to
-build a projection; ``MAX_SPEC_LINES`` guards that assumption.
+when absent. Each line is a column of the profiles, so the lines are brought to
+the driver once to build a projection.
 """
 
 from __future__ import annotations
@@ -13,19 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_SPEC_LINES = 10_000
-
 
 def load_schema_spec(lines: DataFrame) -> DataFrame:
     """``DataFrame[name, type_code, default_value]``, one row per spec line.
 
-    Nothing is trimmed; an empty default is ``''``.
+    Nothing is trimmed; a missing piece is ``''``, and pieces after the third are ignored.
     """
-    parts = F.split(F.col("value"), ":", 3)
+    parts = F.split(F.col("value"), ":")
     return lines.select(
         parts.getItem(0).alias("name"),
-        parts.getItem(1).alias("type_code"),
-        F.coalesce(parts.getItem(2), F.lit("")).alias("default_value"),
+        F.coalesce(F.get(parts, F.lit(1)), F.lit("")).alias("type_code"),
+        F.coalesce(F.get(parts, F.lit(2)), F.lit("")).alias("default_value"),
     )
 
 
@@ -44,7 +42,4 @@ class SpecField:
 
 def spec_fields(spec: DataFrame) -> list[SpecField]:
     """The spec as a list, in line order, for building projections."""
-    rows = spec.limit(MAX_SPEC_LINES + 1).collect()
-    if len(rows) > MAX_SPEC_LINES:
-        raise ValueError(f"a schema spec has at most {MAX_SPEC_LINES} lines")
-    return [SpecField(r["name"], r["type_code"], r["default_value"]) for r in rows]
+    return [SpecField(r["name"], r["type_code"], r["default_value"]) for r in spec.collect()]

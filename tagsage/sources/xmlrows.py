@@ -26,7 +26,7 @@ from tagsage.functions.columns import leading_ws_stripped
 ROW_PREFIX = "<row Id="
 CORRUPT = "_corrupt_line"
 
-_XML_OPTIONS = {
+XML_OPTIONS = {
     "rowTag": "row",
     "attributePrefix": "",
     "ignoreSurroundingSpaces": "false",
@@ -40,11 +40,13 @@ _WS = r"[ \t\r\n]"
 # quantifiers keep the match linear on long or cut-off lines.
 _ONE_ROW_ELEMENT = (
     rf"^<row(?:{_WS}++[^ \t\r\n=/>\"'<&]++{_WS}*+={_WS}*+(?:\"[^\"]*+\"|'[^']*+'))*+"
-    rf"{_WS}*+(?:/>|>{_WS}*+</row{_WS}*+>){_WS}*+$"
+    rf"{_WS}*+(?:/>|></row{_WS}*+>){_WS}*+$"
 )
 # Attribute names, each match consuming its quoted value so that text such as
 # a="b" inside a value is never taken for an attribute.
 ATTRIBUTE_NAME = r"([^ \t\r\n=/>\"'<&]+)[ \t\r\n]*=[ \t\r\n]*(?:\"[^\"]*\"|'[^']*')"
+# The quoted value of each attribute, in the same order.
+ATTRIBUTE_VALUE = r"[^ \t\r\n=/>\"'<&]+[ \t\r\n]*=[ \t\r\n]*(\"[^\"]*\"|'[^']*')"
 _BAD_REFERENCE = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
 _RAW_LT_IN_VALUE = r"=[ \t\r\n]*(?:\"[^\"]*<|'[^']*<)"
 
@@ -103,7 +105,7 @@ def parse_row_lines(rows: DataFrame, fields: list[str]) -> DataFrame:
     keeps the optimizer from copying the parser into each later predicate.
     """
     extra = [c for c in rows.columns]
-    parsed = F.from_xml(F.col("line"), _schema(fields), _XML_OPTIONS)
+    parsed = F.from_xml(F.col("line"), _schema(fields), XML_OPTIONS)
     one = rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in extra], parsed.alias("_x")))))
     line = F.col("line")
     # Good lines pay for one structural match; the finer reasons are only
@@ -120,7 +122,9 @@ def parse_row_lines(rows: DataFrame, fields: list[str]) -> DataFrame:
         .when(rejected & line.rlike(_RAW_LT_IN_VALUE), F.lit("raw < in a value"))
         .when(rejected, F.lit("not well-formed XML"))
     )
-    return one.select(*extra, F.col("_x").dropFields(CORRUPT).alias("attrs"), reason.alias("reason"))
+    # the parser ignores case, so a field counts only if the line has its exact name
+    attrs = F.struct(*[F.when(line.rlike(rf"{_WS}{f}{_WS}*="), F.col(f"_x.{f}")).alias(f) for f in fields])
+    return one.select(*extra, attrs.alias("attrs"), reason.alias("reason"))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

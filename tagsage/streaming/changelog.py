@@ -70,11 +70,12 @@ class ChangeLog:
         return None, -1
 
     def log(self, spark: SparkSession, after: int = -1, before: int | None = None) -> DataFrame:
+        empty = spark.createDataFrame([], self.schema).withColumn(BATCH, F.lit(None).cast("bigint"))
         if snapshots.exists(spark, self._log_root):
-            log = spark.read.parquet(self._log_root).where(F.col(BATCH) > after)
+            # declared, because a log of batches without rows has no file to tell the schema
+            log = spark.read.schema(empty.schema).parquet(self._log_root).where(F.col(BATCH) > after)
             return log if before is None else log.where(F.col(BATCH) < before)
-        empty = spark.createDataFrame([], self.schema)
-        return empty.withColumn(BATCH, F.lit(None).cast("bigint"))
+        return empty
 
     def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table as of the end of batch ``before - 1`` (all batches if None)."""
