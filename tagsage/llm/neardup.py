@@ -71,7 +71,10 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sign_documents(docs: DataFrame, settings: NearDupSettings) -> DataFrame:
-    """(``id``, ``n_shingles``, ``digest`` of the whole set, minwise ``tokens``) per document."""
+    """(``id``, ``n_shingles``, ``digest`` of the whole set, minwise ``tokens``, ``sketch``) per document.
+
+    The sketch has the low byte of each token, which is enough to compare two sets.
+    """
     factors = mix(np.arange(1, settings.tokens + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,11 +94,12 @@ def sign_documents(docs: DataFrame, settings: NearDupSettings) -> DataFrame:
                     [
                         batch.column(0).slice(texts.first, len(texts)), pa.array(counts),
                         pa.array([r.tobytes() for r in digest], pa.binary()), pa.array([r.tobytes() for r in lowest], pa.binary()),
+                        pa.array([r.tobytes() for r in lowest.astype(np.uint8)], pa.binary()),
                     ],
-                    names=["id", "n_shingles", "digest", "tokens"],
+                    names=["id", "n_shingles", "digest", "tokens", "sketch"],
                 )
 
-    return docs.mapInArrow(sign, "id long, n_shingles long, digest binary, tokens binary")
+    return docs.mapInArrow(sign, "id long, n_shingles long, digest binary, tokens binary, sketch binary")
 
 
 def choose_paths(members: DataFrame, settings: NearDupSettings) -> DataFrame:
@@ -135,7 +139,9 @@ def grow_trees(signed: DataFrame, settings: NearDupSettings) -> DataFrame:
         large = together.filter(F.col("count") > settings.node_size)
         if level + 1 == settings.levels or large.isEmpty():
             break
-        members = large.select("node", F.col("id").alias("of")).join(signed, F.col("id") == F.col("of")).select("id", "tokens", "node")
+        # a document's tokens travel once, however many nodes it is in
+        visited = large.groupBy(F.col("id").alias("of")).agg(F.collect_list("node").alias("nodes"))
+        members = signed.join(visited, F.col("id") == F.col("of")).select("id", "tokens", F.explode("nodes").alias("node"))
     nodes = levels[0]
     for more in levels[1:]:
         nodes = nodes.union(more)
@@ -148,14 +154,15 @@ def compare_nodes(nodes: DataFrame, signed: DataFrame, settings: NearDupSettings
     Without ``components``, each document only gets the pair with its likeliest
     partner of smaller id in the block; with them, all pairs between different components.
     """
-    sketch = signed.select(F.col("id").alias("of"), "tokens")
-    rows = nodes.join(sketch, F.col("id") == F.col("of")).drop("of")
+    places = nodes.groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("node", "block")).alias("places"))
+    rows = signed.select("id", "sketch").join(places, F.col("id") == F.col("of")).drop("of")
     if components is None:
         rows = rows.withColumn("component", F.col("id"))
     else:
         rows = rows.join(components.withColumnRenamed("id", "of"), F.col("id") == F.col("of"), "left")
         rows = rows.withColumn("component", F.coalesce("component", "id"))
-    rows = rows.select("node", "block", "id", "component", "tokens")
+    rows = rows.select("id", "component", "sketch", F.explode("places").alias("place"))
+    rows = rows.select("place.node", "place.block", "id", "component", "sketch")
     rows = rows.repartition("node", "block").sortWithinPartitions("node", "block", "id")
     least, every = settings.similarity / 100 - settings.slack, components is not None
 
@@ -174,7 +181,7 @@ def compare_nodes(nodes: DataFrame, signed: DataFrame, settings: NearDupSettings
 
     def compared(table: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         node, block, ids, component = (table.column(i).to_numpy() for i in range(4))
-        tokens = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint32).reshape(len(table), -1).astype(np.uint8)
+        tokens = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8).reshape(len(table), -1)
         group = np.concatenate([[0], np.cumsum((node[1:] != node[:-1]) | (block[1:] != block[:-1]))])
         best, partner = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
         found, step = [], 1
@@ -239,8 +246,8 @@ def near_duplicates(
     signed = sign_documents(rows, settings).checkpoint()
     filled = signed.filter("n_shingles > 0 and id is not null")
     # equal sets first: only the smallest id of each goes on
-    firsts = filled.groupBy("digest").agg(F.min("id").alias("first"), F.first("tokens").alias("tokens"))
-    distinct = firsts.select(F.col("first").alias("id"), "tokens").checkpoint()
+    firsts = filled.groupBy("digest").agg(F.min("id").alias("first"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch"))
+    distinct = firsts.select(F.col("first").alias("id"), "tokens", "sketch").checkpoint()
 
     nodes = grow_trees(distinct, settings)
     likely = compare_nodes(nodes, distinct, settings).checkpoint()
