@@ -9,8 +9,10 @@ Larger ones are compared in blocks of bounded size and branch again, which
 separates documents that merely share a passage. Each tree finds a pair with
 some probability; independent trees raise it to the recall wanted.
 
-Comparisons in the nodes use the tokens, and every pair that could be similar
-enough is then confirmed on the full sets. That happens in two turns, so that a
+Comparisons in the nodes use sketches: a bit table of the whole set, whose
+differing bits never outnumber the differing shingles, and for long texts also
+the tokens. Every pair that could be similar enough is then confirmed on the
+full sets. That happens in two turns, so that a
 large group of mutual near copies does not cause a pair for every two of them:
 first each document is linked with its likeliest partners, and then only pairs
 that are still in different components are looked at.
@@ -39,6 +41,8 @@ class NearDupSettings:
     trees a pair just similar enough is missed in about one case of 10,000 in
     nodes of the third level, and less often above. ``slack`` is how far the
     similarity seen in the tokens may fall short, four standard deviations.
+    Sets of more than ``long_set`` shingles fill the bit table, so their tokens
+    are compared too.
     """
 
     similarity: int = 85
@@ -49,6 +53,11 @@ class NearDupSettings:
     levels: int = 4
     node_size: int = 64
     slack: float = 0.125
+    long_set: int = 2000
+
+
+#: Bits in the table of a set.
+TABLE_BITS = 1024
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,10 +79,34 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*sets, windows[:0]]), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
 
 
+def parity_tables(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A table of bits per set, as words of 64: each shingle flips one of them.
+
+    Shingles that two sets share cancel out when their tables are combined, so
+    the bits that differ count the other shingles, less those that met in a bit.
+    """
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    place = (mix(shingles) >> np.uint64(54)).astype(np.int64)
+    flips = np.bincount(owner * TABLE_BITS + place, minlength=(len(bounds) - 1) * TABLE_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64).reshape(-1, TABLE_BITS // 64)
+
+
+def most_differing_bits(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """How many bits may differ between the tables of two sets that are similar
+    enough, given the sum of their sizes: no more than shingles may, and no more
+    than four standard deviations above what that many shingles flip on average.
+    """
+    shingles = sizes * (1 - similarity) / (1 + similarity)
+    left = np.exp(-2 * shingles / TABLE_BITS)
+    spread = TABLE_BITS / 4 * (1 - left**2) - shingles * left**2
+    return np.minimum(shingles + 1e-6, TABLE_BITS / 2 * (1 - left) + 4 * np.sqrt(np.maximum(spread, 0)) + 1)
+
+
 def sign_documents(docs: DataFrame, settings: NearDupSettings) -> DataFrame:
-    """(``id``, ``n_shingles``, ``digest`` of the whole set, minwise ``tokens``, ``sketch``) per document.
+    """(``id``, ``n_shingles``, ``digest`` of the whole set, minwise ``tokens``, ``table``, ``sketch``) per document.
 
-    The sketch has the low byte of each token, which is enough to compare two sets.
+    The sketch has the low byte of each token, which is enough to compare two
+    sets; only long sets have one.
     """
     factors = mix(np.arange(1, settings.tokens + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -90,16 +123,18 @@ def sign_documents(docs: DataFrame, settings: NearDupSettings) -> DataFrame:
                         lowest[filled, i] = mix(np.minimum.reduceat(shingles * factor, heads)) >> np.uint64(32)
                     digest[filled, 0] = np.add.reduceat(shingles, heads)
                     digest[filled, 1] = np.add.reduceat(mix(shingles), heads)
+                long = counts > settings.long_set
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(texts.first, len(texts)), pa.array(counts),
                         pa.array([r.tobytes() for r in digest], pa.binary()), pa.array([r.tobytes() for r in lowest], pa.binary()),
-                        pa.array([r.tobytes() for r in lowest.astype(np.uint8)], pa.binary()),
+                        pa.array([r.tobytes() for r in parity_tables(shingles, bounds)], pa.binary()),
+                        pa.array([r.tobytes() if x else None for r, x in zip(lowest.astype(np.uint8), long)], pa.binary()),
                     ],
-                    names=["id", "n_shingles", "digest", "tokens", "sketch"],
+                    names=["id", "n_shingles", "digest", "tokens", "table", "sketch"],
                 )
 
-    return docs.mapInArrow(sign, "id long, n_shingles long, digest binary, tokens binary, sketch binary")
+    return docs.mapInArrow(sign, "id long, n_shingles long, digest binary, tokens binary, table binary, sketch binary")
 
 
 def choose_paths(members: DataFrame, settings: NearDupSettings) -> DataFrame:
@@ -149,22 +184,22 @@ def grow_trees(signed: DataFrame, settings: NearDupSettings) -> DataFrame:
 
 
 def compare_nodes(nodes: DataFrame, signed: DataFrame, settings: NearDupSettings, components: DataFrame | None = None) -> DataFrame:
-    """Pairs (``a``, ``b``) with a > b whose tokens agree well enough, within each block.
+    """Pairs (``a``, ``b``) with a > b whose sketches agree well enough, within each block.
 
     Without ``components``, each document only gets the pair with its likeliest
     partner of smaller id in the block; with them, all pairs between different components.
     """
     places = nodes.groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("node", "block")).alias("places"))
-    rows = signed.select("id", "sketch").join(places, F.col("id") == F.col("of")).drop("of")
+    rows = signed.select("id", F.struct("n_shingles", "table", "sketch").alias("signs")).join(places, F.col("id") == F.col("of")).drop("of")
     if components is None:
         rows = rows.withColumn("component", F.col("id"))
     else:
         rows = rows.join(components.withColumnRenamed("id", "of"), F.col("id") == F.col("of"), "left")
         rows = rows.withColumn("component", F.coalesce("component", "id"))
-    rows = rows.select("id", "component", "sketch", F.explode("places").alias("place"))
-    rows = rows.select("place.node", "place.block", "id", "component", "sketch")
+    rows = rows.select("id", "component", "signs", F.explode("places").alias("place"))
+    rows = rows.select("place.node", "place.block", "id", "component", "signs.*")
     rows = rows.repartition("node", "block").sortWithinPartitions("node", "block", "id")
-    least, every = settings.similarity / 100 - settings.slack, components is not None
+    similarity, every = settings.similarity / 100, components is not None
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
@@ -181,7 +216,11 @@ def compare_nodes(nodes: DataFrame, signed: DataFrame, settings: NearDupSettings
 
     def compared(table: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         node, block, ids, component = (table.column(i).to_numpy() for i in range(4))
-        tokens = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8).reshape(len(table), -1)
+        sizes = table.column(4).to_numpy().astype(float)
+        tables = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint64).reshape(len(table), -1)
+        long = table.column(6).is_valid().to_numpy(zero_copy_only=False)
+        tokens = np.frombuffer(b"".join(table.column(6).drop_null().to_pylist()), np.uint8).reshape(-1, settings.tokens)
+        row = np.cumsum(long) - 1  # of a long set in ``tokens``
         group = np.concatenate([[0], np.cumsum((node[1:] != node[:-1]) | (block[1:] != block[:-1]))])
         best, partner = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
         found, step = [], 1
@@ -192,11 +231,19 @@ def compare_nodes(nodes: DataFrame, signed: DataFrame, settings: NearDupSettings
                 j = i + step
                 if every:
                     i, j = i[component[i] != component[j]], j[component[i] != component[j]]
-                alike = (tokens[i] == tokens[j]).mean(axis=1)
+                fit = np.minimum(sizes[i], sizes[j]) >= similarity * np.maximum(sizes[i], sizes[j])
+                i, j = i[fit], j[fit]
+                both = sizes[i] + sizes[j]
+                differ = np.bitwise_count(tables[i] ^ tables[j]).sum(axis=1, dtype=np.int64)
+                fit = differ <= most_differing_bits(both, similarity)
+                alike = 1 - differ / np.maximum(both, 2 * differ + 1)
+                of = np.flatnonzero(fit & long[i] & long[j])
+                alike[of] = (tokens[row[i[of]]] == tokens[row[j[of]]]).mean(axis=1)
+                fit[of] = alike[of] >= similarity - settings.slack
                 if every:
-                    found.append(np.stack([ids[j], ids[i]])[:, alike >= least])
+                    found.append(np.stack([ids[j], ids[i]])[:, fit])
                 else:
-                    better = (alike >= least) & (alike >= best[j])
+                    better = fit & (alike >= best[j])
                     best[j[better]], partner[j[better]] = alike[better], ids[i[better]]
             step += 1
             low = low[low + step < len(ids)]
@@ -245,9 +292,10 @@ def near_duplicates(
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = sign_documents(rows, settings).checkpoint()
     filled = signed.filter("n_shingles > 0 and id is not null")
+    signs = ["n_shingles", "tokens", "table", "sketch"]
     # equal sets first: only the smallest id of each goes on
-    firsts = filled.groupBy("digest").agg(F.min("id").alias("first"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch"))
-    distinct = firsts.select(F.col("first").alias("id"), "tokens", "sketch").checkpoint()
+    firsts = filled.groupBy("digest").agg(F.min("id").alias("first"), *(F.first(c).alias(c) for c in signs))
+    distinct = firsts.select(F.col("first").alias("id"), *signs).checkpoint()
 
     nodes = grow_trees(distinct, settings)
     likely = compare_nodes(nodes, distinct, settings).checkpoint()
