@@ -303,7 +303,8 @@ def near_duplicates(
     components = connect(links).checkpoint()
     others = compare_nodes(nodes, distinct, settings, components).checkpoint()
     if not others.isEmpty():
-        components = connect(links.union(confirm(others, rows, settings))).checkpoint()
+        known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        components = connect(known.union(confirm(others, rows, settings))).checkpoint()
 
     groups = firsts.select(F.col("digest").alias("of"), "first").join(components, F.col("first") == F.col("id"), "left")
     groups = groups.select("of", F.coalesce("component", "first").alias("component"))
