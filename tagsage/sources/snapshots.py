@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import os
 import tempfile
 import time
 import uuid
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
 
@@ -128,12 +129,16 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 @functools.lru_cache(maxsize=1)
 def code_version() -> str:
     """A digest of this package's code and SQL, so stored outputs made by
-    another version of the library are rebuilt rather than reused."""
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    another version of the library are rebuilt rather than reused. The package
+    may be a folder or a zip file."""
     digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(package)):
-        for name in sorted(files):
-            if name.endswith((".py", ".sql")):
-                with open(os.path.join(folder, name), "rb") as f:
-                    digest.update(name.encode() + b"\0" + f.read())
+
+    def add(folder: Traversable) -> None:
+        for item in sorted(folder.iterdir(), key=lambda x: x.name):
+            if item.is_dir():
+                add(item)
+            elif item.name.endswith((".py", ".sql")):
+                digest.update(item.name.encode() + b"\0" + item.read_bytes())
+
+    add(resources.files(__name__.partition(".")[0]))
     return digest.hexdigest()[:16]

@@ -4,7 +4,11 @@ stored results are reused only for unchanged inputs."""
 from __future__ import annotations
 
 import os
+import shutil
+import subprocess
+import sys
 
+import tagsage
 from tagsage.plans import jobs
 from tagsage.plans.serving import stored_serving_table
 from tagsage.sources import snapshots
@@ -60,3 +64,21 @@ def test_loading_batches_in_two_steps_equals_loading_all(spark, data_root, scrat
     assert stepwise == sorted(tuple(r) for r in spark.read.parquet(f"{at_once}/cells").collect())
     # The first snapshot is untouched: each load writes a new version.
     assert len(snapshots.list_dirs(spark, root)) == 2
+
+
+def test_code_version_of_a_zipped_package_follows_its_code(tmp_path):
+    package = os.path.dirname(tagsage.__file__)
+    copy = shutil.copytree(package, tmp_path / "one" / "tagsage", ignore=shutil.ignore_patterns("__pycache__"))
+
+    def version(name: str) -> str:
+        archive = shutil.make_archive(str(tmp_path / name), "zip", tmp_path / "one")
+        code = f"import sys; sys.path.insert(0, {archive!r}); from tagsage.sources import snapshots as s; print(s.__file__, s.code_version())"
+        found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, cwd=tmp_path).stdout.split()
+        assert found[0].startswith(archive)
+        return found[1]
+
+    before = version("before")
+    assert before == snapshots.code_version()
+    with open(copy / "operators" / "ranking.py", "a") as f:
+        f.write("# changed\n")
+    assert version("after") != before
