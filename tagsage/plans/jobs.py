@@ -600,3 +600,14 @@ def accept_mode_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     on the answer instead of as a down-vote."""
     i = Inputs(spark, data_dir)
     return reports.rank_changes(i.index("as_downvote").read_ranks(spark), i.index("as_bonus").read_ranks(spark))
+
+
+def recent_rank_changes(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """How the votes of the last ``days`` days, counted back from the newest
+    vote, moved each user's rank in a tag. Votes without a date count as old."""
+    i = Inputs(spark, data_dir)
+    day = F.try_to_timestamp("creation_date").cast("date")
+    newest = i.votes().agg(F.max(day)).first()[0]
+    recent = F.coalesce(day > F.date_sub(F.lit(newest).cast("date"), days), F.lit(False))
+    earlier = ranking.tag_percentiles(reputation.scores_from_rows(i.posts(), i.votes().where(~recent)))
+    return reports.rank_changes(earlier, i.ranks())

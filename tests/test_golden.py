@@ -321,3 +321,16 @@ def test_empty_dumps_build_an_empty_index(spark, tmp_path):
     assert jobs.tag_leaderboards(spark, folder).count() == 0
     assert _rows(jobs.unanswered_requests(spark, folder), "query_id", "reason") == [(1, "no_match"), (2, "empty")]
     assert jobs.search_experts(spark, folder).count() == 0
+
+
+def test_recent_votes_move_ranks(spark, tmp_path):
+    # made-up rows: user 1 leads until user 2's question gets two votes in the last days
+    posts = [f'<row Id="{u}" PostTypeId="1" OwnerUserId="{u}" Tags="&lt;go&gt;" />' for u in (1, 2, 3)]
+    dates = [(1, ' CreationDate="2020-01-01T00:00:00.000"'), (2, ' CreationDate="2020-05-30T10:00:00.000"'),
+             (2, ' CreationDate="2020-06-01T00:00:00.000"'), (3, ' CreationDate="2020-06-01T00:00:00.000"'), (1, "")]
+    votes = [f'<row Id="{i}" PostId="{p}" VoteTypeId="2"{d} />' for i, (p, d) in enumerate(dates)]
+    votes += ['<row Id="9" PostId="2" VoteTypeId="2" CreationDate="2020-05-31T00:00:00.000" />']
+    for name, lines in (("user_dump", USERS), ("post_dump", posts), ("vote_dump", votes), ("user_spec", ["Id:I:0", "DisplayName:S:"])):
+        spark.createDataFrame([(x,) for x in lines], "value string").write.parquet(f"{tmp_path}/{name}.parquet")
+    found = _rows(jobs.recent_rank_changes(spark, str(tmp_path)), "user_id", "rank_before", "rank_after", "rank_change")
+    assert sorted(found, key=lambda r: r[0]) == [(1, 1, 2, -1), (2, None, 1, None), (3, None, 3, None)]
