@@ -6,8 +6,10 @@ Trees then branch the documents: at each node a document goes to the children
 of a few of its tokens, chosen by a hash of the node and the token, so similar
 documents choose alike and keep company. Small nodes are compared exhaustively.
 Larger ones are compared in blocks of bounded size and branch again, which
-separates documents that merely share a passage. Each tree finds a pair with
-some probability; independent trees raise it to the recall wanted.
+separates documents that merely share a passage. Documents that a template holds
+together to the last level are compared each with each, block against block.
+Each tree finds a pair with some probability; independent trees raise it to the
+recall wanted.
 
 Comparisons in the nodes use sketches: a bit table of the whole set, whose
 differing bits never outnumber the differing shingles, and for long texts also
@@ -42,7 +44,8 @@ class NearDupSettings:
     nodes of the third level, and less often above. ``slack`` is how far the
     similarity seen in the tokens may fall short, four standard deviations.
     Sets of more than ``long_set`` shingles fill the bit table, so their tokens
-    are compared too.
+    are compared too. Groups that branching does not part are compared in pairs
+    of blocks of about ``block_size`` documents.
     """
 
     similarity: int = 85
@@ -52,6 +55,7 @@ class NearDupSettings:
     branching: float = 1.6
     levels: int = 4
     node_size: int = 64
+    block_size: int = 2000
     slack: float = 0.125
     long_set: int = 2000
 
@@ -157,8 +161,8 @@ def choose_paths(members: DataFrame, settings: NearDupSettings) -> DataFrame:
     return members.select("id", "node", "tokens").mapInArrow(choose, "node long, id long")
 
 
-def grow_trees(signed: DataFrame, settings: NearDupSettings) -> DataFrame:
-    """All nodes with company, as (``node``, ``block``, ``id``).
+def grow_trees(signed: DataFrame, settings: NearDupSettings) -> tuple[DataFrame, DataFrame]:
+    """All nodes with company, as (``node``, ``block``, ``id``), and those still large at the last level, as (``node``, ``id``).
 
     A node of more than ``node_size`` documents is dealt over several blocks and
     its documents branch again, down to the last level.
@@ -180,7 +184,32 @@ def grow_trees(signed: DataFrame, settings: NearDupSettings) -> DataFrame:
     nodes = levels[0]
     for more in levels[1:]:
         nodes = nodes.union(more)
-    return nodes
+    return nodes, large.select("node", "id")
+
+
+def pair_blocks(crowded: DataFrame, components: DataFrame, settings: NearDupSettings) -> DataFrame:
+    """Bring each two documents of a ``crowded`` node together, as (``node``, ``block``, ``id``).
+
+    Nodes that share documents are one group, so that two documents that meet in
+    many nodes are compared once. A group is dealt over blocks, and every two
+    blocks meet. Nodes whose documents are all connected already are left out.
+    """
+    known = components.withColumnRenamed("id", "of")
+    placed = crowded.join(known, F.col("id") == F.col("of"), "left").select("node", "id", F.coalesce("component", "id").alias("component"))
+    mixed = placed.groupBy(F.col("node").alias("in")).agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    placed = placed.join(mixed, F.col("node") == F.col("in")).select("node", "id", "component")
+    # a component stands for all its documents
+    links = placed.select(F.col("component").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
+    if links.isEmpty():
+        return placed.select("node", F.lit(0).cast("long").alias("block"), "id").limit(0)
+    groups = connect(links).select(F.col("id").alias("of"), F.col("component").alias("node"))
+    members = placed.select("id", "component").distinct().join(groups, F.col("component") == F.col("of")).select("id", "node").checkpoint()
+    sizes = members.groupBy(F.col("node").alias("in")).agg(F.ceil(F.count("*") / settings.block_size).alias("blocks"))
+    dealt = members.join(sizes, F.col("node") == F.col("in")).withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    # a group of one block meets itself; of several, each block meets all others
+    other = F.explode(F.expr("if(blocks = 1, array(0L), filter(sequence(0L, blocks - 1), x -> x <> own))"))
+    dealt = dealt.select("node", "id", "own", "blocks", other.alias("other"))
+    return dealt.select("node", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("block"), "id")
 
 
 def compare_nodes(nodes: DataFrame, signed: DataFrame, settings: NearDupSettings, components: DataFrame | None = None) -> DataFrame:
@@ -297,10 +326,11 @@ def near_duplicates(
     firsts = filled.groupBy("digest").agg(F.min("id").alias("first"), *(F.first(c).alias(c) for c in signs))
     distinct = firsts.select(F.col("first").alias("id"), *signs).checkpoint()
 
-    nodes = grow_trees(distinct, settings)
+    nodes, crowded = grow_trees(distinct, settings)
     likely = compare_nodes(nodes, distinct, settings).checkpoint()
     links = confirm(likely, rows, settings)
     components = connect(links).checkpoint()
+    nodes = nodes.union(pair_blocks(crowded, components, settings))
     others = compare_nodes(nodes, distinct, settings, components).checkpoint()
     if not others.isEmpty():
         known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))

@@ -68,6 +68,17 @@ def test_near_duplicates_of_large_nodes_and_null_ids(spark):
     assert [r["kept"] for r in found if r["doc_id"] is None] == [True]
 
 
+def test_near_duplicates_within_a_large_template_group(spark):
+    rng = random.Random(8)
+    template, rows = prose(rng, 364), []
+    for i in range(0, 800, 2):
+        shared = prose(rng, 12)  # any two texts are 83 % alike, those of a pair 88 %
+        rows += [(i + j, f"{template} {shared} {prose(rng, 24)}") for j in (0, 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = neardup.near_duplicates(table, neardup.NearDupSettings(node_size=4, block_size=100)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(800)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 90)], "a long, b long")
     found = {r["id"]: r["component"] for r in components.connect(links).collect()}
