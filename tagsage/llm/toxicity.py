@@ -5,15 +5,14 @@ Letters of a subsequence need not be neighbours; each letter skipped halves its
 weight. An insult is therefore recognised with letters inserted or left out,
 with other endings, and when it is spelled out letter by letter.
 
-Landmark words stand for the kernel space (Nystroem's method): the machine is
-trained on kernel values with the landmarks only. As the kernel is a sum over
-subsequences, the trained machine turns into one weight per subsequence, and
-scoring a text is a sum of table lookups over its letters. A text is as toxic as
-its worst word.
+As the kernel is a sum over subsequences, the machine is trained as one weight
+per subsequence, which takes any number of insults, and scoring a text is a sum
+of table lookups over its letters. A text is as toxic as its worst word.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -79,15 +78,17 @@ def score_words(letters: np.ndarray, word: np.ndarray, count: int, weights: np.n
     return np.bincount(word, total, count) / np.sqrt(np.maximum(length, SHORTEST))
 
 
-def subsequences(word: str) -> np.ndarray:
-    """The weight that each subsequence has in a word, scaled to length 1."""
-    letters, _, _ = letters_of(as_texts([word]))
-    found = np.zeros(_SIZE**3, np.float32)
+def subsequences(letters: np.ndarray, word: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The subsequences in each of ``count`` words, as (word, subsequence, weight), as ``score_words`` sums them."""
+    found = []
     for j, k, weight in STEPS:
-        size = len(letters) - k
-        if size > 0:
-            np.add.at(found, letters[:size] * _SIZE**2 + letters[j : j + size] * _SIZE + letters[k:], weight)
-    return found / max(float(np.sqrt(found @ found)), 1e-9)
+        size = max(len(letters) - k, 0)
+        at = np.flatnonzero(word[:size] == word[k:])
+        found.append((word[at], letters[at] * _SIZE**2 + letters[at + j] * _SIZE + letters[at + k], np.full(len(at), weight, float)))
+    of, sequence, weights = (np.concatenate(x) for x in zip(*found))
+    letters_in = np.bincount(word, minlength=count)
+    length = sum(float(weight) ** 2 * np.maximum(letters_in - k, 0) for _, k, weight in STEPS)
+    return of, sequence, weights / np.sqrt(np.maximum(length, SHORTEST))[of]
 
 
 def as_texts(words: list[str]) -> Texts:
@@ -95,34 +96,47 @@ def as_texts(words: list[str]) -> Texts:
     return Texts(0, np.frombuffer(b"".join(encoded) + bytes(PAD), np.uint8), np.concatenate([[0], np.cumsum([len(w) for w in encoded])]).astype(np.int64))
 
 
-def train_words(toxic: list[str], clean: list[str], landmarks: int = 96, cost: float = 10.0) -> np.ndarray:
-    """Train the machine on labelled words; returns one weight per subsequence.
-
-    Half of the landmarks at most are the first toxic words, the rest clean ones.
-    """
+def train_words(toxic: list[str], clean: list[str], cost: float = 10.0) -> np.ndarray:
+    """Train the machine on labelled words; returns one weight per subsequence."""
+    weights = np.zeros(_SIZE**3, np.float32)
     if not toxic or not clean:
-        return np.zeros(_SIZE**3, np.float32)
-    few = min(len(toxic), landmarks // 2)
-    chosen = np.stack([subsequences(w) for w in [*toxic[:few], *clean[: landmarks - few]]])
-    letters, word, text = letters_of(as_texts([*toxic, *clean]))
-    kernel = np.stack([score_words(letters, word, len(toxic) + len(clean), c) for c in chosen], axis=1)
-    values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(float))
-    strong = values > 1e-6
-    root = vectors[:, strong] / np.sqrt(values[strong])
-    inputs = np.hstack([kernel @ root, np.ones((len(kernel), 1))])
+        return weights
+    count = len(toxic) + len(clean)
+    letters, word, _ = letters_of(as_texts([*toxic, *clean]))
+    of, sequence, value = subsequences(letters, word, count)
+    # the last input is the same for all words
+    used, column = np.unique(np.concatenate([sequence, np.full(count, _SIZE**3)]), return_inverse=True)
+    of, value = np.concatenate([of, np.arange(count)]), np.concatenate([value, np.ones(count)])
     label = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     weight = cost * np.where(label > 0, len(clean) / len(toxic), 1.0)
-    machine = np.zeros(inputs.shape[1])
-    ridge = np.eye(len(machine))
-    ridge[-1, -1] = 1e-6
-    for _ in range(50):  # Newton steps on the squared hinge loss
-        inside = label * (inputs @ machine) < 1
-        scaled = inputs[inside] * weight[inside, None]
-        better = np.linalg.solve(ridge + scaled.T @ inputs[inside], scaled.T @ label[inside])
-        if np.allclose(better, machine, atol=1e-8):
+    ridge = np.ones(len(used))
+    ridge[-1] = 1e-6
+
+    def outputs(machine: np.ndarray) -> np.ndarray:
+        return np.bincount(of, value * machine[column], count)
+
+    def inputs(words: np.ndarray) -> np.ndarray:
+        return np.bincount(column, value * words[of], len(used))
+
+    machine = np.zeros(len(used))
+    for _ in range(50):  # Newton steps on the squared hinge loss, each solved by conjugate gradients
+        active = weight * (label * outputs(machine) < 1)
+        scale = ridge + np.bincount(column, value**2 * active[of], len(used))
+        better, rest = machine.copy(), inputs(active * (label - outputs(machine))) - ridge * machine
+        step, size = rest / scale, rest @ (rest / scale)
+        for _ in range(500):
+            if size < 1e-10:
+                break
+            bent = ridge * step + inputs(active * outputs(step))
+            along = size / (step @ bent)
+            better, rest = better + along * step, rest - along * bent
+            before, size = size, rest @ (rest / scale)
+            step = rest / scale + size / before * step
+        if np.allclose(better, machine, atol=1e-5):
             break
         machine = better
-    return ((root @ machine[:-1]) @ chosen).astype(np.float32)
+    weights[used[:-1]] = machine[:-1]
+    return weights
 
 
 def worst_words(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -148,8 +162,8 @@ def fit_toxicity(
     """Learn from texts labelled 1 (toxic) or 0.
 
     At most ``sample`` labelled rows are used, chosen by a hash of their id. Words
-    found in toxic texts far more often than in clean ones are the toxic examples;
-    frequent and random words of clean texts, ``words`` of them, are the clean
+    found almost only in toxic texts, in more of them than chance explains, are the
+    toxic examples; frequent and random words of clean texts, ``words`` of them, are the clean
     ones. Without labels of both kinds every text scores 0.
     """
     chosen = labels.select(F.col(id_column).alias("of"), F.col(label_column).cast("int").alias("toxic"))
@@ -162,10 +176,18 @@ def fit_toxicity(
     found = known.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), 0))).alias("word"))
     counts = found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).checkpoint()
     share = total[1] / (total[0] + total[1])
-    # how surprising it is that so many of a word's texts are toxic
-    surprise = F.col("toxic") * F.log((F.col("toxic") + 0.5) / (F.col("all") + 1) / share)
-    likely = counts.filter((F.col("toxic") >= max(3, 0.02 * total[1])) & (F.col("toxic") > F.col("all") * max(0.8, 2 * share)))
-    toxic = [r["word"] for r in likely.orderBy(surprise.desc(), "word").limit(300).collect()]
+    # how surprising it is that so many of a word's texts are toxic; of all the words tested, chance gives about one
+    part = F.col("toxic") / F.col("all")
+    surprise = F.col("toxic") * F.log(part / share) + F.when(part < 1, (F.col("all") - F.col("toxic")) * F.log((1 - part) / (1 - share))).otherwise(0.0)
+    tested = counts.filter(F.col("all") >= 3)
+    likely = tested.filter((part > (1 + max(share, 0.6)) / 2) & (surprise > math.log(max(tested.count(), 1))))
+    # copies of a toxic text prove no more than one of them: count the words that stand before
+    spoken = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), 0)
+    follows = F.explode(F.arrays_zip(spoken.alias("said"), F.concat(F.array(F.lit("")), spoken).alias("before"))).alias("x")
+    places = known.filter("toxic = 1").select(follows).select("x.*").filter("said is not null").distinct().groupBy("said").agg(F.count("*").alias("places"))
+    proof = F.least("toxic", "places") * F.log(part / share)
+    proven = likely.join(places, F.col("word") == F.col("said")).filter(proof > math.log(max(tested.count(), 1)))
+    toxic = [r["word"] for r in proven.orderBy(surprise.desc(), "word").collect()]
     clean = counts.filter("toxic < all")
     frequent = clean.orderBy(F.desc("all"), "word").limit(words // 2).collect()
     others = clean.orderBy(F.xxhash64("word"), "word").limit(words // 2).collect()

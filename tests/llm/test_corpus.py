@@ -203,6 +203,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert min(found[0], found[1], found[2]) >= 0.3 > max(found[3], found[4])
 
 
+@pytest.mark.parametrize(("insults", "texts_each", "clean"), [(60, 12, 3600), (25, 48, 800)])
+def test_toxicity_of_many_rare_insults_and_of_mostly_toxic_labels(spark, insults, texts_each, clean):
+    """The insults are made-up words, each in few of the toxic texts."""
+    rng = random.Random(9)
+    bad = ["".join(rng.choice("fghjkpqvwxyz") + rng.choice("aeiou") for _ in range(5)) for _ in range(insults)]
+    rows = [(i, f"{prose(rng, 10)} {bad[i % insults]} {prose(rng, 10)}", 1) for i in range(insults * texts_each)]
+    rows += [(len(rows) + i, prose(rng, 21), 0) for i in range(clean)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").checkpoint()
+    learned = table.filter(f"doc_id % {insults * 2} < {insults} or toxic = 0 and doc_id % 2 = 0")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), learned.select("doc_id", "toxic"))
+    others = toxicity.score_toxicity(table, model).join(table, "doc_id").join(learned.select("doc_id"), "doc_id", "left_anti")
+    wrong = others.filter("(score >= 0.3) <> (toxic = 1)")
+    assert wrong.count() <= 0.03 * others.count()
+
+
 def test_page_text_leaves_furniture_out(spark):
     def page(i):
         return (f'<html><head><title>t</title></head><body><header>Site</header><nav><a href="/">Home</a></nav><div class="box">Join us today</div>'
