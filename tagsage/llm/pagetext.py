@@ -4,7 +4,8 @@ The pages of one host share their layout. Merging their element trees shows, for
 each place in the layout, on how many pages it occurs and how much its content
 varies. Content that is much the same on every page (low entropy) is furniture:
 menus, notices, sign-up boxes. Such branches are taken off each page, after
-those whose element or class says what they are.
+those whose element or class says what they are. A class never takes off a part
+of the article, nor a branch that holds it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -27,8 +29,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe template".split())
 #: Elements that are never main text.
-FURNITURE = RAW | frozenset("nav footer aside form head menu button select dialog svg canvas object audio video figure".split())
-#: Words in a class, id or role that mark such parts.
+FURNITURE = RAW | frozenset("nav footer aside form head menu button select dialog svg canvas object audio video".split())
+#: Words in a class, id or role that mark such parts outside the article.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
     "form header masthead menu modal nav navbar navigation newsletter notice popup promo promotion related search share "
@@ -39,21 +41,30 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 #: An element that one of these opens ends, if it is still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 MAIN = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
 class Block:
-    """A run of text; ``path`` is its place in the page's layout."""
+    """A run of text; ``path`` is its place in the page's layout, ``named`` are the
+    branches around it whose names mark them as furniture."""
 
     path: str
     in_main: bool
+    named: list[int]
     parts: list[str] = field(default_factory=list)
 
 
 def blocks_of(page: str) -> list[tuple[str, bool, str]]:
     """The blocks of text outside the marked furniture: layout path, whether it
-    lies in an article or main element, and the text with white space made single."""
-    open_tags: list[tuple[str, str, bool]] = []  # name, label, furniture
+    lies in an article or main element, and the text with white space made single.
+
+    A branch marked by its name stays if it holds an article or main element, or
+    more than half of the page's text. So does the page's first-level heading.
+    """
+    open_tags: list[tuple[str, str, bool, int]] = []  # name, label, furniture, number of a branch marked by its name or 0
+    branches = 0
+    holds_main: set[int] = set()
     blocks: list[Block] = []
     current: Block | None = None
     at, hidden, main = 0, 0, 0
@@ -63,14 +74,15 @@ def blocks_of(page: str) -> list[tuple[str, bool, str]]:
         if hidden or not text:
             return
         if current is None:
-            current = Block("/".join(label for _, label, _ in open_tags if label), main > 0)
+            named = [] if main or any(t[0] == "h1" for t in open_tags) else [t[3] for t in open_tags if t[3]]
+            current = Block("/".join(t[1] for t in open_tags if t[1]), main > 0, named)
             blocks.append(current)
         current.parts.append(text)
 
     def close(count: int) -> None:
         nonlocal hidden, main
         for _ in range(count):
-            name, _, furniture = open_tags.pop()
+            name, _, furniture, _ = open_tags.pop()
             hidden -= furniture
             main -= name in MAIN
 
@@ -102,13 +114,22 @@ def blocks_of(page: str) -> list[tuple[str, bool, str]]:
         if inner and all(t in INLINE or t in ends for t in names[-inner:]):
             close(inner)
         words = {w for m in NAMING.findall(found[3]) for w in re.split(r"[^a-z]+", "".join(m).lower())} if found[3] else set()
-        furniture = name in FURNITURE or (name == "header" and not main) or (bool(words & FURNITURE_WORDS) and name not in ("html", "body"))
+        furniture = name in FURNITURE or (name == "header" and not main)
+        marked = bool(words & FURNITURE_WORDS) and not main and name not in MAIN | HEADINGS | {"html", "body"}
+        branches += marked
+        if name in MAIN:
+            holds_main.update(t[3] for t in open_tags)
         label = "" if name in INLINE else ".".join([name, *sorted(w for w in words if w)])
-        open_tags.append((name, label, furniture))
+        open_tags.append((name, label, furniture, branches if marked else 0))
         hidden += furniture
         main += name in MAIN
-    texts = [(b.path, b.in_main, " ".join(html.unescape("".join(b.parts)).split())) for b in blocks]
-    return [t for t in texts if t[2]]
+    texts = [(b, " ".join(html.unescape("".join(b.parts)).split())) for b in blocks]
+    sizes: Counter[int] = Counter()
+    for block, text in texts:
+        sizes.update(dict.fromkeys(block.named, len(text)))
+    total = sum(len(text) for _, text in texts)
+    gone = {branch for branch, size in sizes.items() if branch not in holds_main and 2 * size <= total}
+    return [(b.path, b.in_main, text) for b, text in texts if text and gone.isdisjoint(b.named)]
 
 
 def main_text(blocks: list[tuple[str, bool, str]], furniture: set[str]) -> str:

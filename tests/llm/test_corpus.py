@@ -231,6 +231,17 @@ def test_page_text_leaves_furniture_out(spark):
     assert (found[90], found[91], found[92], found[93]) == ("", "", "a < b & c\nd\ne", "only")
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<article class="post no-sidebar"><div class="entry-header"><h1>Title</h1></div><section id="related-work"><h2 id="search">Search</h2>'
+     '<p>Trees</p></section><figure><table><tr><td>1</td></tr></table><figcaption>Sizes</figcaption></figure></article>', "Title\nSearch\nTrees\n1\nSizes"),
+    ('<div class="content-sidebar-wrap"><div class="sidebar">Links</div><article><p>Story</p></article></div>', "Story"),
+    ('<div class="content-sidebar-wrap"><p>A story that goes on for a while</p><div class="sidebar">Links</div></div><p>End</p>', "A story that goes on for a while\nEnd"),
+    ('<div class="entry-header"><h1>Title</h1><p>Menu</p></div><p>A story that goes on</p>', "Title\nA story that goes on"),
+])
+def test_names_never_take_the_article_off(page, text):
+    assert pagetext.main_text(pagetext.blocks_of(page), set()) == text
+
+
 def test_neighbours_reach_nine_in_ten(spark):
     rng = np.random.default_rng(6)
     vectors = rng.standard_normal((1500, 16))
