@@ -204,7 +204,7 @@ def mine_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     the best ones are returned. Equal scores are in the order of ids. All sets may
     be smaller where there are fewer rows, and an anchor without a positive or a
     positive without a negative gives no row. Vectors of different sizes are
-    compared as if the shorter one ended in zeros. Scores must fit a long.
+    compared as if the shorter one ended in zeros. Scores must stay below 2^56.
     """
     lowest, highest = -(1 << 62), 1 << 62
     everything = anchors.select(F.struct(F.col("id").alias("anchor_id")).alias("query"), "*", F.lit(lowest).alias("low"), F.lit(highest).alias("high"))

@@ -32,7 +32,7 @@ PIECE_BYTES = 4 << 20
 #: More patterns or steps bring the plan nearer to the least number of sequences; what the fit leaves is packed best-fit.
 FIRST_ROUNDS, PER_LENGTH, LAST_ROUNDS = 200, 4, 2000
 #: Numbers of (task, length) offsets that may be sent to all tasks; beyond it they are joined by a shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 250_000
 
 Pattern = tuple[int, ...]
 
@@ -52,9 +52,10 @@ def _used(patterns: np.ndarray, times: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def fit_patterns(histogram: np.ndarray, patterns: np.ndarray, rounds: int) -> np.ndarray:
+def fit_patterns(histogram: np.ndarray, patterns: np.ndarray, weights: np.ndarray, rounds: int) -> np.ndarray:
     """How often to use each pattern so that they take the pieces of the histogram:
-    non-negative least squares by accelerated projected gradient steps."""
+    non-negative least squares by accelerated projected gradient steps.
+    ``weights``, of 1 at most, say how much a missed piece of each length counts."""
     size, goal = len(histogram), histogram.astype(float)
     direction = np.ones(len(patterns))
     for _ in range(15):  # the largest eigenvalue bounds the step
@@ -64,7 +65,7 @@ def fit_patterns(histogram: np.ndarray, patterns: np.ndarray, rounds: int) -> np
     times = ahead = np.zeros(len(patterns))
     speed = 1.0
     for _ in range(rounds):
-        error = goal - _used(patterns, ahead, size)
+        error = weights * (goal - _used(patterns, ahead, size))
         moved = np.maximum(ahead + error[patterns].sum(axis=1) / (1.05 * largest), 0)
         faster = (1 + (1 + 4 * speed * speed) ** 0.5) / 2
         if (ahead - moved) @ (moved - times) > 0:
@@ -110,17 +111,10 @@ def pack_best_fit(histogram: np.ndarray, capacity: int) -> list[tuple[Pattern, i
     return [group for groups in space.values() for group in groups]
 
 
-def plan_sequences(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
-    """Patterns of lengths and how often each is used, which together use up the histogram exactly.
-
-    ``histogram[n]`` counts pieces of length n, up to the length of a sequence.
-    """
-    capacity = len(histogram) - 1
-    left = histogram.astype(np.int64)
-    left[0] = 0
-    patterns = exact_patterns(capacity)
-    patterns = _most_used(patterns, fit_patterns(left, patterns, FIRST_ROUNDS), PER_LENGTH)
-    times = np.floor(fit_patterns(left, patterns, LAST_ROUNDS) + 1e-6).astype(np.int64)
+def _plan(histogram: np.ndarray, patterns: np.ndarray, weights: np.ndarray) -> list[tuple[Pattern, int]]:
+    left = histogram.copy()
+    patterns = _most_used(patterns, fit_patterns(left, patterns, weights, FIRST_ROUNDS), PER_LENGTH)
+    times = np.floor(fit_patterns(left, patterns, weights, LAST_ROUNDS) + 1e-6).astype(np.int64)
     plan = []
     for p in np.argsort(-times, kind="stable")[: np.count_nonzero(times)].tolist():
         pattern = patterns[p][patterns[p] > 0]
@@ -129,7 +123,22 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
         if count:
             left[lengths] -= count * needed
             plan.append((tuple(pattern.tolist()), count))
-    return plan + pack_best_fit(left, capacity)
+    return plan + pack_best_fit(left, len(left) - 1)
+
+
+def plan_sequences(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
+    """Patterns of lengths and how often each is used, which together use up the histogram exactly.
+
+    ``histogram[n]`` counts pieces of length n, up to the length of a sequence. Where
+    short pieces can't fill up all long ones, it helps to fit the long ones
+    more closely; both fits are made, and the one with fewer sequences counts.
+    """
+    pieces_of = histogram.astype(np.int64)
+    pieces_of[0] = 0
+    patterns = exact_patterns(len(histogram) - 1)
+    share = np.arange(len(histogram)) / (len(histogram) - 1)
+    plans = [_plan(pieces_of, patterns, weights) for weights in (np.ones(len(share)), share**2)]
+    return min(plans, key=lambda plan: sum(count for _, count in plan))
 
 
 class Places:
