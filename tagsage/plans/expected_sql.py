@@ -3,20 +3,47 @@ registered as views under their table names (``user_dump``, ``post_dump``, ...).
 
 Each ``sql/<job>.sql`` file states what the job of that name returns in plain
 SQL, written independently of the Spark plans, so tests can compare the two.
+Steps that several jobs need, such as the parsed posts, are stated once in
+``sql/shared/steps.sql``.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+_STEP = re.compile(r"(?:WITH )?(\w+) AS \(\n(.*?)\n\)(,?)\n", re.DOTALL)
 
 
-def expected_sql(job: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{job}.sql"), encoding="utf-8") as f:
+def _read(name: str) -> str:
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
         return f.read()
 
 
+def _steps(sql: str) -> tuple[dict[str, str], str]:
+    """The named steps at the start of a statement, and what follows them."""
+    steps, at = {}, max(sql.find("WITH "), 0)
+    while step := _STEP.match(sql, at):
+        steps[step[1]], at = step[2], step.end()
+        if not step[3]:
+            break
+    return steps, sql[at:]
+
+
+def expected_sql(job: str) -> str:
+    """The job's whole statement: its own steps after the shared ones it uses, or in their place."""
+    own, select = _steps(_read(job))
+    steps = _steps(_read("shared/steps"))[0] | own
+    used, text = set(), [select]
+    while text:
+        new = {name for name in steps if name not in used and re.search(rf"\b{name}\b", text[-1])}
+        used |= new
+        text[-1:] = [steps[name] for name in new]
+    chosen = ",\n".join(f"{name} AS (\n{body}\n)" for name, body in steps.items() if name in used)
+    return f"WITH {chosen}\n{select}" if chosen else select
+
+
 def all_queries() -> dict[str, str]:
     names = sorted(n[:-4] for n in os.listdir(SQL_DIR) if n.endswith(".sql"))
     return {n: expected_sql(n) for n in names}

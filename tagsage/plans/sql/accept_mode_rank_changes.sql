@@ -1,134 +1,4 @@
-WITH p_rows AS (
-  -- Row lines: leading white space stripped, over 9 bytes, starting with <row Id=
-  SELECT line,
-         regexp_extract_all(line, '([^\s="''<>/&]+)\s*=\s*"([^"]*)"', 1) AS names,
-         regexp_extract_all(line, '([^\s="''<>/&]+)\s*=\s*"([^"]*)"', 2) AS raw
-  FROM (SELECT regexp_replace(value, '^[ \t\r\n\x0b\f]+', '') AS line FROM post_dump)
-  WHERE octet_length(encode(line)) > 9 AND starts_with(line, '<row Id=')
-),
-p_good AS (
-  -- Well-formed: one row element, no repeated attribute, only known references.
-  SELECT line, map_from_entries(list_zip(names, list_transform(raw, lambda v: array_to_string(list_transform(
-        string_split(replace(replace(replace(v, chr(9), ' '), chr(10), ' '), chr(13), ' '), '&'),
-        lambda p, i: CASE
-          WHEN i = 1 THEN p
-          WHEN starts_with(p, 'lt;') THEN '<' || p[4:]
-          WHEN starts_with(p, 'gt;') THEN '>' || p[4:]
-          WHEN starts_with(p, 'amp;') THEN '&' || p[5:]
-          WHEN starts_with(p, 'quot;') THEN '"' || p[6:]
-          WHEN starts_with(p, 'apos;') THEN '''' || p[6:]
-          WHEN starts_with(p, '#x') THEN COALESCE(chr(TRY_CAST('0x' || split_part(p[3:], ';', 1) AS INTEGER)), '')
-                                         || p[strpos(p, ';') + 1:]
-          ELSE COALESCE(chr(TRY_CAST(split_part(p[2:], ';', 1) AS INTEGER)), '') || p[strpos(p, ';') + 1:]
-        END), '')))) AS a
-  FROM p_rows
-  WHERE regexp_full_match(line, '<row(\s+[^\s="''<>/&]+\s*=\s*"[^"<]*")*\s*/>\s*')
-    AND len(list_distinct(names)) = len(names)
-    AND len(regexp_extract_all(line, '&')) = len(regexp_extract_all(line, '&(amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);'))
-),
-posts AS (
-  SELECT CAST(a['Id'] AS BIGINT) AS post_id, a['PostTypeId'] AS post_type,
-         CAST(a['ParentId'] AS BIGINT) AS parent_id, CAST(a['OwnerUserId'] AS BIGINT) AS owner_id,
-         a['Tags'] AS tags, a['CreationDate'] AS creation_date
-  FROM p_good
-),
-v_rows AS (
-  -- Row lines: leading white space stripped, over 9 bytes, starting with <row Id=
-  SELECT line,
-         regexp_extract_all(line, '([^\s="''<>/&]+)\s*=\s*"([^"]*)"', 1) AS names,
-         regexp_extract_all(line, '([^\s="''<>/&]+)\s*=\s*"([^"]*)"', 2) AS raw
-  FROM (SELECT regexp_replace(value, '^[ \t\r\n\x0b\f]+', '') AS line FROM vote_dump)
-  WHERE octet_length(encode(line)) > 9 AND starts_with(line, '<row Id=')
-),
-v_good AS (
-  -- Well-formed: one row element, no repeated attribute, only known references.
-  SELECT line, map_from_entries(list_zip(names, list_transform(raw, lambda v: array_to_string(list_transform(
-        string_split(replace(replace(replace(v, chr(9), ' '), chr(10), ' '), chr(13), ' '), '&'),
-        lambda p, i: CASE
-          WHEN i = 1 THEN p
-          WHEN starts_with(p, 'lt;') THEN '<' || p[4:]
-          WHEN starts_with(p, 'gt;') THEN '>' || p[4:]
-          WHEN starts_with(p, 'amp;') THEN '&' || p[5:]
-          WHEN starts_with(p, 'quot;') THEN '"' || p[6:]
-          WHEN starts_with(p, 'apos;') THEN '''' || p[6:]
-          WHEN starts_with(p, '#x') THEN COALESCE(chr(TRY_CAST('0x' || split_part(p[3:], ';', 1) AS INTEGER)), '')
-                                         || p[strpos(p, ';') + 1:]
-          ELSE COALESCE(chr(TRY_CAST(split_part(p[2:], ';', 1) AS INTEGER)), '') || p[strpos(p, ';') + 1:]
-        END), '')))) AS a
-  FROM v_rows
-  WHERE regexp_full_match(line, '<row(\s+[^\s="''<>/&]+\s*=\s*"[^"<]*")*\s*/>\s*')
-    AND len(list_distinct(names)) = len(names)
-    AND len(regexp_extract_all(line, '&')) = len(regexp_extract_all(line, '&(amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);'))
-),
-votes AS (
-  SELECT CAST(a['Id'] AS BIGINT) AS vote_id, CAST(a['PostId'] AS BIGINT) AS post_id,
-         a['VoteTypeId'] AS vote_type, CAST(a['UserId'] AS BIGINT) AS user_id,
-         CAST(a['BountyAmount'] AS BIGINT) AS bounty_amount, a['CreationDate'] AS creation_date
-  FROM v_good
-),
-scoring AS (
-  SELECT vote_id, post_id, vote_type FROM votes WHERE vote_type IN ('1', '2', '3')
-),
-indicators AS (
-  SELECT post_id, CAST(vote_type = '2' AS INTEGER) AS up, CAST(vote_type IN ('3', '1') AS INTEGER) AS down,
-         CAST(FALSE AS INTEGER) AS accepted
-  FROM scoring
-),
-tallies AS (
-  SELECT post_id, CAST(SUM(up) AS BIGINT) AS up, CAST(SUM(down) AS BIGINT) AS down,
-         CAST(SUM(accepted) AS BIGINT) AS accepted
-  FROM indicators GROUP BY post_id
-),
-questions AS (
-  SELECT post_id, owner_id, tags FROM posts WHERE post_type = '1' AND tags IS NOT NULL
-),
-answers AS (
-  SELECT post_id, parent_id, owner_id, tags FROM posts WHERE post_type = '2' AND parent_id IS NOT NULL
-),
-inherited AS (
-  SELECT a.post_id, a.parent_id, a.owner_id, q.tags
-  FROM answers a JOIN questions q ON a.parent_id = q.post_id
-),
-unioned AS (
-  SELECT post_id, '2' AS post_type, owner_id, tags FROM inherited
-  UNION ALL
-  SELECT post_id, '1' AS post_type, owner_id, tags FROM questions
-),
-attributable AS (
-  SELECT * FROM unioned WHERE tags IS NOT NULL AND owner_id IS NOT NULL
-),
-voted AS (
-  SELECT p.post_id, p.post_type, p.owner_id, p.tags, t.up, t.down, t.accepted
-  FROM attributable p JOIN tallies t ON p.post_id = t.post_id
-),
-scored AS (
-  SELECT post_id, post_type, owner_id, tags,
-         CAST(CASE WHEN post_type = '1' THEN 5 * up - 2 * down
-                   ELSE 10 * up - 2 * down + 15 * accepted END AS BIGINT) AS score
-  FROM voted
-),
-exploded AS (
-  SELECT post_id, unnest(list_transform(
-           list_filter(string_split(tags, '>'), lambda p: length(p) >= 2 AND starts_with(p, '<')),
-           lambda p: p[2:])) AS tag,
-         owner_id AS user_id, score
-  FROM scored
-),
-scores AS (
-  SELECT tag, user_id, CAST(SUM(score) AS BIGINT) AS score FROM exploded GROUP BY tag, user_id
-),
-ranked AS (
-  SELECT tag, user_id, score,
-         row_number() OVER (PARTITION BY tag ORDER BY score DESC, user_id DESC) AS rank,
-         count(*) OVER (PARTITION BY tag) AS user_count
-  FROM scores
-),
-ranks AS (
-  SELECT tag, user_id, score, CAST(rank AS BIGINT) AS rank, CAST(user_count AS BIGINT) AS user_count,
-         CAST((user_count - rank + 1) * 100 AS DOUBLE) / user_count AS percentile
-  FROM ranked
-),
-b_scoring AS (
+WITH b_scoring AS (
   SELECT vote_id, post_id, vote_type FROM votes WHERE vote_type IN ('1', '2', '3')
 ),
 b_indicators AS (

@@ -1,23 +1,4 @@
-WITH cells AS (
-  SELECT load_id, json_extract_string(value, '$.Col_Key') AS row_key,
-         json_extract_string(value, '$.Col_Family') AS family,
-         json_extract_string(value, '$.Col_Name') AS qualifier, value
-  FROM cell_loads
-  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
-    AND json_extract_string(value, '$.Col_Key') IS NOT NULL
-    AND json_extract_string(value, '$.Col_Family') IS NOT NULL
-    AND json_extract_string(value, '$.Col_Name') IS NOT NULL
-),
-upserted AS (
-  SELECT row_key, family, qualifier, max(load_id) AS load_id
-  FROM cells GROUP BY row_key, family, qualifier
-),
-serving AS (
-  SELECT c.row_key, c.family, c.qualifier, max(c.value) AS value, c.load_id
-  FROM cells c JOIN upserted u USING (row_key, family, qualifier, load_id)
-  GROUP BY c.row_key, c.family, c.qualifier, c.load_id
-),
-pairs AS (
+WITH pairs AS (
   SELECT family, row_key,
          CASE WHEN family = 'Score_F' THEN json_extract(value, '$.Users') ELSE json_extract(value, '$.Tags') END AS arr
   FROM serving WHERE family IN ('Score_F', 'Tags_F')

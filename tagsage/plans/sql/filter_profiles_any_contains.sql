@@ -1,47 +1 @@
-WITH u_rows AS (
-  -- Row lines: leading white space stripped, over 9 bytes, starting with <row Id=
-  SELECT line,
-         regexp_extract_all(line, '([^\s="''<>/&]+)\s*=\s*"([^"]*)"', 1) AS names,
-         regexp_extract_all(line, '([^\s="''<>/&]+)\s*=\s*"([^"]*)"', 2) AS raw
-  FROM (SELECT regexp_replace(value, '^[ \t\r\n\x0b\f]+', '') AS line FROM user_dump)
-  WHERE octet_length(encode(line)) > 9 AND starts_with(line, '<row Id=')
-),
-u_good AS (
-  -- Well-formed: one row element, no repeated attribute, only known references.
-  SELECT line, map_from_entries(list_zip(names, list_transform(raw, lambda v: array_to_string(list_transform(
-        string_split(replace(replace(replace(v, chr(9), ' '), chr(10), ' '), chr(13), ' '), '&'),
-        lambda p, i: CASE
-          WHEN i = 1 THEN p
-          WHEN starts_with(p, 'lt;') THEN '<' || p[4:]
-          WHEN starts_with(p, 'gt;') THEN '>' || p[4:]
-          WHEN starts_with(p, 'amp;') THEN '&' || p[5:]
-          WHEN starts_with(p, 'quot;') THEN '"' || p[6:]
-          WHEN starts_with(p, 'apos;') THEN '''' || p[6:]
-          WHEN starts_with(p, '#x') THEN COALESCE(chr(TRY_CAST('0x' || split_part(p[3:], ';', 1) AS INTEGER)), '')
-                                         || p[strpos(p, ';') + 1:]
-          ELSE COALESCE(chr(TRY_CAST(split_part(p[2:], ';', 1) AS INTEGER)), '') || p[strpos(p, ';') + 1:]
-        END), '')))) AS a
-  FROM u_rows
-  WHERE regexp_full_match(line, '<row(\s+[^\s="''<>/&]+\s*=\s*"[^"<]*")*\s*/>\s*')
-    AND len(list_distinct(names)) = len(names)
-    AND len(regexp_extract_all(line, '&')) = len(regexp_extract_all(line, '&(amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);'))
-),
-profiles AS (
-  SELECT DISTINCT ON (user_id) * FROM (
-    SELECT COALESCE(CAST(a['Id'] AS BIGINT), 0) AS user_id,
-           COALESCE(a['DisplayName'], '') AS display_name,
-           COALESCE(CAST(a['Views'] AS BIGINT), 0) AS views,
-           COALESCE(CAST(a['DownVotes'] AS BIGINT), 0) AS down_votes,
-           COALESCE(a['LastAccessDate'], '') AS last_access_date,
-           COALESCE(CAST(a['Reputation'] AS BIGINT), 0) AS reputation,
-           COALESCE(CAST(a['UpVotes'] AS BIGINT), 0) AS up_votes,
-           COALESCE(a['CreationDate'], '') AS creation_date,
-           COALESCE(a['AboutMe'], '') AS about_me,
-           COALESCE(a['ProfileImageUrl'], '') AS profile_image_url,
-           COALESCE(a['WebsiteUrl'], '') AS website_url,
-           COALESCE(a['Location'], '') AS location,
-           COALESCE(CAST(a['Age'] AS BIGINT), 0) AS age,
-           COALESCE(CAST(a['AccountId'] AS BIGINT), 0) AS account_id
-    FROM u_good)
-)
 SELECT user_id, display_name, views, down_votes, last_access_date, reputation, up_votes, creation_date, about_me, profile_image_url, website_url, location, age, account_id FROM profiles WHERE contains(lower(display_name), 'an') OR contains(lower(location), 'oslo')

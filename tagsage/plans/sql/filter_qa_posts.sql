@@ -1,35 +1 @@
-WITH p_rows AS (
-  -- Row lines: leading white space stripped, over 9 bytes, starting with <row Id=
-  SELECT line,
-         regexp_extract_all(line, '([^\s="''<>/&]+)\s*=\s*"([^"]*)"', 1) AS names,
-         regexp_extract_all(line, '([^\s="''<>/&]+)\s*=\s*"([^"]*)"', 2) AS raw
-  FROM (SELECT regexp_replace(value, '^[ \t\r\n\x0b\f]+', '') AS line FROM post_dump)
-  WHERE octet_length(encode(line)) > 9 AND starts_with(line, '<row Id=')
-),
-p_good AS (
-  -- Well-formed: one row element, no repeated attribute, only known references.
-  SELECT line, map_from_entries(list_zip(names, list_transform(raw, lambda v: array_to_string(list_transform(
-        string_split(replace(replace(replace(v, chr(9), ' '), chr(10), ' '), chr(13), ' '), '&'),
-        lambda p, i: CASE
-          WHEN i = 1 THEN p
-          WHEN starts_with(p, 'lt;') THEN '<' || p[4:]
-          WHEN starts_with(p, 'gt;') THEN '>' || p[4:]
-          WHEN starts_with(p, 'amp;') THEN '&' || p[5:]
-          WHEN starts_with(p, 'quot;') THEN '"' || p[6:]
-          WHEN starts_with(p, 'apos;') THEN '''' || p[6:]
-          WHEN starts_with(p, '#x') THEN COALESCE(chr(TRY_CAST('0x' || split_part(p[3:], ';', 1) AS INTEGER)), '')
-                                         || p[strpos(p, ';') + 1:]
-          ELSE COALESCE(chr(TRY_CAST(split_part(p[2:], ';', 1) AS INTEGER)), '') || p[strpos(p, ';') + 1:]
-        END), '')))) AS a
-  FROM p_rows
-  WHERE regexp_full_match(line, '<row(\s+[^\s="''<>/&]+\s*=\s*"[^"<]*")*\s*/>\s*')
-    AND len(list_distinct(names)) = len(names)
-    AND len(regexp_extract_all(line, '&')) = len(regexp_extract_all(line, '&(amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);'))
-),
-posts AS (
-  SELECT CAST(a['Id'] AS BIGINT) AS post_id, a['PostTypeId'] AS post_type,
-         CAST(a['ParentId'] AS BIGINT) AS parent_id, CAST(a['OwnerUserId'] AS BIGINT) AS owner_id,
-         a['Tags'] AS tags, a['CreationDate'] AS creation_date
-  FROM p_good
-)
 SELECT post_id, post_type, parent_id, owner_id, tags FROM posts WHERE post_type IN ('1', '2')

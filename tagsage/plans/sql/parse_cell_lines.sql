@@ -1,11 +1 @@
-WITH cells AS (
-  SELECT load_id, json_extract_string(value, '$.Col_Key') AS row_key,
-         json_extract_string(value, '$.Col_Family') AS family,
-         json_extract_string(value, '$.Col_Name') AS qualifier, value
-  FROM cell_loads
-  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
-    AND json_extract_string(value, '$.Col_Key') IS NOT NULL
-    AND json_extract_string(value, '$.Col_Family') IS NOT NULL
-    AND json_extract_string(value, '$.Col_Name') IS NOT NULL
-)
 SELECT load_id, row_key, family, qualifier, value FROM cells

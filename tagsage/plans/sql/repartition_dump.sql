@@ -1,2 +1,4 @@
-WITH lines AS (SELECT value FROM post_dump)
+WITH lines AS (
+  SELECT value FROM post_dump
+)
 SELECT value FROM lines

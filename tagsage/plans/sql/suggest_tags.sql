@@ -1,2 +1,4 @@
-WITH v AS (SELECT tag FROM tag_vocabulary)
+WITH v AS (
+  SELECT tag FROM tag_vocabulary
+)
 SELECT tag FROM v WHERE contains(lower(tag), lower(''))

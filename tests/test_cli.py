@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 
 from tagsage.__main__ import main
+from tagsage.plans.expected_sql import all_queries
 
 
 def test_list_names_every_job(capsys):
     assert main(["list"]) == 0
     names = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
-    assert {"build_expertise_index", "search_experts_batch", "stream_vote_tallies", "load_schema_spec"} <= names
-    assert len(names) == 75
+    assert {*all_queries(), "sample_dump_lines", "stream_vote_tallies"} <= names
 
 
 def test_run_writes_a_job_result(spark, data_root, scratch):
