@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsage.llm import (
-    lexical, licences, mixing, neardup, negatives, neighbours, packing, pagetext, passages, patternpacking, quality, quality_signals, toxicity, wordpieces,
+    lexical, licences, mixing, neardup, neighbours, packing, pagetext, passages, patternpacking, quality, quality_signals, toxicity, wordpieces,
 )
 
 #: Labels of documents with this remainder are never learned from, so that accuracy can be measured on them.
@@ -127,14 +127,3 @@ def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all tokenised documents into few sequences; ``ids_crc32`` sums up a piece's token ids."""
     packed = patternpacking.pack_documents(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
-
-
-def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Negatives that score just below the positives of every fiftieth vector.
-
-    Every seventh vector first takes the next label, as mislabelled rows would.
-    """
-    vectors = read(spark, folder, "embeddings")
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    rows = negatives.whole_vectors(vectors.withColumn("label", label))
-    return negatives.mine_negatives(rows, rows.filter("id % 50 = 0"))
