@@ -3,12 +3,20 @@
     python -m tagsage list
     python -m tagsage run JOB DATA_DIR [--out FOLDER] [--format parquet|json] [--show N]
     python -m tagsage build --spec S --users U --posts P --votes V --out FOLDER [--accept-votes as_bonus]
-    python -m tagsage search --build FOLDER TAG [TAG ...] [--k 5] [--top-n 100]
+    python -m tagsage search (--build FOLDER | --cells FOLDER) TAG [TAG ...] [--k 5] [--top-n 100]
+    python -m tagsage load-cells FILES --out FOLDER
+    python -m tagsage split DUMP --out FOLDER [--parts 1000]
+    python -m tagsage sample DUMP --out FOLDER [--n 100000] [--seed 0]
+    python -m tagsage profile DUMP
 
 ``run`` executes one job over a folder of input tables and either writes its
 result to ``--out`` or shows its first rows. ``build`` writes a committed
 index snapshot under ``--out`` and prints its folder; ``search`` answers one
-skill list against such a snapshot folder.
+skill list against such a snapshot folder. ``load-cells`` adds JSON cell lines to
+the serving table under ``--out`` and prints the new snapshot's folder; ``search
+--cells`` answers from it with one JSON document. The last three work on one dump, a
+plain or gzip text file or a folder of parts: rewrite it as parts, draw a
+sample, or show which attributes its rows have.
 """
 
 from __future__ import annotations
@@ -52,10 +60,24 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--accept-votes", default="as_downvote", choices=["as_downvote", "as_bonus"])
     build.add_argument("--line-format", choices=["text", "parquet"])
     find = sub.add_parser("search", help="answer one skill list against a build snapshot")
-    find.add_argument("--build", required=True, help="a committed build folder")
+    index = find.add_mutually_exclusive_group(required=True)
+    index.add_argument("--build", help="a committed build folder")
+    index.add_argument("--cells", help="a snapshot folder of the serving table")
     find.add_argument("tags", nargs="+")
     find.add_argument("--k", type=int, default=5)
     find.add_argument("--top-n", type=int, default=100)
+    load = sub.add_parser("load-cells", help="add JSON cell lines to a serving table")
+    load.add_argument("files")
+    split = sub.add_parser("split", help="rewrite a dump as plain-text parts")
+    split.add_argument("--parts", type=int, default=1000)
+    sample = sub.add_parser("sample", help="draw a trial sample of a dump's lines")
+    sample.add_argument("--n", type=int, default=100_000)
+    sample.add_argument("--seed", type=int, default=0)
+    profile = sub.add_parser("profile", help="show which attributes a dump's rows have")
+    for command in (split, sample, profile):
+        command.add_argument("dump")
+    for command in (load, split, sample):
+        command.add_argument("--out", required=True, help="results go to a new folder in here")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -82,6 +104,29 @@ def main(argv: list[str] | None = None) -> int:
             accept_votes=args.accept_votes, line_format=args.line_format,
         )
         print(result.root)
+    elif args.command == "load-cells":
+        from tagsage.plans.serving import load_cell_files
+
+        print(load_cell_files(spark, args.out, args.files))
+    elif args.command in ("split", "sample", "profile"):
+        from tagsage.operators.parsing import dump_attribute_profile
+        from tagsage.plans import datasets
+
+        lines = spark.read.text(args.dump, lineSep="\n")
+        if args.command == "split":
+            folder, count = datasets.repartition_dump(spark, lines, args.out, args.parts)
+            print(f"{folder}\t{count} lines")
+        elif args.command == "sample":
+            print(datasets.sample_dump(spark, lines, args.out, args.n, args.seed)[0])
+        else:
+            for row in dump_attribute_profile(lines, "dump").orderBy("attribute").toLocalIterator():
+                print(f"{row['attribute']}\t{row['row_count']}\t{'required' if row['required'] else 'optional'}")
+    elif args.cells:
+        from tagsage.operators import cellsearch, search
+
+        request = search.single_request(spark, args.tags)
+        found = cellsearch.search_cells(request, spark.read.parquet(f"{args.cells}/cells"), args.k)
+        print(cellsearch.cell_responses(found, request).first()["json"])
     else:
         from tagsage.operators import search
         from tagsage.plans.index import IndexBuild

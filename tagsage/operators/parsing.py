@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tagsage.functions.columns import snake_case
 from tagsage.sources.xmlrows import (
+    ATTRIBUTE,
     ATTRIBUTE_NAME,
-    ATTRIBUTE_VALUE,
     XML_OPTIONS,
     malformed,
     parse_row_lines,
@@ -53,7 +53,13 @@ def post_rows(lines: DataFrame) -> DataFrame:
     return posts_from_parsed(parsed_rows(lines, POST_ATTRIBUTES))
 
 
-def posts_from_parsed(parsed: DataFrame) -> DataFrame:
+def posts_with_accepted_answers(parsed: DataFrame) -> DataFrame:
+    """Typed posts with ``accepted_answer_id``, from rows parsed with that attribute too."""
+    accepted = F.col("attrs.AcceptedAnswerId").cast("bigint").alias("accepted_answer_id")
+    return posts_from_parsed(parsed, accepted)
+
+
+def posts_from_parsed(parsed: DataFrame, *more: Column) -> DataFrame:
     """Typed posts from parsed post row lines (``attrs`` and ``reason``)."""
     p = well_formed(parsed)
     a = "attrs."
@@ -64,6 +70,7 @@ def posts_from_parsed(parsed: DataFrame) -> DataFrame:
         F.col(a + "OwnerUserId").cast("bigint").alias("owner_id"),
         F.col(a + "Tags").alias("tags"),
         F.col(a + "CreationDate").alias("creation_date"),
+        *more,
     )
 
 
@@ -90,19 +97,17 @@ def votes_from_parsed(parsed: DataFrame) -> DataFrame:
 def post_attribute_maps(lines: DataFrame) -> DataFrame:
     """``post_id, attributes``: every attribute of a well-formed post row as a
     name-to-text map, with no declared schema. Names that differ in case are
-    different; values are decoded and stay text (``'007'``)."""
-    p = well_formed(parsed_rows(lines, ["Id"]))
-
-    def decoded(quoted: Column) -> Column:
-        element = F.concat(F.lit("<row v="), quoted, F.lit("/>"))
-        return F.from_xml(element, "v string", XML_OPTIONS)["v"]
+    different; values are decoded and stay text (``'007'``).
 
-    names = F.regexp_extract_all("line", F.lit(ATTRIBUTE_NAME), 1)
-    quoted = F.regexp_extract_all("line", F.lit(ATTRIBUTE_VALUE), 1)
-    return p.select(
-        F.col("attrs.Id").cast("bigint").alias("post_id"),
-        F.map_from_arrays(names, F.transform(quoted, decoded)).alias("attributes"),
-    )
+    Each attribute is first written as an element ``<a n="name" v="value"/>``, so one
+    parse reads them all into one list, whatever their names are.
+    """
+    p = well_formed(parsed_rows(lines, ["Id"]))
+    elements = F.regexp_replace("line", ATTRIBUTE, '<a n="$1" v=$2/>')
+    row = F.regexp_replace(F.regexp_replace(elements, "^<row", "<row>"), r"(?:/>|></row[ \t\r\n]*>)[ \t\r\n]*$", "</row>")
+    read = F.from_xml(row, "a array<struct<n: string, v: string>>", XML_OPTIONS)
+    one = p.select(F.inline(F.array(F.struct(F.col("attrs.Id").cast("bigint").alias("post_id"), read["a"].alias("_a")))))
+    return one.select("post_id", F.map_from_arrays("_a.n", "_a.v").alias("attributes"))
 
 
 def dump_attribute_profile(lines: DataFrame, dump: str) -> DataFrame:

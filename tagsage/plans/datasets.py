@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tagsage.operators.parsing import dump_attribute_profile
 from tagsage.sources import snapshots
 
 
@@ -42,38 +43,35 @@ def sample_lines(lines: DataFrame, n: int = 100_000, seed: int = 0) -> DataFrame
     """Exactly ``min(n, count)`` line occurrences drawn without replacement.
 
     Every occurrence gets a pseudo-random key and the ``n`` smallest keys are
-    kept. The cut-off key is found first from the keys alone (a per-task
-    top-n and one merge of small keys, so line text is never gathered), and
-    the lines are then filtered by it. With an ``occurrence`` column (see
-    ``occurrence_lines``) the key is a seeded hash of it, so the same seed and
-    input give the same lines however the input is split, and the first pass
-    reads no line text; otherwise it is a seeded ``rand``, repeatable for the
-    same split.
+    kept. The cut-off key is found from the keys alone: counts per range of keys
+    tell in which range it lies, twice over, and only the few keys of the last
+    range are sorted. No task and no driver ever holds the ``n`` keys.
+
+    With an ``occurrence`` column (see ``occurrence_lines``) the key is a seeded hash
+    of it, so the same seed and input give the same lines however the input is
+    split; otherwise it hashes the line's number, repeatable for the same split.
     """
-    by_occurrence = "occurrence" in lines.columns
-    if by_occurrence:
-        # The occurrence breaks ties between equal hashes, so keys are unique.
-        key = F.struct(F.xxhash64(F.lit(seed), "occurrence").alias("h"), F.col("occurrence").alias("o"))
-    else:
-        key = F.rand(seed)
-    keyed = lines.select("value", key.alias("_k"))
-    cut = keyed.select("_k").orderBy("_k").limit(n).agg(F.max("_k").alias("_cut")).first()["_cut"]
+    occurrence = F.col("occurrence") if "occurrence" in lines.columns else F.struct(F.monotonically_increasing_id().alias("line"))
+    numbered = lines.select("value", F.struct(F.xxhash64(F.lit(seed), occurrence).alias("h"), occurrence.alias("o")).alias("_k"))
+    keys, left = numbered.select("_k"), n
+    for shift in (48, 32):
+        span = F.shiftright("_k.h", shift)
+        before = 0
+        for row in keys.groupBy(span.alias("span")).agg(F.count(F.lit(1)).alias("n")).orderBy("span").collect():
+            if before + row["n"] >= left:
+                break
+            before += row["n"]
+        else:
+            return lines.select("value")
+        keys, left = keys.where(span == row["span"]), left - before
+    cut = keys.orderBy("_k").limit(left).agg(F.max("_k").alias("cut")).first()["cut"]
     if cut is None:
-        return keyed.select("value").limit(0)
-    if by_occurrence:
-        o = cut["o"]
-        bound = F.struct(
-            F.lit(cut["h"]).cast("bigint").alias("h"),
-            F.struct(*[F.lit(o[f]).cast(t).alias(f) for f, t in _occurrence_fields(lines)]).alias("o"),
-        )
-    else:
-        bound = F.lit(cut)
-    return keyed.where(F.col("_k") <= bound).select("value")
-
-
-def _occurrence_fields(lines: DataFrame) -> list[tuple[str, str]]:
-    fields = lines.schema["occurrence"].dataType.fields
-    return [(f.name, f.dataType.simpleString()) for f in fields]
+        return lines.select("value").limit(0)
+    fields = numbered.schema["_k"].dataType["o"].dataType.fields
+    bound = F.struct(
+        F.lit(cut["h"]).alias("h"), F.struct(*[F.lit(cut["o"][f.name]).cast(f.dataType).alias(f.name) for f in fields]).alias("o")
+    )
+    return numbered.where(F.col("_k") <= bound).select("value")
 
 
 def sample_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: int = 100_000,
@@ -85,3 +83,24 @@ def sample_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: int = 1
     total = lines.count()
     snapshots.commit(spark, folder, f"sample of {total} lines")
     return folder, total
+
+
+def prepare_dump_file(spark: SparkSession, dump: str, path: str, out_root: str, parts: int = 1000,
+                      n: int = 100_000, seed: int = 0) -> DataFrame:
+    """Make one dump ready for work: ``dump, line_count, sample_count, required_attributes, optional_attributes``.
+
+    ``path`` is a plain or gzip text file or a folder of parts. It is read once
+    and written as ``parts`` plain-text parts under ``out_root``, since a gzip file
+    can only be read by one task. The sample and the attribute names come from the
+    parts. Parts and sample go to a new folder each.
+    """
+    folder, count = repartition_dump(spark, spark.read.text(path, lineSep="\n").select("value"), f"{out_root}/{dump}/parts", parts)
+    lines = spark.read.text(folder, lineSep="\n")
+    sample, _ = sample_dump(spark, lines, f"{out_root}/{dump}/sample", n, seed)
+    drawn = spark.read.text(sample, lineSep="\n").count()
+    profile = dump_attribute_profile(lines, dump)
+    names = lambda required: F.array_sort(F.collect_list(F.when(F.col("required") == required, F.col("attribute"))))
+    return profile.agg(names(True).alias("required_attributes"), names(False).alias("optional_attributes")).select(
+        F.lit(dump).alias("dump"), F.lit(count).cast("bigint").alias("line_count"), F.lit(drawn).cast("bigint").alias("sample_count"),
+        "required_attributes", "optional_attributes",
+    )

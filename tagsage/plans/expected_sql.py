@@ -32,16 +32,18 @@ def _steps(sql: str) -> tuple[dict[str, str], str]:
 
 
 def expected_sql(job: str) -> str:
-    """The job's whole statement: its own steps after the shared ones it uses, or in their place."""
+    """The job's whole statement: the shared steps it needs, its own ones or in their place, each after those it reads."""
     own, select = _steps(_read(job))
-    steps = _steps(_read("shared/steps"))[0] | own
-    used, text = set(), [select]
-    while text:
-        new = {name for name in steps if name not in used and re.search(rf"\b{name}\b", text[-1])}
-        used |= new
-        text[-1:] = [steps[name] for name in new]
-    chosen = ",\n".join(f"{name} AS (\n{body}\n)" for name, body in steps.items() if name in used)
-    return f"WITH {chosen}\n{select}" if chosen else select
+    steps, needed = _steps(_read("shared/steps"))[0] | own, {}
+
+    def need(text: str) -> None:
+        for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text):
+            if name in steps and name not in needed and steps[name] is not text:
+                need(steps[name])
+                needed[name] = f"{name} AS (\n{steps[name]}\n)"
+
+    need(select)
+    return f"WITH {',\n'.join(needed.values())}\n{select}" if needed else select
 
 
 def all_queries() -> dict[str, str]:

@@ -27,7 +27,7 @@ from tagsage.sources.xmlrows import is_row_line, parse_row_lines, row_lines
 
 # Version of the typed tables' layout; stored tables of another version are
 # rebuilt rather than read.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 OUTPUT = {"users": "profiles", "posts": "posts", "votes": "votes"}
 
@@ -45,6 +45,9 @@ class IngestedTables:
         return spark.read.parquet(self.path(table))
 
     def posts(self, spark: SparkSession) -> DataFrame:
+        return self.posts_with_accepted_answers(spark).drop("accepted_answer_id")
+
+    def posts_with_accepted_answers(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "posts")
 
     def votes(self, spark: SparkSession) -> DataFrame:
@@ -72,7 +75,7 @@ def write_tables(spark: SparkSession, root: str, paths: dict[str, str], fields:
     ``quarantine`` (partitioned by dump) into ``root``, then commit it."""
     attrs = {
         "users": [f.name for f in fields],
-        "posts": parsing.POST_ATTRIBUTES,
+        "posts": [*parsing.POST_ATTRIBUTES, "AcceptedAnswerId"],
         "votes": parsing.VOTE_ATTRIBUTES,
     }
     # Profiles are range-partitioned and sorted by id, so lookups by id skip
@@ -81,7 +84,7 @@ def write_tables(spark: SparkSession, root: str, paths: dict[str, str], fields:
         "users": lambda p: profiles.profiles_from_parsed(p, fields)
         .repartitionByRange(profiles.KEY)
         .sortWithinPartitions(profiles.KEY),
-        "posts": parsing.posts_from_parsed,
+        "posts": parsing.posts_with_accepted_answers,
         "votes": parsing.votes_from_parsed,
     }
 

@@ -20,7 +20,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsage.operators import parsing, profiles, ranking, reports, reputation, search, serving
+from tagsage.operators import backtest, cellsearch, network, parsing, profiles, ranking, reports, reputation, search, serving
 from tagsage.plans import datasets, ingest, serving as serving_jobs
 from tagsage.plans.index import IndexBuild, stored_index
 from tagsage.plans.ingest import IngestedTables, stored_tables
@@ -554,6 +554,51 @@ def publish_index_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{version}/cells")
 
 
+def search_from_serving_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every search request from the stored cells alone, as a live search does;
+    the results are written as a table and as one JSON response per request."""
+    i = Inputs(spark, data_dir)
+    folder = snapshots.new_version(_out(spark, "cell_search"))
+    cellsearch.search_cells(i.requests(), i.serving_table()).write.parquet(f"{folder}/results")
+    stored = spark.read.parquet(f"{folder}/results")
+    cellsearch.cell_responses(stored, i.requests()).write.parquet(f"{folder}/responses")
+    snapshots.commit(spark, folder)
+    return stored
+
+
+def audit_serving_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard entries that the users' own cells don't back, with the fault, since the
+    kinds of cell are loaded separately and can drift apart."""
+    return cellsearch.audit_cells(Inputs(spark, data_dir).serving_table())
+
+
+# Views without votes, and the test of the ranking.
+
+def answer_network_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's authority in each tag by whose questions they answer: a second opinion
+    on expertise that needs no votes."""
+    return network.network_ranks(network.answer_links(Inputs(spark, data_dir).posts()))
+
+
+def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tags go together on questions, to widen a search to neighbouring skills."""
+    return network.related_tags(Inputs(spark, data_dir).posts())
+
+
+def backtest_expert_search(spark: SparkSession, data_dir: str, since: str = "2017-01-01") -> DataFrame:
+    """How often a search for a question's tags finds the person whose answer was then
+    accepted, per tag. The ranks know nothing from ``since`` on. The outcome of every
+    question and the overall hit rate are written too."""
+    i = Inputs(spark, data_dir)
+    folder = snapshots.new_version(_out(spark, "backtest"))
+    posts = i.tables().posts_with_accepted_answers(spark)
+    backtest.question_outcomes(posts, i.votes(), since, K, TOP_N).write.parquet(f"{folder}/outcomes")
+    outcomes = spark.read.parquet(f"{folder}/outcomes")
+    backtest.overall_hit_rate(outcomes).write.parquet(f"{folder}/overall")
+    snapshots.commit(spark, folder, f"since {since}")
+    return backtest.hit_rates(outcomes)
+
+
 # Dataset utilities.
 
 def repartition_dump(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:

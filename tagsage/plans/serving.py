@@ -60,6 +60,15 @@ def load_cell_batches(spark: SparkSession, root: str, loads: DataFrame, on_top:
     return _load(spark, root, loads, base=base)
 
 
+def load_cell_files(spark: SparkSession, root: str, path: str) -> str:
+    """Load a file or folder of JSON cell lines as the newest batch of the serving
+    table under ``root``; returns the new snapshot's folder. Bad lines go to its quarantine."""
+    base = snapshots.latest_version(spark, root)
+    last = spark.read.parquet(f"{base}/cells").agg(F.max("load_id")).first()[0] if base else None
+    lines = spark.read.text(path, lineSep="\n").select(F.lit((last or 0) + 1).cast("bigint").alias("load_id"), "value")
+    return _load(spark, root, lines, base=base)
+
+
 def stored_serving_table(spark: SparkSession, loads_path: str) -> str:
     """The committed serving snapshot of the cell batches at ``loads_path``
     (a table of ``load_id, value``), loaded only when none matches the input's

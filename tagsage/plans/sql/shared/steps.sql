@@ -230,4 +230,18 @@ top AS (
 attached AS (
   SELECT t.query_id, t.position, t.user_id, t.match_score, p.display_name, p.views, p.down_votes, p.last_access_date, p.reputation, p.up_votes, p.creation_date, p.about_me, p.profile_image_url, p.website_url, p.location, p.age, p.account_id
   FROM top t JOIN profiles p ON t.user_id = p.user_id
+),
+entries AS (
+  SELECT row_key AS tag, CAST(i + 1 AS INTEGER) AS position,
+         json_extract_string(value, '$.Users[' || i || '][1]') AS user_key,
+         CAST(json_extract_string(value, '$.Users[' || i || '][0]') AS DOUBLE) AS percentile
+  FROM (SELECT row_key, value, unnest(range(0, coalesce(json_array_length(value, '$.Users'), 0)::BIGINT)) AS i
+        FROM serving WHERE family = 'Score_F' AND qualifier = 'Score')
+),
+own_tags AS (
+  SELECT row_key, json_extract_string(value, '$.Tags[' || i || '][1]') AS tag,
+         max_by(CAST(json_extract_string(value, '$.Tags[' || i || '][0]') AS DOUBLE), i) AS percentile
+  FROM (SELECT row_key, value, unnest(range(0, coalesce(json_array_length(value, '$.Tags'), 0)::BIGINT)) AS i
+        FROM serving WHERE family = 'Tags_F' AND qualifier = 'Tags')
+  GROUP BY 1, 2
 )

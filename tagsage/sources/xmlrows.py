@@ -45,8 +45,8 @@ _ONE_ROW_ELEMENT = (
 # Attribute names, each match consuming its quoted value so that text such as
 # a="b" inside a value is never taken for an attribute.
 ATTRIBUTE_NAME = r"([^ \t\r\n=/>\"'<&]+)[ \t\r\n]*=[ \t\r\n]*(?:\"[^\"]*\"|'[^']*')"
-# The quoted value of each attribute, in the same order.
-ATTRIBUTE_VALUE = r"[^ \t\r\n=/>\"'<&]+[ \t\r\n]*=[ \t\r\n]*(\"[^\"]*\"|'[^']*')"
+# An attribute's name and its quoted value.
+ATTRIBUTE = r"([^ \t\r\n=/>\"'<&]+)[ \t\r\n]*=[ \t\r\n]*(\"[^\"]*\"|'[^']*')"
 _BAD_REFERENCE = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
 _RAW_LT_IN_VALUE = r"=[ \t\r\n]*(?:\"[^\"]*<|'[^']*<)"
 
@@ -106,14 +106,14 @@ def parse_row_lines(rows: DataFrame, fields: list[str]) -> DataFrame:
     """
     extra = [c for c in rows.columns]
     parsed = F.from_xml(F.col("line"), _schema(fields), XML_OPTIONS)
-    one = rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in extra], parsed.alias("_x")))))
-    line = F.col("line")
+    found = F.regexp_extract_all("line", F.lit(ATTRIBUTE_NAME), 1)
+    one = rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in extra], parsed.alias("_x"), found.alias("_names")))))
+    line, names = F.col("line"), F.col("_names")
     # Good lines pay for one structural match; the finer reasons are only
     # worked out for lines that fail.
     shape = F.when(
         ~line.rlike(r"/>[ \t\r\n]*$|</row[ \t\r\n]*>[ \t\r\n]*$"), F.lit("cut off: no element end")
     ).otherwise(F.lit("not exactly one row element"))
-    names = F.regexp_extract_all(line, F.lit(ATTRIBUTE_NAME), 1)
     rejected = F.col(f"_x.{CORRUPT}").isNotNull()
     reason = (
         F.when(~line.rlike(_ONE_ROW_ELEMENT), shape)
@@ -123,7 +123,7 @@ def parse_row_lines(rows: DataFrame, fields: list[str]) -> DataFrame:
         .when(rejected, F.lit("not well-formed XML"))
     )
     # the parser ignores case, so a field counts only if the line has its exact name
-    attrs = F.struct(*[F.when(line.rlike(rf"{_WS}{f}{_WS}*="), F.col(f"_x.{f}")).alias(f) for f in fields])
+    attrs = F.struct(*[F.when(F.array_contains(names, f), F.col(f"_x.{f}")).alias(f) for f in fields])
     return one.select(*extra, attrs.alias("attrs"), reason.alias("reason"))
 
 
