@@ -16,14 +16,15 @@ differing bits never outnumber the differing shingles, and for long texts also
 the tokens. Every pair that could be similar enough is then confirmed on the
 full sets. That happens in two turns, so that a
 large group of mutual near copies does not cause a pair for every two of them:
-first each document is linked with its likeliest partners, and then only pairs
-that are still in different components are looked at.
+at the first level each document is linked with its likeliest partners, and then
+only nodes and pairs that hold different components are looked at, and branch on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ class NearDupSettings:
     trees: int = 10
     branching: float = 1.6
     levels: int = 4
-    node_size: int = 64
+    node_size: int = 2000
     block_size: int = 2000
     slack: float = 0.125
     long_set: int = 2000
@@ -161,30 +162,46 @@ def choose_paths(members: DataFrame, settings: NearDupSettings) -> DataFrame:
     return members.select("id", "node", "tokens").mapInArrow(choose, "node long, id long")
 
 
-def grow_trees(signed: DataFrame, settings: NearDupSettings) -> tuple[DataFrame, DataFrame]:
-    """All nodes with company, as (``node``, ``block``, ``id``), and those still large at the last level, as (``node``, ``id``).
+def enter_nodes(members: DataFrame, settings: NearDupSettings) -> DataFrame:
+    """The children that ``members`` branch to, where they have company: (``node``, ``id``, ``count``)."""
+    placed = choose_paths(members, settings).distinct()
+    sizes = placed.groupBy("node").count().filter("count > 1").withColumnRenamed("node", "in")
+    return placed.join(sizes, F.col("node") == F.col("in")).select("node", "id", "count").checkpoint()
 
-    A node of more than ``node_size`` documents is dealt over several blocks and
-    its documents branch again, down to the last level.
+
+def in_blocks(nodes: DataFrame, settings: NearDupSettings) -> DataFrame:
+    """Deal the documents of each node over blocks of about ``node_size``: (``node``, ``block``, ``id``)."""
+    blocks = F.ceil(F.col("count") / settings.node_size)
+    return nodes.select("node", F.pmod(F.xxhash64("id", "node"), blocks).alias("block"), "id")
+
+
+def still_apart(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes that hold documents of more than one component."""
+    known = components.withColumnRenamed("id", "of")
+    placed = nodes.join(known, F.col("id") == F.col("of"), "left").select("node", F.coalesce("component", "id").alias("component"))
+    mixed = placed.groupBy(F.col("node").alias("in")).agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return nodes.join(mixed, F.col("node") == F.col("in"), "left_semi")
+
+
+def grow_trees(nodes: DataFrame, signed: DataFrame, components: DataFrame, settings: NearDupSettings) -> tuple[DataFrame, DataFrame]:
+    """Branch from the first-level ``nodes`` on, as far as they hold documents still to be compared.
+
+    Returns all such nodes in blocks, as (``node``, ``block``, ``id``), and those still large at
+    the last level, as (``node``, ``id``). A node whose documents are connected already
+    has nothing more to find, so large groups of near copies branch no further.
     """
-    roots = F.explode(F.array(*(F.lit(int(r)) for r in mix(np.arange(1, settings.trees + 1, dtype=np.uint64)).view(np.int64))))
-    members, levels = signed.select("id", "tokens", roots.alias("node")), []
+    levels = []
     for level in range(settings.levels):
-        placed = choose_paths(members, settings).distinct()
-        sizes = placed.groupBy("node").count().filter("count > 1").withColumnRenamed("node", "in")
-        together = placed.join(sizes, F.col("node") == F.col("in")).select("node", "id", "count").checkpoint()
-        blocks = F.ceil(F.col("count") / settings.node_size)
-        levels.append(together.select("node", F.pmod(F.xxhash64("id", "node"), blocks).alias("block"), "id"))
-        large = together.filter(F.col("count") > settings.node_size)
+        nodes = still_apart(nodes, components).checkpoint()
+        levels.append(in_blocks(nodes, settings))
+        large = nodes.filter(F.col("count") > settings.node_size)
         if level + 1 == settings.levels or large.isEmpty():
             break
         # a document's tokens travel once, however many nodes it is in
         visited = large.groupBy(F.col("id").alias("of")).agg(F.collect_list("node").alias("nodes"))
         members = signed.join(visited, F.col("id") == F.col("of")).select("id", "tokens", F.explode("nodes").alias("node"))
-    nodes = levels[0]
-    for more in levels[1:]:
-        nodes = nodes.union(more)
-    return nodes, large.select("node", "id")
+        nodes = enter_nodes(members, settings)
+    return reduce(DataFrame.union, levels), large.select("node", "id")
 
 
 def pair_blocks(crowded: DataFrame, components: DataFrame, settings: NearDupSettings) -> DataFrame:
@@ -326,10 +343,11 @@ def near_duplicates(
     firsts = filled.groupBy("digest").agg(F.min("id").alias("first"), *(F.first(c).alias(c) for c in signs))
     distinct = firsts.select(F.col("first").alias("id"), *signs).checkpoint()
 
-    nodes, crowded = grow_trees(distinct, settings)
-    likely = compare_nodes(nodes, distinct, settings).checkpoint()
-    links = confirm(likely, rows, settings)
-    components = connect(links).checkpoint()
+    roots = F.explode(F.array(*(F.lit(int(r)) for r in mix(np.arange(1, settings.trees + 1, dtype=np.uint64)).view(np.int64))))
+    nodes = enter_nodes(distinct.select("id", "tokens", roots.alias("node")), settings)
+    likely = compare_nodes(in_blocks(nodes, settings), distinct, settings).checkpoint()
+    components = connect(confirm(likely, rows, settings)).checkpoint()
+    nodes, crowded = grow_trees(nodes, distinct, components, settings)
     nodes = nodes.union(pair_blocks(crowded, components, settings))
     others = compare_nodes(nodes, distinct, settings, components).checkpoint()
     if not others.isEmpty():
