@@ -63,10 +63,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix takes that gives sources their target shares."""
+    """How many words of each document a mix takes that gives sources their target shares,
+    in total and in which output shards."""
     mixed = mixing.mix_sources(read(spark, folder, "documents").select("doc_id", "text", "source"))
-    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"])
-    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    shards = F.transform("draws", lambda draw: F.struct(draw["shard"].alias("shard"), draw["words"].alias("words")))
+    taken = F.aggregate("shards", F.lit(0).cast("long"), lambda total, part: total + part["words"])
+    return mixed.withColumn("shards", shards).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "shards")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
