@@ -4,24 +4,41 @@ Every stage takes the session, the documents that the stage before it kept and
 the folder of the input tables. It is written out before the next one starts,
 so a lost executor costs one stage at most. All stages but the last return the
 columns of the documents table.
+
+Documents need ``doc_id``, ``text`` and ``source``; further columns may have any
+name and are carried along. A null text counts as empty: it is never toxic, a
+copy of another, or cut. Rows that share an id are copies of one document and
+fare alike. An empty table passes through all stages. Texts are used whole.
 """
 
 from __future__ import annotations
 
 import uuid
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tagsage.llm import mixing, neardup, packing, passages, queries, toxicity
 from tagsage.sources.snapshots import work_root
 
 
-def _columns(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The columns of ``docs`` from ``rows``, with the character count brought up to date."""
-    return rows.select(*(
-        F.length("text").cast("long").alias(c) if c == "n_chars" and "text" in docs.columns else F.col(f"`{c}`") for c in docs.columns
-    ))
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each document whole in one column ``doc``, beside what the stages read, so that no further column can clash with theirs."""
+    return docs.select("doc_id", "text", "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+
+
+def _documents(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with the text of ``rows`` and its character count."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return rows.select(*(new[c].alias(c) if c in new else F.col(f"doc.`{c}`") for c in docs.columns))
+
+
+@F.pandas_udf(StringType())
+def _readable(kept: pd.Series) -> pd.Series:
+    """The text of some bytes, without parts of characters."""
+    return kept.map(lambda raw: bytes(raw).decode("utf-8", "ignore"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,17 +60,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A cut may fall inside a character; what is left of such a character goes too.
     """
-    cut = passages.remove_repeats(docs).filter(F.size("spans") > 0).select(
-        F.col("doc_id").alias("of"), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("rest")
-    ).dropDuplicates(["of"])
-    joined = docs.join(cut, F.col("doc_id") == F.col("of"), "left")
+    cut = passages.remove_repeats(docs.select("doc_id", "text")).filter(F.size("spans") > 0)
+    cut = cut.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("of"), _readable("kept").alias("rest"))
+    joined = _whole(docs).join(cut, F.col("doc_id") == F.col("of"), "left")
     text = F.when(F.col("of").isNull(), F.col("text")).otherwise(F.col("rest"))
-    return _columns(docs, joined.withColumn("text", text).filter(F.col("of").isNull() | (F.trim("text") != "")))
+    return _documents(docs, joined.withColumn("text", text).filter(F.col("of").isNull() | (F.trim("text") != "")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents so that sources reach their target shares."""
-    return _columns(docs, mixing.mixed_documents(mixing.mix_sources(docs), docs.columns))
+    return _documents(docs, mixing.mixed_documents(mixing.mix_sources(_whole(docs)), ["doc", "text"]))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
