@@ -2,7 +2,7 @@
 
 The tokenizers library defines the ids. Corpora hold millions of rare words,
 which it takes several microseconds each, so ordinary words (ASCII without
-apostrophes and the letters of Latin-1) go through the same merges here for
+apostrophes or bars and the letters of Latin-1) go through the same merges here for
 many words at a time. All other words are given to the library.
 """
 
@@ -23,7 +23,7 @@ _CLASS[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = _LETTER
 _CLASS[0x30:0x3A] = _DIGIT
 _PLAIN = np.zeros(256, bool)
 _PLAIN[0x21:0x7F] = True
-_PLAIN[ord("'")] = False
+_PLAIN[[ord("'"), ord("|")]] = False  # special tokens are written <|...|>
 _NO_MERGE = np.int64(1) << 31
 
 
@@ -61,14 +61,13 @@ class PairRanks:
 class WordTokens:
     """Tokenises texts with a tokenizer file whose entries end words with ``</w>``,
     lower-case all text and never join across white space. Special tokens
-    written in a text are ordinary text. ``end_id`` closes each text.
+    written in a text have their own ids, as the library gives them. ``end_id`` closes each text.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.end_id = end_id
         with open(tokenizer_file, encoding="utf-8") as f:
             model = json.load(f)["model"]

@@ -161,7 +161,6 @@ def test_packing_gives_back_the_tokens(docs, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = packing.pack_documents(docs, path, 256).withColumn("tokens", packing.token_ids(F.col("ids"))).collect()
     assert len({r["sequence_id"] for r in rows}) == len(rows)
     for i, text in enumerate(texts):
