@@ -13,6 +13,7 @@ fare alike. An empty table passes through all stages. Texts are used whole.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 import pandas as pd
@@ -41,6 +42,16 @@ def _readable(kept: pd.Series) -> pd.Series:
     return kept.map(lambda raw: bytes(raw).decode("utf-8", "ignore"))
 
 
+def _clear_finished(spark: SparkSession) -> None:
+    """Have Spark delete what finished stages left on disk.
+
+    It drops shuffle files and checkpoints once the driver has collected the
+    objects they belong to as garbage, which may otherwise be long after.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are probably toxic."""
     labels = queries.read(spark, sf_dir, "labels").filter(~F.expr(queries.HELD_OUT))
@@ -51,6 +62,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _clear_finished(spark)
     others = neardup.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
@@ -60,6 +72,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A cut may fall inside a character; what is left of such a character goes too.
     """
+    _clear_finished(spark)
     cut = passages.remove_repeats(docs.select("doc_id", "text")).filter(F.size("spans") > 0)
     cut = cut.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("of"), _readable("kept").alias("rest"))
     joined = _whole(docs).join(cut, F.col("doc_id") == F.col("of"), "left")
@@ -69,6 +82,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents so that sources reach their target shares."""
+    _clear_finished(spark)
     return _documents(docs, mixing.mixed_documents(mixing.mix_sources(_whole(docs)), ["doc", "text"]))
 
 
