@@ -161,6 +161,8 @@ def test_packing_gives_back_the_tokens(docs, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
+    texts = [*texts, "a|b <|endoftext|>x<|startoftext|> <|EndOfText|> <|endoftext"]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame([(len(texts) - 1, texts[-1])], "doc_id long, text string"))
     rows = packing.pack_documents(docs, path, 256).withColumn("tokens", packing.token_ids(F.col("ids"))).collect()
     assert len({r["sequence_id"] for r in rows}) == len(rows)
     for i, text in enumerate(texts):
