@@ -35,8 +35,8 @@ def profile_columns(fields: list[SpecField]) -> list[str]:
     return [KEY] + [profile_column(n) for n in names]
 
 
-def profiles_from_parsed(parsed: DataFrame, fields: list[SpecField]) -> DataFrame:
-    """Typed profiles from parsed user row lines (``attrs`` and ``reason``)."""
+def typed_profiles(parsed: DataFrame, fields: list[SpecField], *more: Column) -> DataFrame:
+    """A typed profile per parsed user row line (``attrs`` and ``reason``)."""
     cols: dict[str, Column] = {}
     for f in fields:
         raw = F.col(f"attrs.`{f.name}`")
@@ -47,7 +47,12 @@ def profiles_from_parsed(parsed: DataFrame, fields: list[SpecField]) -> DataFram
         else:
             cols[profile_column(f.name)] = F.coalesce(raw, F.lit(f.default_value))
     ordered = [cols[c].alias(c) for c in profile_columns(fields)]
-    return well_formed(parsed).select(*ordered).dropDuplicates([KEY])
+    return well_formed(parsed).select(*ordered, *more)
+
+
+def profiles_from_parsed(parsed: DataFrame, fields: list[SpecField]) -> DataFrame:
+    """One typed profile per user from parsed user row lines."""
+    return typed_profiles(parsed, fields).dropDuplicates([KEY])
 
 
 def project_user_profiles(lines: DataFrame, fields: list[SpecField]) -> DataFrame:

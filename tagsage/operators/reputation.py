@@ -188,28 +188,13 @@ def tagged_post_skeleton(posts: DataFrame) -> DataFrame:
     every attributable question and tag-inheriting answer, before votes.
 
     Incremental jobs keep this and join it with changing tallies; ``parent_id``
-    (null on questions) tells which answers a question lends its tags to.
+    (null on questions) tells which answers a question lends its tags to. It works
+    on a stream of posts too: each answer comes out once its question is there.
     """
     questions = tagged_questions(posts)
     return _skeleton_rows(inherit_question_tags(parented_answers(posts), questions), questions)
 
 
-def skeleton_increment(new_posts: DataFrame, old_posts: DataFrame) -> DataFrame:
-    """The skeleton rows that appear when ``new_posts`` arrive after
-    ``old_posts``: new answers with every question so far, earlier answers
-    with the new questions, and the new questions themselves. Each pair is
-    produced once, so appending increments gives exactly the skeleton of all
-    posts. The new side is small, so each join touches only matching keys of
-    the stored posts.
-    """
-    new_q = tagged_questions(new_posts)
-    all_q = tagged_questions(old_posts).unionByName(new_q)
-    inherited = inherit_question_tags(parented_answers(new_posts), all_q).unionByName(
-        inherit_question_tags(parented_answers(old_posts), new_q)
-    )
-    return _skeleton_rows(inherited, new_q)
-
-
 def scores_from_skeleton(skeleton: DataFrame, tallies: DataFrame, weights: Weights = Weights()) -> DataFrame:
     """``tag, user_id, score`` from a post skeleton and current tallies."""
     voted = skeleton.join(tallies, "post_id")

@@ -74,7 +74,10 @@ def spread(lines: DataFrame) -> DataFrame:
     partitions than cores and is never shuffled here. Inputs that are read
     one task per file (gzip) or are tiny fall under the bound; for them a
     round-robin shuffle is what lets every core take part in the parse.
+    A stream keeps the partitions of its files.
     """
+    if lines.isStreaming:
+        return lines
     parallelism = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() * 4 <= parallelism:
         return lines.repartition(parallelism)

@@ -1,13 +1,16 @@
 """Structured Streaming jobs that keep the index and serving tables current.
 
-Every job reads its input folder as a file stream and handles each
-micro-batch in ``foreachBatch``: it quarantines malformed lines, merges the
-batch into change logs (see ``changelog``), and, for the ranking, re-ranks
-in full every tag the batch touched, since one new vote can move every
-percentile of its tag. Progress lives in the stream's checkpoint folder. A
-stopped job resumes where it left off; a replayed batch rewrites the same
-rows, so no line is lost or counted twice. Lateness never drops data: there
-is no watermark, and every line counts whenever it arrives.
+Lines are parsed once into a table of rows, where malformed lines stay with
+their reason. What must be remembered between micro-batches is Spark's own
+keyed state: vote counts per post, the latest profile per user, the winning
+value per cell, and questions and answers that wait for each other. The ranking
+follows the changes: every tag they touch is ranked anew in full, since one new
+vote can move every percentile of its tag.
+
+Progress lives in the checkpoints. A stopped job resumes where it left off and
+counts no line twice. Lateness never drops data: there is no watermark, and
+every line counts whenever it arrives. So the state grows with the number of
+posts, users and cells, not with the number of votes.
 
 Inputs are folders (or single files) of Parquet tables or text files of
 lines; ``files_per_batch`` bounds how many files one micro-batch takes.
@@ -15,190 +18,96 @@ lines; ``files_per_batch`` bounds how many files one micro-batch takes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsage.operators import parsing, profiles, ranking, reputation, search
-from tagsage.sources import snapshots
 from tagsage.sources.cells import classify_cell_lines
 from tagsage.sources.spec import SpecField
 from tagsage.sources.xmlrows import parse_row_lines, row_lines
-from tagsage.streaming.changelog import BatchFiles, ChangeLog
+from tagsage.streaming.outputs import Outputs, stream_source
 
 TALLY_SCHEMA = "post_id bigint, up bigint, down bigint, accepted bigint"
 RANK_SCHEMA = "tag string, user_id bigint, score bigint, rank bigint, user_count bigint, percentile double"
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, load_id bigint"
-POST_SCHEMA = "post_id bigint, post_type string, parent_id bigint, owner_id bigint, tags string"
-SKELETON_SCHEMA = "post_id bigint, parent_id bigint, post_type string, owner_id bigint, tag string"
-QUARANTINE_SCHEMA = "dump string, line string, reason string"
 ADDRESS = ["row_key", "family", "qualifier"]
-CELL_SCHEMA_COLUMNS = ["row_key", "family", "qualifier", "value", "load_id"]
-
-
-def stream_source(spark: SparkSession, path: str, schema: str = "value string", fmt: str = "parquet",
-                  files_per_batch: int = 1) -> DataFrame:
-    """A file stream over ``path``; a single file is read through a glob that
-    matches only it, since the file source wants folders."""
-    fs, p = snapshots.filesystem(spark, path)
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if fmt == "parquet":
-        return reader.schema(schema).parquet(path)
-    return reader.text(path)
-
-
-def run(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now, then stop; raises the stream's error."""
-    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    query.trigger(availableNow=True).start().awaitTermination()
-
-
-@dataclass(frozen=True)
-class StreamFolders:
-    """Where one streaming job keeps its checkpoint and outputs."""
-
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    def log(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-
-def _quarantine(spark, folders: StreamFolders, bad: DataFrame, batch_id: int) -> None:
-    BatchFiles(folders.log("quarantine"), QUARANTINE_SCHEMA).write(spark, bad, batch_id)
-
-
-def _merge_tallies(spark, tallies: ChangeLog, increments: DataFrame, batch_id: int) -> None:
-    """Add a batch's per-post counts to the tallies as they stood before it."""
-    before = tallies.current(spark, before=batch_id)
-    touched = before.join(increments.select("post_id"), "post_id", "left_semi")
-    merged = increments.alias("i").join(touched.alias("o"), "post_id", "left").select(
-        "post_id",
-        *[(F.col(f"i.{c}") + F.coalesce(F.col(f"o.{c}"), F.lit(0))).alias(c) for c in ("up", "down", "accepted")],
-    )
-    tallies.append(merged, batch_id)
 
 
-def _parsed(batch: DataFrame, fields: list[str]) -> DataFrame:
-    return parse_row_lines(row_lines(batch), fields).persist(StorageLevel.MEMORY_AND_DISK)
+def _parsed(out: Outputs, name: str, lines: DataFrame, fields: list[str]) -> DataFrame:
+    """Parse a stream of dump lines into a table and return a stream over it. A
+    malformed line is kept whole, with its ``reason``, and counts nowhere."""
+    parsed = parse_row_lines(row_lines(lines), fields)
+    kept = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return out.follow(name, out.add(name, kept).schema)
 
 
-def _bad(parsed: DataFrame, dump: str) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(F.lit(dump).alias("dump"), "line", "reason")
+def _tallies(out: Outputs, votes_path: str, accept_votes: str, files_per_batch: int) -> DataFrame:
+    lines = stream_source(out.spark, votes_path, files_per_batch=files_per_batch)
+    votes = parsing.votes_from_parsed(_parsed(out, "vote_rows", lines, parsing.VOTE_ATTRIBUTES))
+    return out.change("tallies", ["post_id"], TALLY_SCHEMA, reputation.tallies_from_votes(votes, accept_votes))
 
 
 def stream_vote_tallies(spark: SparkSession, votes_path: str, root: str, accept_votes: str = "as_downvote",
                         files_per_batch: int = 1) -> DataFrame:
     """Keep per-post tallies current while vote lines arrive; returns the
     current tallies."""
-    folders = StreamFolders(root)
-    tallies = ChangeLog(folders.log("tallies"), ["post_id"], TALLY_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(batch, parsing.VOTE_ATTRIBUTES)
-        try:
-            _quarantine(spark, folders, _bad(parsed, "votes"), batch_id)
-            inc = reputation.tallies_from_votes(parsing.votes_from_parsed(parsed), accept_votes)
-            _merge_tallies(spark, tallies, inc, batch_id)
-        finally:
-            parsed.unpersist()
-
-    run(stream_source(spark, votes_path, files_per_batch=files_per_batch), handle, folders.checkpoint)
-    return tallies.current(spark)
+    return _tallies(Outputs(spark, root), votes_path, accept_votes, files_per_batch)
 
 
 def stream_user_profiles(spark: SparkSession, users_path: str, fields: list[SpecField], root: str,
                          files_per_batch: int = 1) -> DataFrame:
-    """Upsert typed profiles by user id while user lines arrive; returns the
-    current profiles."""
-    folders = StreamFolders(root)
-    no_lines = spark.createDataFrame([], "value string")
+    """Upsert typed profiles by user id while user lines arrive; the line of the
+    newest file wins. Returns the current profiles."""
+    out = Outputs(spark, root)
+    source = stream_source(spark, users_path, files_per_batch=files_per_batch)
+    lines = source.select("value", F.col("_metadata.file_modification_time").alias("arrived"))
+    parsed = _parsed(out, "user_rows", lines, [f.name for f in fields])
+    typed = profiles.typed_profiles(parsed, fields, F.col("arrived"))
     columns = profiles.profile_columns(fields)
-    probe = profiles.profiles_from_parsed(parse_row_lines(row_lines(no_lines), [f.name for f in fields]), fields)
-    table = ChangeLog(folders.log("profiles"), [profiles.KEY], probe.schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(batch, [f.name for f in fields])
-        try:
-            _quarantine(spark, folders, _bad(parsed, "users"), batch_id)
-            table.append(profiles.profiles_from_parsed(parsed, fields), batch_id)
-        finally:
-            parsed.unpersist()
-
-    run(stream_source(spark, users_path, files_per_batch=files_per_batch), handle, folders.checkpoint)
-    return table.current(spark).select(*columns)
+    last = typed.groupBy(profiles.KEY).agg(F.max(F.struct("arrived", *columns)).alias("_last"))
+    current = last.select(*[F.col(f"_last.{c}").alias(c) for c in columns])
+    return out.change("profiles", [profiles.KEY], current.schema, current)
 
 
 def stream_cell_loads(spark: SparkSession, loads_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Merge cell batches into the serving table as they arrive; a later load
     replaces a cell and the greatest value wins within a load."""
-    folders = StreamFolders(root)
-    table = ChangeLog(folders.log("cells"), ["row_key", "family", "qualifier"], CELL_SCHEMA)
+    out = Outputs(spark, root)
+    lines = stream_source(spark, loads_path, "load_id bigint, value string", files_per_batch=files_per_batch)
+    cells = out.follow("cell_rows", out.add("cell_rows", classify_cell_lines(lines)).schema)
+    best = F.max(F.struct("load_id", "value")).alias("_best")
+    merged = cells.where(F.col("reason").isNull()).groupBy(*ADDRESS).agg(best)
+    return out.change("cells", ADDRESS, CELL_SCHEMA, merged.select(*ADDRESS, "_best.value", "_best.load_id"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        c = classify_cell_lines(batch.select("load_id", "value")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            bad = c.where(F.col("reason").isNotNull()).select(
-                F.lit("cells").alias("dump"), F.col("value").alias("line"), "reason"
-            )
-            _quarantine(spark, folders, bad, batch_id)
-            good = c.where(F.col("reason").isNull()).select(*CELL_SCHEMA_COLUMNS)
-            before = table.current(spark, before=batch_id).join(
-                good.select(*ADDRESS).distinct(), ADDRESS, "left_semi"
-            )
-            best = F.max(F.struct("load_id", "value"))
-            merged = good.unionByName(before).groupBy(*ADDRESS).agg(best.alias("_b")).select(
-                *ADDRESS, F.col("_b.value").alias("value"), F.col("_b.load_id").alias("load_id")
-            )
-            table.append(merged, batch_id)
-        finally:
-            c.unpersist()
 
-    source = stream_source(spark, loads_path, "load_id bigint, value string", files_per_batch=files_per_batch)
-    run(source, handle, folders.checkpoint)
-    return table.current(spark)
+def _ranks(out: Outputs, changes: DataFrame, skeleton: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Rank anew every tag that ``changes`` (``tag`` or ``post_id``) touch."""
 
+    def rerank(batch: DataFrame) -> DataFrame:
+        voted = skeleton.join(batch.select("post_id"), "post_id", "left_semi").select("tag")
+        touched = voted.union(batch.select("tag"))
+        scores = reputation.scores_from_skeleton(skeleton.join(touched, "tag", "left_semi"), tallies)
+        return ranking.tag_percentiles(scores)
 
-def _rerank(spark, skeleton: DataFrame, tallies: DataFrame, tags: DataFrame, ranks: ChangeLog,
-            batch_id: int) -> None:
-    """Re-rank in full every tag in ``tags`` and record the new rankings."""
-    part = skeleton.join(tags, "tag", "left_semi")
-    scores = reputation.scores_from_skeleton(part, tallies)
-    ranks.append(ranking.tag_percentiles(scores), batch_id)
+    return out.change("ranks", ["tag"], RANK_SCHEMA, changes, rerank)
+
+
+def _voted_posts(out: Outputs) -> DataFrame:
+    return out.follow("tallies", TALLY_SCHEMA).select(F.lit(None).cast("string").alias("tag"), "post_id")
 
 
 def stream_index_refresh(spark: SparkSession, posts: DataFrame, votes_path: str, root: str,
                          accept_votes: str = "as_downvote", files_per_batch: int = 1) -> DataFrame:
     """Keep the ranks current as votes stream in against fixed parsed posts;
     returns the current ranks."""
-    folders = StreamFolders(root)
-    tallies = ChangeLog(folders.log("tallies"), ["post_id"], TALLY_SCHEMA)
-    ranks = ChangeLog(folders.log("ranks"), ["tag"], RANK_SCHEMA)
+    out = Outputs(spark, root)
+    tallies = _tallies(out, votes_path, accept_votes, files_per_batch)
     skeleton = reputation.tagged_post_skeleton(posts).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parsed(batch, parsing.VOTE_ATTRIBUTES)
-        try:
-            _quarantine(spark, folders, _bad(parsed, "votes"), batch_id)
-            inc = reputation.tallies_from_votes(parsing.votes_from_parsed(parsed), accept_votes)
-            _merge_tallies(spark, tallies, inc, batch_id)
-            touched = skeleton.join(inc.select("post_id"), "post_id", "left_semi").select("tag").distinct()
-            _rerank(spark, skeleton, tallies.current(spark, before=batch_id + 1), touched, ranks, batch_id)
-        finally:
-            parsed.unpersist()
-
     try:
-        run(stream_source(spark, votes_path, files_per_batch=files_per_batch), handle, folders.checkpoint)
+        return _ranks(out, _voted_posts(out), skeleton, tallies)
     finally:
         skeleton.unpersist()
-    return ranks.current(spark)
 
 
 def stream_index_from_dumps(spark: SparkSession, posts_path: str, votes_path: str, root: str,
@@ -206,67 +115,26 @@ def stream_index_from_dumps(spark: SparkSession, posts_path: str, votes_path: st
     """Build the ranks incrementally while post and vote lines both stream in,
     in any order: an answer may come before its question and a vote before
     its post, and each counts once both are in. Returns the current ranks."""
-    folders = StreamFolders(root)
-    post_files = BatchFiles(folders.log("posts"), POST_SCHEMA)
-    skeleton_files = BatchFiles(folders.log("skeleton"), SKELETON_SCHEMA)
-    tallies = ChangeLog(folders.log("tallies"), ["post_id"], TALLY_SCHEMA)
-    ranks = ChangeLog(folders.log("ranks"), ["tag"], RANK_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        p = _parsed(batch.where(F.col("dump") == "posts").select("value"), parsing.POST_ATTRIBUTES)
-        v = _parsed(batch.where(F.col("dump") == "votes").select("value"), parsing.VOTE_ATTRIBUTES)
-        try:
-            _quarantine(spark, folders, _bad(p, "posts").unionByName(_bad(v, "votes")), batch_id)
-            new_posts = parsing.posts_from_parsed(p).select(
-                "post_id", "post_type", "parent_id", "owner_id", "tags"
-            )
-            old_posts = post_files.read(spark, before=batch_id)
-            post_files.write(spark, new_posts, batch_id)
-            inc = reputation.tallies_from_votes(parsing.votes_from_parsed(v), accept_votes)
-            _merge_tallies(spark, tallies, inc, batch_id)
-
-            # Only the skeleton rows these posts complete are new; they are
-            # appended, and the tags they carry are re-ranked together with
-            # the tags of every post whose tally changed.
-            skeleton_files.write(spark, reputation.skeleton_increment(new_posts, old_posts), batch_id)
-            skeleton = skeleton_files.read(spark, before=batch_id + 1)
-            new_rows = skeleton_files.read_batch(spark, batch_id)
-            voted = skeleton.join(inc.select("post_id"), "post_id", "left_semi")
-            touched = new_rows.select("tag").unionByName(voted.select("tag")).distinct()
-            _rerank(spark, skeleton, tallies.current(spark, before=batch_id + 1), touched, ranks, batch_id)
-        finally:
-            p.unpersist()
-            v.unpersist()
-            batch.unpersist()
-
-    posts_stream = stream_source(spark, posts_path, files_per_batch=files_per_batch)
-    votes_stream = stream_source(spark, votes_path, files_per_batch=files_per_batch)
-    both = posts_stream.select(F.lit("posts").alias("dump"), "value").unionByName(
-        votes_stream.select(F.lit("votes").alias("dump"), "value")
-    )
-    run(both, handle, folders.checkpoint)
-    return ranks.current(spark)
+    out = Outputs(spark, root)
+    lines = stream_source(spark, posts_path, files_per_batch=files_per_batch)
+    posts = parsing.posts_from_parsed(_parsed(out, "post_rows", lines, parsing.POST_ATTRIBUTES))
+    skeleton = out.add("skeleton", reputation.tagged_post_skeleton(posts))
+    tallies = _tallies(out, votes_path, accept_votes, files_per_batch)
+    tagged = out.follow("skeleton", skeleton.schema).select("tag", F.lit(None).cast("bigint").alias("post_id"))
+    return _ranks(out, tagged.union(_voted_posts(out)), skeleton, tallies)
 
 
 def stream_search_requests(spark: SparkSession, requests_path: str, ranks: DataFrame, profile_table: DataFrame,
                            root: str, k: int = search.K, top_n: int = ranking.TOP_N,
                            files_per_batch: int = 1) -> DataFrame:
-    """Answer search requests as they arrive against a fixed index; each
-    batch's results are appended, and a replayed batch replaces its earlier
-    attempt so no request is answered twice. Returns all results so far."""
-    folders = StreamFolders(root)
+    """Answer search requests as they arrive against a fixed index; each batch's
+    results are appended, and no request is answered twice. Returns all results
+    so far."""
+    schema = "query_id bigint, tags array<string>, requested_at timestamp"
+    requests = stream_source(spark, requests_path, schema, files_per_batch=files_per_batch).select("query_id", "tags")
     probe = search.search(search.single_request(spark, []), ranks, profile_table, k, top_n)
-    results = BatchFiles(folders.log("results"), probe.schema)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.select("query_id", "tags").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            narrowed = search.ranks_for_requests(requests, ranks)
-            results.write(spark, search.search(requests, narrowed, profile_table, k, top_n), batch_id)
-        finally:
-            requests.unpersist()
+    def answer(batch: DataFrame) -> DataFrame:
+        return search.search(batch, search.ranks_for_requests(batch, ranks), profile_table, k, top_n)
 
-    schema = "query_id bigint, tags array<string>, requested_at timestamp"
-    run(stream_source(spark, requests_path, schema, files_per_batch=files_per_batch), handle, folders.checkpoint)
-    return results.read(spark)
+    return Outputs(spark, root).change("results", ["query_id"], probe.schema, requests, answer)

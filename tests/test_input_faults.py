@@ -7,7 +7,6 @@ from tagsage.operators import parsing, reports
 from tagsage.plans import datasets
 from tagsage.sources.cells import classify_cell_lines
 from tagsage.sources.spec import load_schema_spec
-from tagsage.streaming.changelog import ChangeLog
 
 
 def lines(spark, *values):
@@ -55,10 +54,3 @@ def test_small_tags_are_counted_well(spark):
     users = spark.range(20000).selectExpr("id div 10 AS tag", "id AS user_id")
     assert reports.approx_users_per_tag(users).filter("abs(approx_users - 10) > 0.5").count() == 0
 
-
-def test_change_log_that_begins_without_rows(spark, scratch):
-    log = ChangeLog(f"{scratch}/log", ["k"], "k bigint, v bigint")
-    log.append(spark.createDataFrame([], "k bigint, v bigint"), 0)
-    assert log.current(spark).count() == 0
-    log.append(spark.createDataFrame([(1, 2)], "k bigint, v bigint"), 1)
-    assert [tuple(r) for r in log.current(spark).collect()] == [(1, 2)]

@@ -12,7 +12,7 @@ import pytest
 from tagsage.plans import jobs
 from tagsage.sources.spec import load_schema_spec, spec_fields
 from tagsage.streaming import incremental
-from tagsage.streaming.changelog import BatchFiles, ChangeLog
+from tagsage.streaming.outputs import BATCH, newest
 
 
 def _split(spark, rows, schema, folder, parts, seed):
@@ -116,32 +116,36 @@ def test_profiles_and_cells_over_batches(spark, sample, scratch):
     assert _rows(cells, cols) == _rows(jobs.upsert_cells(spark, sample), cols)
 
 
-def test_replayed_batch_is_not_counted_twice(spark, scratch):
-    log = ChangeLog(f"{scratch}/log", ["k"], "k bigint, v bigint")
-    rows = spark.createDataFrame([(1, 10), (2, 20)], "k bigint, v bigint")
-    log.append(rows, 0)
-    log.append(spark.createDataFrame([(1, 11)], "k bigint, v bigint"), 1)
-    log.append(spark.createDataFrame([(1, 11)], "k bigint, v bigint"), 1)
-    assert sorted(tuple(r) for r in log.current(spark).collect()) == [(1, 11), (2, 20)]
-    assert sorted(tuple(r) for r in log.current(spark, before=1).collect()) == [(1, 10), (2, 20)]
-
-    files = BatchFiles(f"{scratch}/files", "x bigint")
-    # Repeated rows are real data here and must stay; a second attempt replaces the first.
-    files.write(spark, spark.createDataFrame([(5,), (5,)], "x bigint"), 0)
-    files.write(spark, spark.createDataFrame([(5,), (5,)], "x bigint"), 0)
-    files.write(spark, spark.createDataFrame([(6,)], "x bigint"), 1)
-    assert sorted(r[0] for r in files.read(spark).collect()) == [5, 5, 6]
-
-
-def test_compaction_keeps_the_table(spark, scratch):
-    log = ChangeLog(f"{scratch}/log", ["k"], "k bigint, v bigint", compact_every=3)
-    expected = {}
-    for b in range(8):
-        rows = [(k, b * 10 + k) for k in range(b % 4, 6, 2)]
-        for k, v in rows:
-            expected[k] = v
-        log.append(spark.createDataFrame(rows, "k bigint, v bigint"), b)
-        assert dict(tuple(r) for r in log.current(spark).collect()) == expected
-    # A read as of an earlier batch still sees the table of that moment.
-    early = dict(tuple(r) for r in log.current(spark, before=2).collect())
-    assert early == {0: 0, 2: 2, 4: 4, 1: 11, 3: 13, 5: 15}
+def test_replayed_batch_is_not_counted_twice(spark):
+    rows = [(1, 10, 0), (2, 20, 0), (2, 21, 0), (None, 5, 0), (1, 11, 1), (1, 11, 1), (None, 6, 2)]
+    found = newest(spark.createDataFrame(rows, f"k bigint, v bigint, {BATCH} bigint"), ["k"]).collect()
+    assert sorted((r["k"] or 0, r["v"]) for r in found) == [(0, 6), (1, 11), (2, 20), (2, 21)]
+
+
+def test_malformed_lines_are_kept_with_a_reason(spark, scratch):
+    lines = [('<row Id="1" PostId="7" VoteTypeId="2" />',), ('<row Id="2" PostId="7" Vote',), ("<votes>",)]
+    _stage(spark, f"{scratch}/in", _split(spark, lines, "value string", f"{scratch}/parts", 1, 6), 1)
+    found = incremental.stream_vote_tallies(spark, f"{scratch}/in", f"{scratch}/job")
+    assert [tuple(r) for r in found.collect()] == [(7, 1, 0, 0)]
+    bad = spark.read.parquet(f"{scratch}/job/tables/vote_rows").where("reason IS NOT NULL").collect()
+    assert [r["line"] for r in bad] == [lines[1][0]]
+
+
+def test_a_changed_profile_replaces_the_earlier_one(spark, scratch):
+    fields = spec_fields(load_schema_spec(spark.createDataFrame([("Id:I:0",), ("DisplayName:S:",)], "value string")))
+    src, root = f"{scratch}/in", f"{scratch}/job"
+    for n, name in enumerate(["Zoe", "Ann"]):  # made-up users
+        path = f"{scratch}/part-{n}"
+        spark.createDataFrame([(f'<row Id="3" DisplayName="{name}" />',)], "value string").coalesce(1).write.parquet(path)
+        _stage(spark, src, [path], 1)
+        for file in os.listdir(src):
+            if file.startswith(f"part-{n}"):
+                os.utime(f"{src}/{file}", (1_700_000_000 + n, 1_700_000_000 + n))
+        found = incremental.stream_user_profiles(spark, src, fields, root)
+        assert [r["display_name"] for r in found.collect()] == [name]
+
+
+def test_streams_without_input_give_empty_tables(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    assert incremental.stream_index_from_dumps(spark, f"{scratch}/in", f"{scratch}/in", f"{scratch}/a").count() == 0
+    assert incremental.stream_cell_loads(spark, f"{scratch}/in", f"{scratch}/b").count() == 0
