@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -240,7 +241,32 @@ def test_page_text_leaves_furniture_out(spark):
     ('<div class="entry-header"><h1>Title</h1><p>Menu</p></div><p>A story that goes on</p>', "Title\nA story that goes on"),
 ])
 def test_names_never_take_the_article_off(page, text):
-    assert pagetext.main_text(pagetext.blocks_of(page), set()) == text
+    assert pagetext.main_text(pagetext.Page(page).blocks, set()) == text
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ('<article><p>Story</p><div class="ad">Buy</div><div class="newsletter-signup">Join</div><p>End</p><div id="comments"><article class="comment">Nice'
+     '</article></div><form>Name</form></article>', "Story\nEnd"),
+    ('<main><article><p>Story</p></article><section class="comments"><p>A comment much longer than the story itself</p></section></main>', "Story"),
+    ('<h1>Title</h1><p>Story</p><div id="comment-list"><article>A comment much longer than the story</article></div>', "Title\nStory"),
+    ('<form action="/"><h1>Title</h1><p>Story</p><div class="adUnit">Buy</div></form>', "Title\nStory"),
+    ("<p don't>It's a < b</p><a title='x>y'>z</a", "It's a < b\nz"),
+])
+def test_named_furniture_goes_wherever_it_stands(page, text):
+    assert pagetext.main_text(pagetext.Page(page).blocks, set()) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<div><p>x", "<b x='", "</script ", "<li>y", "<p class=\"ad\">z", "<!-"])
+def test_reading_time_grows_with_the_length_of_a_page(piece):
+    started = time.process_time()
+    pagetext.Page(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 20
+
+
+def test_few_pages_of_a_site_show_its_furniture_too(spark):
+    rows = [(n * 100 + i, f"https://{n}.example/{i}", f"<div>Join us</div><section><p>Story {n} {i}</p></section>") for n in (3, 9, 10) for i in range(n)]
+    found = pagetext.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {r[0]: f"Story {r[0] // 100} {r[0] % 100}" for r in rows}
 
 
 def test_neighbours_reach_nine_in_ten(spark):
