@@ -4,12 +4,15 @@ The automaton accepts every run of words of every licence template. A text is
 streamed through it once, which tells at each word how long a run of template
 words ends there and where in the templates it stands. Long runs that follow
 each other in one template, in order and close together, are chained into a
-span; the share of the template's words that a span covers is its score. Fixed
-phrases are read off the same pass.
+span; the share of the template's words that a span covers is its score. Where
+spans of several templates overlap, the one that fits best counts, and a span
+must hold the words that tell its licence from similar ones. Fixed phrases are
+read off the same pass.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,17 +32,24 @@ def words_of(text: str) -> np.ndarray:
     return hash_spans(raw, words.starts, words.ends)
 
 
+def places_of(run: np.ndarray, text: np.ndarray) -> list[tuple[int, int]]:
+    """Where ``run`` stands in ``text``: first word and the one behind the last."""
+    return [(i, i + len(run)) for i in range(len(text) - len(run) + 1) if (text[i : i + len(run)] == run).all()]
+
+
 class LicenceAutomaton:
     """Generalised suffix automaton over the word numbers of all templates and phrases.
 
     ``shortest`` is the fewest words that a run needs to count as a match.
     """
 
-    def __init__(self, templates: Sequence[tuple[str, str]], phrases: Sequence[tuple[str, str]], shortest: int):
-        texts = [words_of(t) for _, t in [*templates, *phrases]]
+    def __init__(self, templates: Sequence[tuple[str, ...]], phrases: Sequence[tuple[str, str]], shortest: int):
+        texts = [words_of(t[1]) for t in [*templates, *phrases]]
         self.vocabulary = np.unique(np.concatenate(texts))
         numbered = [np.searchsorted(self.vocabulary, t).tolist() for t in texts]
         self.sizes = [len(t) for t in numbered[: len(templates)]]
+        #: Per template, the places of each run of words that it can't do without.
+        self.needed = [[places_of(words_of(run), text) for run in t[2:]] for t, text in zip(templates, texts)]
         self.shortest = shortest
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -128,32 +138,63 @@ class LicenceAutomaton:
 
 @dataclass
 class Chain:
+    """Matches in the text from ``start`` to ``end`` and the ``runs`` of a template that they match."""
+
     start: int
     end: int
-    place: int
+    runs: list[tuple[int, int]]
     covered: int
 
+    def holds(self, needed: list[list[tuple[int, int]]]) -> bool:
+        return all(any(a <= first and last <= b for a, b in self.runs for first, last in places) for places in needed)
 
-def chain_matches(matches: list[tuple[int, int, int]], automaton: LicenceAutomaton, gap: int) -> list[tuple[int, int, int, float]]:
+
+def chain_matches(
+    matches: list[tuple[int, int, int]], automaton: LicenceAutomaton, gap: int, least_cover: float,
+) -> list[tuple[int, int, int, float]]:
     """Chain matches into spans (template, start, end, share of the template covered).
 
     A match joins a chain of its template if it stands behind the chain's last
-    match in both text and template, at most ``gap`` words further on.
+    match in both text and template, at most ``gap`` words further on. Chains out
+    of reach are closed, so the work per match is bounded. Of overlapping spans
+    the one with the greatest share counts, then the longest.
     """
     open_chains: dict[int, list[Chain]] = {}
+    closed: list[tuple[int, Chain]] = []
+
+    def close(template: int, chains: list[Chain]) -> None:
+        closed.extend(
+            (template, c) for c in chains if c.covered >= least_cover * automaton.sizes[template] and c.holds(automaton.needed[template])
+        )
+
     for start, length, state in sorted(matches):
         for template, place in automaton.ends[state]:
-            chains = open_chains.setdefault(template, [])
-            near = [c for c in chains if 0 <= start - c.end <= gap and 0 <= place - length - c.place <= gap]
+            chains = open_chains.get(template, [])
+            close(template, [c for c in chains if start - c.end > gap])
+            chains = open_chains[template] = [c for c in chains if start - c.end <= gap]
+            near = [c for c in chains if start >= c.end and 0 <= place - length - c.runs[-1][1] <= gap]
             if near:
                 best = max(near, key=lambda c: c.covered)
-                best.end, best.place, best.covered = start + length, place, best.covered + length
+                best.end, best.covered = start + length, best.covered + length
+                best.runs.append((place - length, place))
             else:
-                chains.append(Chain(start, start + length, place, length))
-    return [
-        (template, c.start, c.end, c.covered / automaton.sizes[template])
-        for template, chains in open_chains.items() for c in chains
-    ]
+                chains.append(Chain(start, start + length, [(place - length, place)], length))
+    for template, chains in open_chains.items():
+        close(template, chains)
+    spans = [(t, c.start, c.end, c.covered / automaton.sizes[t]) for t, c in closed]
+    return sorted(best_spans(spans), key=lambda s: s[1])
+
+
+def best_spans(spans: list[tuple[int, int, int, float]]) -> list[tuple[int, int, int, float]]:
+    """The spans that no better one overlaps."""
+    kept: list[tuple[int, int, int, float]] = []
+    starts: list[int] = []
+    for span in sorted(spans, key=lambda s: (-s[3], s[1] - s[2], s[1], s[0])):
+        at = bisect_left(starts, span[2])  # kept spans are apart, so only the last to begin before the end can overlap
+        if at == 0 or kept[at - 1][2] <= span[1]:
+            starts.insert(at, span[1])
+            kept.insert(at, span)
+    return kept
 
 
 PHRASE_PLACES = "array<struct<label: string, start: long>>"
@@ -161,7 +202,7 @@ SPANS = "array<struct<label: string, start: long, end: long, covered: double>>"
 
 
 def find_licences(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, phrases: Sequence[tuple[str, str]] = PHRASES,
+    docs: DataFrame, templates: Sequence[tuple[str, ...]] = TEMPLATES, phrases: Sequence[tuple[str, str]] = PHRASES,
     shortest: int = 4, gap: int = 12, least_cover: float = 0.6, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_words``, the ``phrases`` found
@@ -170,7 +211,8 @@ def find_licences(
     share covered). Words are runs of letters and digits, counted from 0.
 
     A null or empty text has no words and no finds. Rows with a null id and
-    repeated rows are scanned like any other.
+    repeated rows are scanned like any other. Long texts are read whole, in time
+    that grows with their length.
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kinds = [
@@ -196,7 +238,7 @@ def find_licences(
                 for text, longest in matches.items():
                     spans[texts.first + text] = [
                         {"label": templates[t][0], "start": a, "end": b, "covered": c}
-                        for t, a, b, c in chain_matches(longest, automaton, gap) if c >= least_cover
+                        for t, a, b, c in chain_matches(longest, automaton, gap, least_cover)
                     ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.concatenate(n_words)), pa.array(places, kinds[0]), pa.array(spans, kinds[1])],

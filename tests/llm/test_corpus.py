@@ -157,6 +157,35 @@ def test_licence_phrases_and_spans(spark):
     assert found[4]["phrases"][0]["label"] == "cc-by-nc" and found[5]["phrases"][0]["label"] == "apache-2"
 
 
+def test_each_notice_gets_its_own_label(spark):
+    def gnu(name, version, what="program"):
+        return (f"This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} License as published by "
+                f"the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+
+    def commons(name):
+        return f"This work is licensed under a Creative Commons {name} License."
+
+    notices = {
+        gnu("General Public", 2): "gpl-2", gnu("General Public", 3): "gpl-3", gnu("Lesser General Public", "2.1", "library"): "lgpl-2.1",
+        gnu("Lesser General Public", 3, "library"): "lgpl-3", gnu("Affero General Public", 3): "agpl-3", gnu("General Public", 9): None,
+        commons("Attribution 4.0 International"): "cc-by", commons("Attribution-ShareAlike 4.0 International"): "cc-by-sa",
+        commons("Attribution-NonCommercial 4.0 International"): "cc-by-nc", commons("Attribution-NonCommercial-ShareAlike 3.0 Unported"): "cc-by-nc-sa",
+        "Released under the MIT License.": "mit", "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work.": "cc0",
+    }
+    rows = [(i, f"Some words first. {text} And some more.") for i, text in enumerate(notices)] + [(99, " / ".join(t for t in notices if notices[t]))]
+    found = {r["doc_id"]: [s["label"] for s in r["spans"]] for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[99] == [label for label in notices.values() if label]
+    assert [found[i] for i in range(len(notices))] == [[label] if label else [] for label in notices.values()]
+
+
+def test_many_short_matches_take_linear_time():
+    automaton = licences.LicenceAutomaton(licences.TEMPLATES, licences.PHRASES, 4)
+    words = automaton.number(licences.words_of("permission is hereby granted free work " * 100_000)).tolist()
+    started = time.process_time()
+    assert licences.chain_matches(automaton.read(words, 0)[1], automaton, 12, 0.6) == []
+    assert time.process_time() - started < 20
+
+
 def test_packing_gives_back_the_tokens(docs, texts):
     from tokenizers import Tokenizer
 
