@@ -9,8 +9,12 @@ partitioning. Applying a batch twice changes nothing.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ADDRESS = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "load_id"]
@@ -70,3 +74,35 @@ def lookup_cells_by_keys(table: DataFrame, keys: DataFrame, family: str, qualifi
     cells = table.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
     wanted = keys.select(F.col("row_key").cast("string")).distinct()
     return cells.join(wanted, "row_key", "left_semi").select("row_key", "family", "qualifier", "value")
+
+
+@F.pandas_udf(T.StringType())
+def without_users(values: pd.Series, places: pd.Series) -> pd.Series:
+    """Leaderboard cells without the entries of ``Users`` at these places (from 0); null places change nothing."""
+
+    def cut(value: str, gone) -> str:
+        if gone is None:
+            return value
+        cell, gone = json.loads(value), set(gone)
+        cell["Users"] = [entry for place, entry in enumerate(cell["Users"]) if place not in gone]
+        return json.dumps(cell, ensure_ascii=False)
+
+    return pd.Series([cut(v, p) for v, p in zip(values, places)], dtype=object)
+
+
+def remove_departed_users(table: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The table without users who have no row in ``profiles(user_id)``: their profile
+    and tag cells go, and so do their entries in leaderboards. All else stays as it
+    is, an emptied leaderboard too. Removing them again changes nothing.
+    """
+    known = profiles.select(F.col("user_id").cast("string").alias("_user")).distinct()
+    address = F.concat_ws("/", "family", "qualifier")
+    own = table.where(address.isin("Profile_F/Profile", "Tags_F/Tags")).join(known, F.col("row_key") == F.col("_user"), "left_semi")
+    boards = table.where(address == "Score_F/Score")
+    users = F.from_json("value", "Users array<array<string>>")["Users"]
+    entries = boards.select(F.col("row_key").alias("_board"), F.posexplode(users).alias("_place", "_entry"))
+    listed = entries.select("_board", "_place", F.get("_entry", F.lit(1)).alias("_id")).where(F.col("_id").isNotNull())
+    gone = listed.join(known, F.col("_id") == F.col("_user"), "left_anti").groupBy("_board").agg(F.collect_list("_place").alias("_gone"))
+    kept = boards.join(gone, F.col("row_key") == F.col("_board"), "left").withColumn("value", without_users("value", "_gone"))
+    others = table.where(~address.isin("Profile_F/Profile", "Tags_F/Tags", "Score_F/Score"))
+    return own.select(*CELL_COLUMNS).unionByName(kept.select(*CELL_COLUMNS)).unionByName(others.select(*CELL_COLUMNS))

@@ -20,7 +20,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsage.operators import backtest, cellsearch, network, parsing, profiles, ranking, reports, reputation, search, serving
+from tagsage.operators import backtest, cellsearch, evidence, network, parsing, profiles, ranking, reports, reputation, search, serving
 from tagsage.plans import datasets, ingest, serving as serving_jobs
 from tagsage.plans.index import IndexBuild, stored_index
 from tagsage.plans.ingest import IngestedTables, stored_tables
@@ -28,7 +28,7 @@ from tagsage.sources import snapshots
 from tagsage.sources.cells import parse_cell_lines
 from tagsage.sources.lines import DUMP_TABLES, DUMPS, read_dump, read_table, table_path
 from tagsage.sources.spec import load_schema_spec, spec_fields
-from tagsage.sources.xmlrows import row_lines
+from tagsage.sources.xmlrows import row_lines, well_formed
 
 # Parameters of the registered search and lookup jobs.
 TOP_N = ranking.TOP_N
@@ -572,6 +572,25 @@ def audit_serving_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cellsearch.audit_cells(Inputs(spark, data_dir).serving_table())
 
 
+def remove_departed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table without the people that the current user dump no longer has. Loads
+    only add and replace, so they would stay findable for ever. It is written as a new snapshot."""
+    i = Inputs(spark, data_dir)
+    folder = snapshots.new_version(_out(spark, "current_cells"))
+    serving.remove_departed_users(i.serving_table(), i.profiles()).write.parquet(f"{folder}/cells")
+    snapshots.commit(spark, folder)
+    return spark.read.parquet(f"{folder}/cells")
+
+
+def explain_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best posts behind every search result, so that a recruiter can judge the work itself."""
+    i = Inputs(spark, data_dir)
+    found = evidence.result_evidence(search_experts_batch(spark, data_dir), i.requests(), i.scored())
+    rows = well_formed(parsing.parsed_rows(i.lines("posts"), ["Id", "Title"]))
+    titles = rows.select(F.col("attrs.Id").cast("bigint").alias("post_id"), F.col("attrs.Title").alias("title"))
+    return evidence.with_titles(found, i.posts(), titles)
+
+
 # Views without votes, and the test of the ranking.
 
 def answer_network_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
