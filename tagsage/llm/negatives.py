@@ -177,7 +177,8 @@ def search(anchors: DataFrame, vectors: DataFrame, k: int, same_label: bool) ->
     anchor_blocks, vector_blocks = _blocks(anchors), _blocks(vectors)
 
     def dealt(rows: DataFrame, key: str, own: int, others: int, names: tuple[str, str]) -> DataFrame:
-        block = F.pmod(F.xxhash64(key), F.lit(own)).alias(names[0])
+        # both sides need keys of the same type, or Spark deals equal ones to different tasks
+        block = F.pmod(F.xxhash64(key), F.lit(own)).cast("int").alias(names[0])
         return rows.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(names[1]))
 
     left = dealt(anchors, "query", anchor_blocks, vector_blocks, ("anchor_block", "vector_block"))

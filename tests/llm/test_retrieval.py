@@ -163,3 +163,18 @@ def test_negatives_of_large_numbers_and_empty_tables(spark):
     assert sorted(map(tuple, negatives.mine_negatives(table, table.filter("id = 0")).collect())) == plain_negatives(rows)
     assert negatives.mine_negatives(table.limit(0), table.limit(0)).count() == 0
     assert negatives.mine_negatives(table, table.filter(F.lit(False))).count() == 0
+
+
+def test_negatives_of_many_blocks_in_many_tasks(spark, monkeypatch):
+    """Blocks stay together although they are spread over tasks that Spark doesn't merge."""
+    monkeypatch.setattr(negatives, "BLOCK_COMPONENTS", 300)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows = [(i, i % 3, v) for i, v in enumerate(np.random.default_rng(6).integers(-99, 99, (200, 5)).tolist())]
+    table = spark.createDataFrame(rows, "id long, label int, vector array<long>")
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        found = sorted(map(tuple, negatives.mine_negatives(table, table.filter("id % 5 = 0")).collect()))
+    finally:
+        spark.conf.set(merged, before)
+    assert found == sorted(plain_negatives(rows))
