@@ -8,18 +8,30 @@ from pyspark.sql import functions as F
 from tagsage.operators.parsing import dump_attribute_profile
 from tagsage.sources import snapshots
 
+# Up to this many partitions, Spark's shuffle writes each row to its partition's
+# file at once (spark.shuffle.sort.bypassMergeThreshold); beyond, it buffers them.
+DIRECT_PARTS = 200
+
 
 def repartition_dump(spark: SparkSession, lines: DataFrame, out_root: str, n: int = 1000) -> tuple[str, int]:
     """Rewrite a dump as ``n`` plain-text parts in a new folder so later jobs
     can split it (a gzip file is one task); line order is lost.
 
+    ``lines`` come straight from files, since they are dealt by their place in them.
+    A gzip file's only task deals them to at most ``DIRECT_PARTS`` tasks, which
+    Spark does without sorting or holding lines; those tasks deal on to the parts.
+
     Returns the folder and the number of lines, counted while they are written;
     the folder's commit marker holds it too.
     """
     folder = snapshots.new_version(out_root)
     counted = Observation()
-    observed = lines.select("value").observe(counted, F.count(F.lit(1)).alias("lines"))
-    observed.repartition(n).write.text(folder, lineSep="\n")
+    placed = lines.select("value", F.monotonically_increasing_id().alias("_place")).repartition(min(n, DIRECT_PARTS), "_place")
+    # Spark would join two repartitions that follow each other; the count keeps them apart.
+    parts = placed.observe(counted, F.count(F.lit(1)).alias("lines"))
+    if n > DIRECT_PARTS:
+        parts = parts.repartition(n, "_place")
+    parts.select("value").write.text(folder, lineSep="\n")
     count = counted.get["lines"]
     snapshots.commit(spark, folder, f"{count} lines")
     return folder, count

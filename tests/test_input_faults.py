@@ -54,3 +54,18 @@ def test_small_tags_are_counted_well(spark):
     users = spark.range(20000).selectExpr("id div 10 AS tag", "id AS user_id")
     assert reports.approx_users_per_tag(users).filter("abs(approx_users - 10) > 0.5").count() == 0
 
+
+
+def test_a_compressed_dump_is_dealt_in_two_steps(spark, scratch, monkeypatch):
+    """The only task that reads a gzip file deals its lines to few tasks, so it needn't hold them."""
+    monkeypatch.setattr(datasets, "DIRECT_PARTS", 3)
+    spark.createDataFrame([(f"line {i % 40}",) for i in range(50)], "value string").coalesce(1).write.text(f"{scratch}/dump", compression="gzip")
+    spark.sparkContext.setJobGroup("dealing", "dealing")
+    folder, count = datasets.repartition_dump(spark, spark.read.text(f"{scratch}/dump"), f"{scratch}/parts", 7)
+    spark.sparkContext.setJobGroup("other", "other")
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("dealing") for s in tracker.getJobInfo(job).stageIds}
+    sizes = {info.numTasks for info in map(tracker.getStageInfo, stages) if info}
+    assert {1, 3, 7} <= sizes
+    assert count == 50
+    assert sorted(r["value"] for r in spark.read.text(folder).collect()) == sorted(f"line {i % 40}" for i in range(50))
