@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tagsage.functions.columns import floor_div, round4, split_tags
-from tagsage.operators import ranking
+from tagsage.operators import ranking, search
 from tagsage.plans import jobs
 
 
@@ -177,3 +177,12 @@ def test_ranking_without_broadcast_gives_the_same_ranks(spark, data_root, monkey
     shuffled = ranking.tag_percentiles(scores)
     assert "BroadcastExchange" not in _plan(shuffled)
     assert sorted(tuple(r) for r in shuffled.collect()) == broadcast
+
+
+def test_many_requests_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(search, "REQUESTS_PER_TASK", 10)
+    requests = spark.createDataFrame([(i, ["a", None, "b"]) for i in range(95)], "query_id long, tags array<string>").coalesce(1)
+    positions = search.request_positions(requests)
+    assert positions.rdd.getNumPartitions() == 10
+    assert sorted(map(tuple, positions.where("tag is not null").collect())) == [(i, p, t) for i in range(95) for p, t in ((1, "a"), (3, "b"))]
+    assert search.request_positions(requests.limit(0)).count() == 0
