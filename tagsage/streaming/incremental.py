@@ -13,7 +13,8 @@ every line counts whenever it arrives. So the state grows with the number of
 posts, users and cells, not with the number of votes.
 
 Inputs are folders (or single files) of Parquet tables or text files of
-lines; ``files_per_batch`` bounds how many files one micro-batch takes.
+lines; ``files_per_batch`` bounds how many files one micro-batch takes, and
+``None`` bounds their size instead.
 """
 
 from __future__ import annotations
@@ -42,21 +43,21 @@ def _parsed(out: Outputs, name: str, lines: DataFrame, fields: list[str]) -> Dat
     return out.follow(name, out.add(name, kept).schema)
 
 
-def _tallies(out: Outputs, votes_path: str, accept_votes: str, files_per_batch: int) -> DataFrame:
+def _tallies(out: Outputs, votes_path: str, accept_votes: str, files_per_batch: int | None) -> DataFrame:
     lines = stream_source(out.spark, votes_path, files_per_batch=files_per_batch)
     votes = parsing.votes_from_parsed(_parsed(out, "vote_rows", lines, parsing.VOTE_ATTRIBUTES))
     return out.change("tallies", ["post_id"], TALLY_SCHEMA, reputation.tallies_from_votes(votes, accept_votes))
 
 
 def stream_vote_tallies(spark: SparkSession, votes_path: str, root: str, accept_votes: str = "as_downvote",
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = 1) -> DataFrame:
     """Keep per-post tallies current while vote lines arrive; returns the
     current tallies."""
     return _tallies(Outputs(spark, root), votes_path, accept_votes, files_per_batch)
 
 
 def stream_user_profiles(spark: SparkSession, users_path: str, fields: list[SpecField], root: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = 1) -> DataFrame:
     """Upsert typed profiles by user id while user lines arrive; the line of the
     newest file wins. Returns the current profiles."""
     out = Outputs(spark, root)
@@ -70,7 +71,7 @@ def stream_user_profiles(spark: SparkSession, users_path: str, fields: list[Spec
     return out.change("profiles", [profiles.KEY], current.schema, current)
 
 
-def stream_cell_loads(spark: SparkSession, loads_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_cell_loads(spark: SparkSession, loads_path: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
     """Merge cell batches into the serving table as they arrive; a later load
     replaces a cell and the greatest value wins within a load."""
     out = Outputs(spark, root)
@@ -98,7 +99,7 @@ def _voted_posts(out: Outputs) -> DataFrame:
 
 
 def stream_index_refresh(spark: SparkSession, posts: DataFrame, votes_path: str, root: str,
-                         accept_votes: str = "as_downvote", files_per_batch: int = 1) -> DataFrame:
+                         accept_votes: str = "as_downvote", files_per_batch: int | None = 1) -> DataFrame:
     """Keep the ranks current as votes stream in against fixed parsed posts;
     returns the current ranks."""
     out = Outputs(spark, root)
@@ -111,7 +112,7 @@ def stream_index_refresh(spark: SparkSession, posts: DataFrame, votes_path: str,
 
 
 def stream_index_from_dumps(spark: SparkSession, posts_path: str, votes_path: str, root: str,
-                            accept_votes: str = "as_downvote", files_per_batch: int = 1) -> DataFrame:
+                            accept_votes: str = "as_downvote", files_per_batch: int | None = 1) -> DataFrame:
     """Build the ranks incrementally while post and vote lines both stream in,
     in any order: an answer may come before its question and a vote before
     its post, and each counts once both are in. Returns the current ranks."""
@@ -126,7 +127,7 @@ def stream_index_from_dumps(spark: SparkSession, posts_path: str, votes_path: st
 
 def stream_search_requests(spark: SparkSession, requests_path: str, ranks: DataFrame, profile_table: DataFrame,
                            root: str, k: int = search.K, top_n: int = ranking.TOP_N,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = 1) -> DataFrame:
     """Answer search requests as they arrive against a fixed index; each batch's
     results are appended, and no request is answered twice. Returns all results
     so far."""

@@ -63,10 +63,11 @@ def stream_index_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search requests answered as they stream in, against the stored index."""
+    """Search requests answered as they stream in, against the stored index. Each
+    micro-batch reads the whole index, so batches are cut by size, not by file."""
     i = Inputs(spark, data_dir)
     build = i.index()
     return incremental.stream_search_requests(
         spark, i.path("search_requests"), build.read_ranks(spark), build.read_profiles(spark),
-        _root(spark, "search_requests", data_dir),
+        _root(spark, "search_requests", data_dir), files_per_batch=None,
     )

@@ -21,16 +21,21 @@ from pyspark.sql import types as T
 from tagsage.sources import snapshots
 
 BATCH = "_batch"
+# Input that one micro-batch takes where no number of files is given.
+BATCH_BYTES = 1 << 30
 
 
 def stream_source(spark: SparkSession, path: str, schema: str = "value string", fmt: str = "parquet",
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = 1) -> DataFrame:
     """A file stream over ``path``; a single file is read through a glob that
-    matches only it, since the file source wants folders."""
+    matches only it, since the file source wants folders. Without ``files_per_batch``
+    a micro-batch takes files up to ``BATCH_BYTES``, so the number of batches follows
+    the size of the input and not how many files it came in."""
     fs, p = snapshots.filesystem(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option(*limit)
     if fmt == "parquet":
         return reader.schema(schema).parquet(path)
     return reader.text(path)

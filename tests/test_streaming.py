@@ -149,3 +149,14 @@ def test_streams_without_input_give_empty_tables(spark, scratch):
     os.makedirs(f"{scratch}/in")
     assert incremental.stream_index_from_dumps(spark, f"{scratch}/in", f"{scratch}/in", f"{scratch}/a").count() == 0
     assert incremental.stream_cell_loads(spark, f"{scratch}/in", f"{scratch}/b").count() == 0
+
+
+def test_batches_without_a_number_of_files_follow_the_size_of_the_input(spark, scratch):
+    ranks = spark.createDataFrame([("a", 1, 5, 1, 1, 100.0)], incremental.RANK_SCHEMA)
+    people = spark.createDataFrame([(1, "Ann")], "user_id bigint, display_name string")  # a made-up user
+    rows = [(n, ["a"], None) for n in range(4)]
+    schema = "query_id bigint, tags array<string>, requested_at timestamp"
+    _stage(spark, f"{scratch}/in", _split(spark, rows, schema, f"{scratch}/parts", 4, 7), 4)
+    found = incremental.stream_search_requests(spark, f"{scratch}/in", ranks, people, f"{scratch}/job", files_per_batch=None)
+    assert _rows(found, ["query_id", "user_id"]) == [(n, 1) for n in range(4)]
+    assert spark.read.parquet(f"{scratch}/job/tables/results").select(BATCH).distinct().count() == 1
