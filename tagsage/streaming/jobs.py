@@ -55,10 +55,12 @@ def stream_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_index_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranks built incrementally while post and vote lines both stream in."""
+    """The ranks built incrementally while post and vote lines both stream in, in
+    batches cut by size: each batch costs a round of tasks however small its file is."""
     i = Inputs(spark, data_dir)
     return incremental.stream_index_from_dumps(
-        spark, i.path("post_dump"), i.path("vote_dump"), _root(spark, "index_from_dumps", data_dir)
+        spark, i.path("post_dump"), i.path("vote_dump"), _root(spark, "index_from_dumps", data_dir),
+        files_per_batch=None,
     )
 
 

@@ -12,6 +12,7 @@ import pytest
 from tagsage.plans import jobs
 from tagsage.sources.spec import load_schema_spec, spec_fields
 from tagsage.streaming import incremental
+from tagsage.streaming import jobs as streaming_jobs
 from tagsage.streaming.outputs import BATCH, newest
 
 
@@ -160,3 +161,15 @@ def test_batches_without_a_number_of_files_follow_the_size_of_the_input(spark, s
     found = incremental.stream_search_requests(spark, f"{scratch}/in", ranks, people, f"{scratch}/job", files_per_batch=None)
     assert _rows(found, ["query_id", "user_id"]) == [(n, 1) for n in range(4)]
     assert spark.read.parquet(f"{scratch}/job/tables/results").select(BATCH).distinct().count() == 1
+
+
+def test_dumps_of_many_small_files_are_read_in_one_batch(spark, sample, scratch, monkeypatch):
+    monkeypatch.setattr(streaming_jobs, "_root", lambda *_: f"{scratch}/job")
+    for dump in ("post_dump", "vote_dump"):
+        lines = _lines(spark, sample, dump)
+        _stage(spark, f"{scratch}/{dump}.parquet", _split(spark, lines, "value string", f"{scratch}/{dump}", 3, 8), 3)
+    found = streaming_jobs.stream_index_from_dumps(spark, scratch)
+    cols = ["tag", "user_id", "percentile"]
+    assert _rows(found, cols) == _rows(jobs.tag_percentiles(spark, sample), cols)
+    for job in ("post_rows", "vote_rows"):
+        assert "1" not in os.listdir(f"{scratch}/job/checkpoints/{job}/commits")
