@@ -36,3 +36,21 @@ def test_leaders_of_many_tags_give_the_same_answers(spark, scratch, monkeypatch)
     assert few == sorted((q, pos, tag, user) for q in range(3) for pos, tag in ((1, "a"), (2, "b"), (4, "a")) for user in (1, 2))
     monkeypatch.setattr(search, "MAX_BROADCAST_TAGS", 1)
     assert found() == few
+
+
+def test_candidates_are_scored_where_their_request_is(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search, "REQUESTS_PER_TASK", 10)
+    requests, ranks = _table(spark, scratch, 95)
+    positions = search.request_positions(requests)
+
+    def totals():
+        candidates = search.distinct_candidates(search.match_tag_leaders(positions, ranks, 50))
+        return search.score_candidates(search.candidate_tag_scores(candidates, positions, search.candidate_ranks(positions, ranks, 50)))
+
+    per_task = totals().groupBy(F.spark_partition_id()).agg(F.count_distinct("query_id").alias("n"), F.count("*").alias("rows")).collect()
+    assert sum(r["rows"] for r in per_task) == 95 * 50
+    assert max(r["n"] for r in per_task) < 30
+    scored = sorted(tuple(r) for r in totals().collect())
+    assert scored[0] == (0, 1, 300.0)
+    monkeypatch.setattr(search, "MAX_BROADCAST_RANKS", 0)
+    assert sorted(tuple(r) for r in totals().collect()) == scored
