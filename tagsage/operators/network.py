@@ -32,6 +32,38 @@ def answer_links(posts: DataFrame) -> DataFrame:
     )
 
 
+def network_people(links: DataFrame) -> DataFrame:
+    """``tag, user_id, answers, asked``: the links to and from everyone with a link in a tag."""
+    none = F.lit(0).cast("bigint")
+    ends = links.select("tag", F.col("answerer").alias("user_id"), "answers", none.alias("asked")).unionByName(
+        links.select("tag", F.col("asker").alias("user_id"), none.alias("answers"), F.col("answers").alias("asked"))
+    )
+    return ends.groupBy("tag", "user_id").agg(F.sum("answers").alias("answers"), F.sum("asked").alias("asked"))
+
+
+def network_flows(links: DataFrame, people: DataFrame) -> DataFrame:
+    """``tag, user_id, answerer, share, answers_too``: what share of the authority of the
+    asker ``user_id`` goes to ``answerer``, and whether that asker answers others too."""
+    askers = people.where("asked > 0").select("tag", "user_id", "asked", (F.col("answers") > 0).alias("answers_too"))
+    return links.withColumnRenamed("asker", "user_id").join(askers, ["tag", "user_id"]).select(
+        "tag", "user_id", "answerer", (F.col("answers") * DAMPING / F.col("asked")).alias("share"), "answers_too"
+    )
+
+
+def circling_flows(flows: DataFrame, people: DataFrame) -> DataFrame:
+    """The ``flows`` between people who both ask and answer in the tag. Authority can
+    only go round in circles there; any other flow carries it once."""
+    both = people.where("asked > 0 AND answers > 0").select("tag", F.col("user_id").alias("answerer"))
+    return flows.where("answers_too").join(both, ["tag", "answerer"], "left_semi").select("tag", "user_id", "answerer", "share")
+
+
+def _received(flows: DataFrame, senders: DataFrame, amount: str) -> DataFrame:
+    """``tag, user_id, _moved``: what each answerer gets if the senders pass on ``amount``."""
+    return flows.join(senders.select("tag", "user_id", F.col(amount).alias("_amount")), ["tag", "user_id"]).groupBy(
+        "tag", F.col("answerer").alias("user_id")
+    ).agg(F.sum(F.col("share") * F.col("_amount")).alias("_moved"))
+
+
 def network_ranks(links: DataFrame, tolerance: float = 1e-5, max_looks: int = 40) -> DataFrame:
     """``tag, user_id, answers, authority`` of everyone with a link in a tag.
 
@@ -42,34 +74,32 @@ def network_ranks(links: DataFrame, tolerance: float = 1e-5, max_looks: int = 40
 
     Starting again adds the same amount to everybody, so it is left to the final
     scaling, and users without links onward need no special care. What remains is
-    a sum over walks of growing length. Each step passes on only what the step
-    before brought. It ends when, in every tag, the steps shrink evenly, so
-    that the rest of the sum is known, or have shrunk to nothing. Work is keyed
-    by tag and user, so a hot tag is spread over all tasks.
+    a sum over walks of growing length. Most people only ask or only answer:
+    the former receive nothing and the latter pass nothing on, so each of their links
+    is followed once, before or after the steps. The steps are for those who do both.
+    Each step passes on only what the step before brought. It ends when, in every tag,
+    the steps shrink evenly, so that the rest of the sum is known, or have shrunk to
+    nothing. Work is keyed by tag and user, so a hot tag is spread over all tasks.
     """
     work_root(links.sparkSession)
-    sent = links.groupBy("tag", "asker").agg(F.sum("answers").alias("_sent"))
-    flows = links.join(sent, ["tag", "asker"]).select(
-        "tag", F.col("asker").alias("user_id"), "answerer", (F.col("answers") * DAMPING / F.col("_sent")).alias("share")
-    ).checkpoint()
-    one = F.lit(1.0)
-    ends = links.select("tag", F.col("answerer").alias("user_id"), "answers").unionByName(
-        links.select("tag", F.col("asker").alias("user_id"), F.lit(0).cast("bigint").alias("answers"))
-    )
-    state = ends.groupBy("tag", "user_id").agg(F.sum("answers").alias("answers")).select(
-        "*", one.alias("total"), one.alias("step"), one.alias("before")
+    nothing = F.lit(0.0)
+    links = links.checkpoint()
+    people = network_people(links).checkpoint()
+    flows = network_flows(links, people).checkpoint()
+    once = flows.where("NOT answers_too").groupBy("tag", F.col("answerer").alias("user_id")).agg(F.sum("share").alias("_once"))
+    people = people.join(once, ["tag", "user_id"], "left").select("*", (1 + F.coalesce("_once", nothing)).alias("start")).drop("_once").checkpoint()
+    circling = circling_flows(flows, people).checkpoint()
+    state = people.where("asked > 0 AND answers > 0").select(
+        "tag", "user_id", F.col("start").alias("total"), F.col("start").alias("step"), F.col("start").alias("before")
     )
     for _ in range(max_looks):
         for _ in range(STEPS_PER_LOOK):
-            moved = flows.join(state.where("step > 0").select("tag", "user_id", "step"), ["tag", "user_id"]).groupBy(
-                "tag", F.col("answerer").alias("user_id")
-            ).agg(F.sum(F.col("share") * F.col("step")).alias("_moved"))
-            state = state.join(moved, ["tag", "user_id"], "left").select(
-                "tag", "user_id", "answers", (F.col("total") + F.coalesce("_moved", F.lit(0.0))).alias("total"),
-                F.coalesce("_moved", F.lit(0.0)).alias("step"), F.col("step").alias("before"),
+            state = state.join(_received(circling, state.where("step > 0"), "step"), ["tag", "user_id"], "left").select(
+                "tag", "user_id", (F.col("total") + F.coalesce("_moved", nothing)).alias("total"),
+                F.coalesce("_moved", nothing).alias("step"), F.col("step").alias("before"),
             )
         state = state.checkpoint()
-        shrink = state.groupBy("tag").agg(F.coalesce(F.try_divide(F.sum("step"), F.sum("before")), F.lit(0.0)).alias("_ratio"))
+        shrink = state.groupBy("tag").agg(F.coalesce(F.try_divide(F.sum("step"), F.sum("before")), nothing).alias("_ratio"))
         measured = state.join(shrink, "tag")
         uneven = F.abs(F.col("step") - F.col("_ratio") * F.col("before")) / ((1 - F.col("_ratio")) * F.col("total"))
         if (measured.agg(F.max(uneven)).first()[0] or 0.0) <= tolerance:
@@ -77,7 +107,10 @@ def network_ranks(links: DataFrame, tolerance: float = 1e-5, max_looks: int = 40
     else:
         raise RuntimeError(f"authorities still move after {max_looks * STEPS_PER_LOOK} steps")
     rest = F.col("step") * F.col("_ratio") / (1 - F.col("_ratio"))
-    scores = measured.select("tag", "user_id", "answers", (F.col("total") + rest).alias("_score"))
+    settled = measured.select("tag", "user_id", (F.col("total") + rest).alias("total"))
+    scores = people.join(_received(flows.where("answers_too"), settled, "total"), ["tag", "user_id"], "left").select(
+        "tag", "user_id", "answers", (F.col("start") + F.coalesce("_moved", nothing)).alias("_score")
+    ).checkpoint()
     sums = scores.groupBy("tag").agg(F.sum("_score").alias("_sum"))
     return scores.join(sums, "tag").select("tag", "user_id", "answers", (F.col("_score") / F.col("_sum")).alias("authority"))
 

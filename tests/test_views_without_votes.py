@@ -75,6 +75,14 @@ def test_authority_on_the_sample_dump(spark, data_root):
     check_network(spark, posts)
 
 
+def test_only_those_who_ask_and_answer_take_part_in_the_steps(spark):
+    rows = [("a", 1, 2, 1), ("a", 2, 1, 1), ("a", 3, 1, 2), ("a", 2, 4, 1), ("b", 1, 2, 5), ("b", 2, 3, 1)]
+    links = spark.createDataFrame(rows, "tag string, asker long, answerer long, answers long")
+    people = network.network_people(links)
+    circling = network.circling_flows(network.network_flows(links, people), people).collect()
+    assert {(r["tag"], r["user_id"], r["answerer"]): r["share"] for r in circling} == {("a", 1, 2): 0.85, ("a", 2, 1): 0.425}
+
+
 def test_authority_of_no_posts(spark):
     assert network.network_ranks(network.answer_links(spark.createDataFrame([], POSTS))).count() == 0
 
