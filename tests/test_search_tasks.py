@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tagsage.operators import search
+from tagsage.sources.spec import SpecField
 from tagsage.streaming.incremental import RANK_SCHEMA
 
 
@@ -54,3 +55,13 @@ def test_candidates_are_scored_where_their_request_is(spark, scratch, monkeypatc
     assert scored[0] == (0, 1, 300.0)
     monkeypatch.setattr(search, "MAX_BROADCAST_RANKS", 0)
     assert sorted(tuple(r) for r in totals().collect()) == scored
+
+
+def test_stored_results_are_not_broadcast_for_the_responses(spark, scratch):
+    rows = spark.range(2000).selectExpr("id AS query_id", "1 AS position", "7L AS user_id", "9.5D AS match_score", "repeat('x', 5000) AS about_me")
+    rows.write.parquet(f"{scratch}/results")
+    requests = spark.range(2001).selectExpr("id AS query_id", "array('a') AS tags")
+    responses = search.search_response_json(spark.read.parquet(f"{scratch}/results"), requests, [SpecField("AboutMe", "S", "")])
+    assert responses.where("json = '{\"users\":[]}'").collect()[0]["query_id"] == 2000
+    assert responses.count() == 2001
+    assert "Broadcast" not in responses._jdf.queryExecution().executedPlan().toString()
