@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tagsage.operators import search
+from tagsage.plans import jobs
 from tagsage.sources.spec import SpecField
 from tagsage.streaming.incremental import RANK_SCHEMA
+from conftest import write_inputs
 
 
 def _table(spark, folder, requests):
@@ -65,3 +67,17 @@ def test_stored_results_are_not_broadcast_for_the_responses(spark, scratch):
     assert responses.where("json = '{\"users\":[]}'").collect()[0]["query_id"] == 2000
     assert responses.count() == 2001
     assert "Broadcast" not in responses._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_unanswered_requests_are_looked_up_again(spark, scratch, monkeypatch):
+    folder = write_inputs(
+        spark, scratch, users=['<row Id="1" DisplayName="A" />'],
+        posts=['<row Id="10" PostTypeId="1" OwnerUserId="1" Tags="&lt;a&gt;" />', '<row Id="11" PostTypeId="1" OwnerUserId="2" Tags="&lt;b&gt;" />'],
+        votes=['<row Id="1" PostId="10" VoteTypeId="2" />', '<row Id="2" PostId="11" VoteTypeId="2" />'],
+        requests=[(1, ["a"]), (2, ["a", "b"]), (3, ["b"]), (4, ["c"]), (5, [None]), (6, None)],
+    )
+    asked, positions = [], search.request_positions
+    monkeypatch.setattr(search, "request_positions", lambda requests: asked.append(requests) or positions(requests))
+    reasons = {r["query_id"]: r["reason"] for r in jobs.unanswered_requests(spark, folder).collect()}
+    assert reasons == {3: "no_profile", 4: "no_match", 5: "empty", 6: "empty"}
+    assert {r["query_id"] for r in asked[-1].collect()} == set(reasons)
